@@ -78,10 +78,17 @@ def to_series(buckets: DataFrame, metrics) -> DataFrame:
     return wide.unpivot(["ts"], list(metrics), "metric", "value").select("metric", "ts", "value")
 
 
-def fill_gaps(series: DataFrame) -> DataFrame:
-    """Insert value 0 for every empty bucket between a metric's first and last bucket."""
+def fill_gaps(series: DataFrame, start: dt.datetime | None = None, end: dt.datetime | None = None) -> DataFrame:
+    """Insert value 0 for every empty bucket of each metric.
+
+    The grid runs from ``start`` (default: the metric's first bucket) to ``end``
+    (default: its last bucket), both bucket starts, so a trailing outage shows up
+    as zero rows when ``end`` is the last closed bucket.
+    """
     bounds = series.groupBy("metric").agg(F.min("ts").alias("lo"), F.max("ts").alias("hi"))
-    grid = bounds.select("metric", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 15 MINUTES"))).alias("ts"))
+    lo = F.lit(start) if start is not None else F.col("lo")
+    hi = F.lit(end) if end is not None else F.col("hi")
+    grid = bounds.select("metric", F.explode(F.sequence(lo, hi, F.expr("INTERVAL 15 MINUTES"))).alias("ts"))
     return (grid.join(series, ["metric", "ts"], "left")
             .select("metric", "ts", F.coalesce("value", F.lit(0.0)).alias("value")))
 
@@ -90,7 +97,12 @@ def metric_series(feed: DataFrame, messages: DataFrame, now=None, gaps: bool = F
     """The five alert metrics as one long series, whole log or the alert window."""
     series = to_series(feed_buckets(feed, now), FEED_METRICS).unionByName(
         to_series(message_buckets(messages, now), MESSAGE_METRICS))
-    return fill_gaps(series) if gaps else series
+    if not gaps:
+        return series
+    if now is None:
+        return fill_gaps(series)
+    start, end = alert_window(now)
+    return fill_gaps(series, start, end - dt.timedelta(seconds=BUCKET_SECONDS))
 
 
 def _order() -> Window:
