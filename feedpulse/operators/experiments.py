@@ -94,3 +94,64 @@ def bucket_ctr(units: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
                  F.coalesce(F.sum("likes"), F.lit(0)).cast("long").alias("likes"),
                  F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views"))
             .withColumn("bucket_ctr", ratio("likes", "views")))
+
+
+def experiment_units(feed: DataFrame, calendar) -> DataFrame:
+    """Per (experiment_id, exp_group, user): likes, views and CTR for many experiments in one pass.
+
+    ``calendar`` is a list of experiment rows (experiment_id, start_date,
+    end_date, arm_a, arm_b, control_arm).  Each feed row is tagged with the
+    experiments whose window and arms it falls in, so one scan and one shuffle
+    serve every experiment; the time range of all windows is pushed to the scan.
+    """
+    calendar = list(calendar)
+    if not calendar:
+        raise ValueError("no experiments given")
+    tags = []
+    for e in calendar:
+        arms = {e["arm_a"], e["arm_b"]}
+        if e["control_arm"] is not None:
+            arms.add(e["control_arm"])
+        cond = days_between("time", e["start_date"], e["end_date"]) & F.col("exp_group").isin(sorted(arms))
+        tags.append(F.when(cond, F.lit(int(e["experiment_id"])).cast("long")))
+    first = min(e["start_date"] for e in calendar)
+    last = max(e["end_date"] for e in calendar)
+    rows = feed.where(days_between("time", first, last)
+                      & F.col("user_id").isNotNull() & F.col("exp_group").isNotNull())
+    tagged = rows.select("exp_group", "user_id", "action",
+                         F.explode(F.array_compact(F.array(*tags))).alias("experiment_id"))
+    return (tagged.groupBy("experiment_id", "exp_group", "user_id")
+            .agg(count_where(F.col("action") == "like").alias("likes"),
+                 count_where(F.col("action") == "view").alias("views"))
+            .withColumn("ctr", ratio("likes", "views")))
+
+
+def smoothed_ctr_by(units: DataFrame, by, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
+    """Smoothed CTR toward the own arm's CTR within each ``by`` group (e.g. per experiment)."""
+    by = list(by)
+    g = (units.groupBy(*by, "exp_group")
+         .agg(ratio(F.sum("likes"), F.sum("views")).alias("_g")))
+    out = units.join(g, [*by, "exp_group"], "inner")
+    smooth = (F.col("likes") + alpha * F.col("_g")) / (F.col("views") + alpha)
+    return out.select(*[c for c in units.columns],
+                      F.when(F.col("_g").isNotNull(), smooth).alias("smoothed_ctr"))
+
+
+def bucket_ctr_by(units: DataFrame, by, buckets: int = HASH_BUCKETS) -> DataFrame:
+    """Hash-bucket CTR per (``by`` group, arm, bucket)."""
+    b = xxh64_unsigned_bucket("user_id", buckets)
+    return (units.groupBy(*by, "exp_group", b.alias("bucket"))
+            .agg(F.count(F.lit(1)).alias("users"),
+                 F.coalesce(F.sum("likes"), F.lit(0)).cast("long").alias("likes"),
+                 F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views"))
+            .withColumn("bucket_ctr", ratio("likes", "views")))
+
+
+def linearize_by_control(units: DataFrame, control_col: str, by) -> DataFrame:
+    """likes - g * views, g being the CTR of the row's ``control_col`` arm within its ``by`` group."""
+    by = list(by)
+    in_control = F.col("exp_group") == F.col(control_col)
+    g = (units.where(in_control).groupBy(*by)
+         .agg(ratio(F.sum("likes"), F.sum("views")).alias("_g")))
+    out = units.join(g, by, "left")
+    return out.select(*units.columns, (F.col("likes") - F.col("_g") * F.col("views")).alias("linearized_likes"))

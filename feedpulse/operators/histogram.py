@@ -10,6 +10,8 @@ themselves are only ever counted per (arm, bin).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,29 +24,34 @@ def histogram(df: DataFrame, value_col: str, group_col: str, groups) -> DataFram
     v = F.col(value_col).cast("double")
     vals = (df.where(v.isNotNull() & ~F.isnan(v) & F.col(group_col).isin(groups))
             .select(F.col(group_col).alias("_g"), v.alias("_v")))
-    basic = vals.agg(F.struct(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"),
-                              F.max("_v").alias("hi")).alias("s")).scalar()
-    quart = exact_quantiles(vals, "_v", [0.25, 0.75])
-    qs = quart.select(F.struct("q_0", "q_1").alias("q")).scalar()
-    n, lo, hi = basic["n"].cast("double"), basic["lo"], basic["hi"]
-    rng = hi - lo
-    iqr = qs["q_1"] - qs["q_0"]
-    sturges = rng / (F.log2(n) + 1.0)
-    fd = 2.0 * iqr * F.pow(n, -1.0 / 3.0)
-    width0 = F.when(iqr > 0, F.least(fd, sturges)).otherwise(sturges)
-    single = rng == 0
-    bins = F.when(single, F.lit(1)).otherwise(F.ceil(rng / width0).cast("int"))
-    width = F.when(single, F.lit(1.0)).otherwise(rng / bins)
-    start = F.when(single, lo - 0.5).otherwise(lo)
-
-    binned = vals.select("_g", F.least(F.floor((F.col("_v") - start) / width).cast("int"), bins - 1).alias("bin"))
+    basic = vals.agg(F.count(F.lit(1)).alias("n"), F.min("_v").alias("lo"), F.max("_v").alias("hi")).first()
+    n = basic["n"]
+    if n == 0:
+        return df.sparkSession.createDataFrame(
+            [], f"{group_col} {df.schema[group_col].dataType.simpleString()}, bin int, bin_lo double, "
+                f"bin_hi double, users bigint")
+    lo, hi = float(basic["lo"]), float(basic["hi"])
+    bins, start, width = bin_edges(n, lo, hi, vals)
+    binned = vals.select("_g", F.least(F.floor((F.col("_v") - F.lit(start)) / F.lit(width)).cast("int"),
+                                       F.lit(bins - 1)).alias("bin"))
     counts = binned.groupBy("_g", "bin").agg(F.count(F.lit(1)).alias("users"))
-    grid = (df.sparkSession.range(1)
-            .select(F.explode(F.array(*[F.lit(g) for g in groups])).alias("_g"))
-            .where(n > 0)
-            .select("_g", F.explode(F.sequence(F.lit(0), bins - 1)).alias("bin")))
+    grid = (df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
+            .select(F.explode(F.array(*[F.lit(g) for g in groups])).alias("_g"), "bin"))
     out = grid.join(counts, ["_g", "bin"], "left")
     return out.select(F.col("_g").alias(group_col), "bin",
-                      (start + F.col("bin") * width).alias("bin_lo"),
-                      (start + (F.col("bin") + 1) * width).alias("bin_hi"),
+                      (F.lit(start) + F.col("bin") * F.lit(width)).alias("bin_lo"),
+                      (F.lit(start) + (F.col("bin") + 1) * F.lit(width)).alias("bin_hi"),
                       F.coalesce("users", F.lit(0)).cast("long").alias("users"))
+
+
+def bin_edges(n: int, lo: float, hi: float, vals: DataFrame) -> tuple[int, float, float]:
+    """(bins, first edge, width) by the 'auto' rule; one unit-wide bin for a constant column."""
+    rng = hi - lo
+    if rng == 0:
+        return 1, lo - 0.5, 1.0
+    q = exact_quantiles(vals, "_v", [0.25, 0.75]).first()
+    iqr = float(q["q_1"]) - float(q["q_0"])
+    sturges = rng / (math.log2(n) + 1.0)
+    width = min(2.0 * iqr * n ** (-1.0 / 3.0), sturges) if iqr > 0 else sturges
+    bins = int(math.ceil(rng / width))
+    return bins, lo, rng / bins

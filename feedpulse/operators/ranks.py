@@ -24,9 +24,14 @@ def prefix_sums(values: DataFrame, order_col: str, sum_cols, ranges: int = DEFAU
     """
     sum_cols, by = list(sum_cols), list(by)
     probs = [i / ranges for i in range(1, ranges)]
-    bounds = values.agg(F.percentile_approx(order_col, probs, 10000).alias("b")).scalar()
+    # Range boundaries: a few dozen numbers from a distributed quantile sketch,
+    # returned to the driver and used as literals.
+    bounds = sorted(set(values.approxQuantile(order_col, probs, 1.0 / (4 * ranges)))) if probs else []
     key = F.col(order_col)
-    ranged = values.withColumn("_range", F.coalesce(F.size(F.filter(bounds, lambda b: b < key)), F.lit(0)))
+    index = F.lit(0)
+    for b in bounds:
+        index = index + F.when(key > F.lit(float(b)), F.lit(1)).otherwise(F.lit(0))
+    ranged = values.withColumn("_range", index)
     totals = ranged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # At most ``ranges`` rows per group: a bounded window and a small broadcast.
@@ -55,19 +60,16 @@ def exact_quantiles(df: DataFrame, value_col: str, probs, ranges: int = DEFAULT_
     """
     counts = value_counts(df, value_col)
     ranked = prefix_sums(counts, "value", ["c"], ranges)
-    n = counts.agg(F.sum("c")).scalar()
-    cols = []
-    for i, p in enumerate(probs):
-        pos = (n - 1) * float(p)
-        lo_rank, hi_rank = F.floor(pos), F.ceil(pos)
-        cols += [F.when(F.col("c_below") <= lo_rank, F.col("value")).alias(f"_lo{i}"),
-                 F.when(F.col("c_below") <= hi_rank, F.col("value")).alias(f"_hi{i}"),
-                 (pos - F.floor(pos)).alias(f"_fr{i}")]
-    staged = ranked.select(*cols)
+    total = counts.agg(F.sum("c").alias("n")).first()["n"] or 0
+    if total == 0:
+        return df.sparkSession.range(1).select(
+            *[F.lit(None).cast("double").alias(f"q_{i}") for i, _ in enumerate(probs)])
     aggs = []
-    for i, _ in enumerate(probs):
-        aggs += [F.max(f"_lo{i}").alias(f"_lo{i}"), F.max(f"_hi{i}").alias(f"_hi{i}"),
-                 F.max(f"_fr{i}").alias(f"_fr{i}")]
-    picked = staged.agg(*aggs)
-    return picked.select(*[(F.col(f"_lo{i}") + F.col(f"_fr{i}") * (F.col(f"_hi{i}") - F.col(f"_lo{i}")))
-                           .alias(f"q_{i}") for i, _ in enumerate(probs)])
+    for i, p in enumerate(probs):
+        pos = (total - 1) * float(p)
+        lo_rank, hi_rank = int(pos // 1), int(-(-pos // 1))
+        frac = pos - lo_rank
+        lo_v = F.max(F.when(F.col("c_below") <= lo_rank, F.col("value")))
+        hi_v = F.max(F.when(F.col("c_below") <= hi_rank, F.col("value")))
+        aggs.append((lo_v + F.lit(frac) * (hi_v - lo_v)).alias(f"q_{i}"))
+    return ranked.agg(*aggs)
