@@ -24,14 +24,14 @@ def prefix_sums(values: DataFrame, order_col: str, sum_cols, ranges: int = DEFAU
     """
     sum_cols, by = list(sum_cols), list(by)
     probs = [i / ranges for i in range(1, ranges)]
-    # Range boundaries: a few dozen numbers from a distributed quantile sketch,
-    # returned to the driver and used as literals.
-    bounds = sorted(set(values.approxQuantile(order_col, probs, 1.0 / (4 * ranges)))) if probs else []
     key = F.col(order_col)
-    index = F.lit(0)
-    for b in bounds:
-        index = index + F.when(key > F.lit(float(b)), F.lit(1)).otherwise(F.lit(0))
-    ranged = values.withColumn("_range", index)
+    # Range boundaries come from one quantile-sketch scalar subquery, evaluated
+    # inside the same query.  The range index is the number of distinct
+    # boundaries below the value: its position in the sorted union of both.
+    bounds = values.agg(F.percentile_approx(key.cast("double"), probs, 4 * ranges).alias("b")).scalar()
+    merged = F.sort_array(F.array_union(F.coalesce(bounds, F.array().cast("array<double>")),
+                                        F.array(key.cast("double"))))
+    ranged = values.withColumn("_range", (F.array_position(merged, key.cast("double")) - 1).cast("int"))
     totals = ranged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     # At most ``ranges`` rows per group: a bounded window and a small broadcast.

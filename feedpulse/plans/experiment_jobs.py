@@ -231,26 +231,35 @@ def experiment_scorecard(spark: SparkSession, root: str, ids=None) -> DataFrame:
 
 @dataclass
 class ABAnalysis:
-    """A/B analysis: the test table plus its bootstrap and histogram side tables."""
+    """A/B analysis: the test table, plus the bootstrap and histogram side tables on demand."""
     tests: DataFrame
-    bootstrap: DataFrame
-    histograms: dict
+    units: DataFrame
+    arms: tuple
+    replicates: int
+    seed: int
+
+    @property
+    def bootstrap(self) -> DataFrame:
+        a, b = self.arms
+        return rs.bootstrap_difference(rs.poisson_bootstrap(self.units, [a, b], self.replicates, self.seed), a, b)
+
+    def histograms(self) -> dict:
+        """User, smoothed and bucket CTR histograms per arm (bin edges are computed when called)."""
+        arms = list(self.arms)
+        return {
+            "ctr": histogram(self.units, "ctr", "exp_group", arms),
+            "smoothed_ctr": histogram(ex.smoothed_ctr(self.units), "smoothed_ctr", "exp_group", arms),
+            "bucket_ctr": histogram(ex.bucket_ctr(self.units), "bucket_ctr", "exp_group", arms),
+        }
 
 
 def ab_analysis(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT,
                 replicates: int = rs.BOOTSTRAP_REPLICATES, seed: int = SEED) -> ABAnalysis:
-    """Raw, smoothed and bucketed comparisons of one experiment, its bootstrap and histograms."""
+    """Raw, smoothed and bucketed comparisons of one experiment, with its bootstrap and histograms."""
     e = calendar(spark, root, [experiment_id])[0]
     start, end, a, b = e["start_date"], e["end_date"], e["arm_a"], e["arm_b"]
     tests = experiment_methods(spark, root, [experiment_id], superiority=True)
-    units = _units(spark, root, start, end, [a, b])
-    boot = rs.bootstrap_difference(rs.poisson_bootstrap(units, [a, b], replicates, seed), a, b)
-    hists = {
-        "ctr": histogram(units, "ctr", "exp_group", [a, b]),
-        "smoothed_ctr": histogram(ex.smoothed_ctr(units), "smoothed_ctr", "exp_group", [a, b]),
-        "bucket_ctr": histogram(ex.bucket_ctr(units), "bucket_ctr", "exp_group", [a, b]),
-    }
-    return ABAnalysis(tests, boot, hists)
+    return ABAnalysis(tests, _units(spark, root, start, end, [a, b]), (a, b), replicates, seed)
 
 
 def ab_test_analysis(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT) -> DataFrame:
@@ -260,10 +269,17 @@ def ab_test_analysis(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT
 
 @dataclass
 class AAAnalysis:
-    """A/A check: one summary row plus the CTR and p-value histograms."""
+    """A/A check: one summary row, plus the CTR and p-value histograms on demand."""
     summary: DataFrame
-    ctr_histogram: DataFrame
-    pvalue_histogram: DataFrame
+    units: DataFrame
+    pvalues: DataFrame
+    arms: tuple
+
+    def ctr_histogram(self) -> DataFrame:
+        return histogram(self.units, "ctr", "exp_group", list(self.arms))
+
+    def pvalue_histogram(self) -> DataFrame:
+        return histogram(self.pvalues.withColumn("_all", F.lit(0)), "p_value", "_all", [0])
 
 
 def aa_analysis(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
@@ -287,9 +303,7 @@ def aa_analysis(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
         F.coalesce(size_of(b), F.lit(0)).cast("long").alias("users_b"),
         welch.alias("welch_p"), sup.alias("p_a_greater"),
         F.lit(replicates).cast("long").alias("replicates"), rate.alias("rejection_rate"))
-    ctr_hist = histogram(units, "ctr", "exp_group", [a, b])
-    p_hist = histogram(pvalues.withColumn("_all", F.lit(0)), "p_value", "_all", [0])
-    return AAAnalysis(summary, ctr_hist, p_hist)
+    return AAAnalysis(summary, units, pvalues, (a, b))
 
 
 def aa_test_analysis(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
