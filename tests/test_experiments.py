@@ -10,6 +10,7 @@ CASES = [
     "user_ctr", "group_sizes", "global_ctr", "group_totals", "smoothed_ctr", "linearized_own_arm",
     "linearized_control", "welch_test", "smoothed_ctr_test", "linearized_test", "mann_whitney",
     "prob_superiority", "bucket_ctr", "bucket_test", "ctr_histogram",
+    "ab_test_analysis", "experiment_scorecard", "linearization_analysis",
 ]
 
 
