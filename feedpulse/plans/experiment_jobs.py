@@ -243,14 +243,15 @@ class ABAnalysis:
         a, b = self.arms
         return rs.bootstrap_difference(rs.poisson_bootstrap(self.units, [a, b], self.replicates, self.seed), a, b)
 
-    def histograms(self) -> dict:
-        """User, smoothed and bucket CTR histograms per arm (bin edges are computed when called)."""
+    def histogram(self, metric: str) -> DataFrame:
+        """Per-arm histogram of 'ctr', 'smoothed_ctr' or 'bucket_ctr' (edges computed when called)."""
         arms = list(self.arms)
-        return {
-            "ctr": histogram(self.units, "ctr", "exp_group", arms),
-            "smoothed_ctr": histogram(ex.smoothed_ctr(self.units), "smoothed_ctr", "exp_group", arms),
-            "bucket_ctr": histogram(ex.bucket_ctr(self.units), "bucket_ctr", "exp_group", arms),
-        }
+        tables = {"ctr": lambda: self.units,
+                  "smoothed_ctr": lambda: ex.smoothed_ctr(self.units),
+                  "bucket_ctr": lambda: ex.bucket_ctr(self.units)}
+        if metric not in tables:
+            raise ValueError(f"no histogram for {metric!r}")
+        return histogram(tables[metric](), metric, "exp_group", arms)
 
 
 def ab_analysis(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT,
@@ -279,7 +280,10 @@ class AAAnalysis:
         return histogram(self.units, "ctr", "exp_group", list(self.arms))
 
     def pvalue_histogram(self) -> DataFrame:
-        return histogram(self.pvalues.withColumn("_all", F.lit(0)), "p_value", "_all", [0])
+        # The histogram reads its input several times (range, quartiles, counts); the
+        # replicate p-values are checkpointed once instead of resampling three times.
+        pvalues = self.pvalues.checkpoint()
+        return histogram(pvalues.withColumn("_all", F.lit(0)), "p_value", "_all", [0])
 
 
 def aa_analysis(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
@@ -337,3 +341,36 @@ def own_arm_linearized_test(spark: SparkSession, root: str, ids=LINEARIZATION_EX
     lin = tested.join(g, ["experiment_id", "exp_group"]).withColumn(
         "linearized_likes", F.col("likes") - F.col("_g") * F.col("views"))
     return sig.welch_test(lin, "linearized_likes", "exp_group", a, b, by)
+
+
+def aa_pvalue_histogram(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
+                        replicates: int = rs.AA_REPLICATES, seed: int = SEED) -> DataFrame:
+    """Histogram of the A/A replicate p-values (uniform when the test setup is sound)."""
+    hist = aa_analysis(spark, root, experiment_id, replicates, seed).pvalue_histogram()
+    return hist.drop("_all")
+
+
+def ab_histogram(spark: SparkSession, root: str, metric: str, experiment_id=AB_EXPERIMENT) -> DataFrame:
+    """Histogram per arm of 'ctr', 'smoothed_ctr' or 'bucket_ctr' for an A/B experiment."""
+    e = calendar(spark, root, [experiment_id])[0]
+    a, b = e["arm_a"], e["arm_b"]
+    units = _units(spark, root, e["start_date"], e["end_date"], [a, b])
+    return ABAnalysis(None, units, (a, b), rs.BOOTSTRAP_REPLICATES, SEED).histogram(metric)
+
+
+def smoothed_ctr_histogram(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT) -> DataFrame:
+    """Histogram of smoothed user CTR per arm of an A/B experiment."""
+    return ab_histogram(spark, root, "smoothed_ctr", experiment_id)
+
+
+def bucket_ctr_histogram(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT) -> DataFrame:
+    """Histogram of bucket CTR per arm of an A/B experiment."""
+    return ab_histogram(spark, root, "bucket_ctr", experiment_id)
+
+
+def linearized_likes_histogram(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT) -> DataFrame:
+    """Histogram of control-linearized likes per arm of an A/B experiment."""
+    e = calendar(spark, root, [experiment_id])[0]
+    a, b, c = e["arm_a"], e["arm_b"], e["control_arm"]
+    units = _units(spark, root, e["start_date"], e["end_date"], sorted({a, b, c}))
+    return histogram(ex.linearize(units, control=c, arms=[a, b]), "linearized_likes", "exp_group", [a, b])

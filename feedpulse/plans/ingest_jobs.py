@@ -92,3 +92,18 @@ def run_tsv_extract_load(spark: SparkSession, root: str, target: str | None = No
     stored = spark.read.parquet(os.path.join(target, "feed_actions"))
     return stored.select(stored["extract_id"].cast("long").alias("extract_id"),
                          *[c for c in load.rows.columns if c != "extract_id"])
+
+
+def feed_validation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected feed rows per UTC day and reason."""
+    return validate_feed(spark, root).reason_counts
+
+
+def message_validation_reasons(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected message rows per UTC day and reason."""
+    return validate_messages(spark, root).reason_counts
+
+
+def tsv_extract_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Malformed export lines with extract id, line number, raw line and reason."""
+    return load_extracts(spark, root).quarantine
