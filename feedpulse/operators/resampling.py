@@ -50,11 +50,11 @@ def default_subsample_size(sizes: dict, cap: int = AA_SUBSAMPLE) -> int:
 
 
 def _keep_probability(k: int, n: int) -> float:
-    # Expected survivors k + 10 sd + 10, so an arm-replicate almost never falls
-    # short; a short one is redrawn exactly below.
+    # Expected survivors k + 6 sd + 10, so an arm-replicate falls short about
+    # once in a billion; a short one is redrawn exactly below.
     if n <= 0:
         return 1.0
-    return min(1.0, (k + 10.0 * math.sqrt(k) + 10.0) / n)
+    return min(1.0, (k + 6.0 * math.sqrt(k) + 10.0) / n)
 
 
 def subsample(units: DataFrame, a, b, size: int | None = None, replicates: int = AA_REPLICATES,
@@ -82,15 +82,20 @@ def subsample(units: DataFrame, a, b, size: int | None = None, replicates: int =
     expanded = (_parallel(eligible)
                 .select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
                 .withColumn("_u", hash_uniform(F.lit(seed), F.lit(_SUBSAMPLE), "replicate", "exp_group", "user_id")))
-    group = Window.partitionBy("replicate", "exp_group")
-    order = group.orderBy("_u", "user_id")
+    keys = ["replicate", "exp_group"]
+    order = Window.partitionBy(*keys).orderBy("_u", "user_id")
     candidates = expanded.where(F.col("_u") < keep)
-    ranked = (candidates.withColumn("_rn", F.row_number().over(order))
-              .withColumn("_cnt", F.count(F.lit(1)).over(group)))
-    complete = ranked.where((F.col("_cnt") >= k) & (F.col("_rn") <= k))
-    # Groups short of k survivors: at most replicates x 2 rows, a proven bound.
-    short = ranked.where(F.col("_cnt") < k).select("replicate", "exp_group").distinct()
-    redrawn = (expanded.join(F.broadcast(short), ["replicate", "exp_group"], "left_semi")
+    # Groups with at least k candidates, from a partially aggregated count (one
+    # small row per group and task).  At most replicates x 2 rows: a proven bound.
+    done = (candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+            .where(F.col("_n") >= k).select(*keys))
+    complete = (candidates.join(F.broadcast(done), keys, "left_semi")
+                .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k))
+    # Short groups, including groups without any candidate, are redrawn from all keys.
+    all_groups = units.sparkSession.range(1, replicates + 1).select(
+        F.col("id").cast("int").alias("replicate"), F.explode(F.array(*[F.lit(x) for x in arms])).alias("exp_group"))
+    short = all_groups.join(done, keys, "left_anti")
+    redrawn = (expanded.join(F.broadcast(short), keys, "left_semi")
                .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k))
     cols = ["replicate", "exp_group", "user_id", "ctr"]
     return complete.select(*cols).unionByName(redrawn.select(*cols))
