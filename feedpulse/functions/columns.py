@@ -102,16 +102,6 @@ def count_where(predicate: Column) -> Column:
     return F.coalesce(F.sum(F.when(predicate, F.lit(1)).otherwise(F.lit(0))), F.lit(0)).cast("long")
 
 
-def latest_non_null(attr: str, time_col: str = "time") -> Column:
-    """Value of ``attr`` on the latest row where it is not null.
-
-    Rows are ordered by time, then by the value itself, so among equal times
-    the largest value wins (strings compare by code point).  An ordinary
-    ``max`` over a struct, hence partially aggregated before any shuffle.
-    """
-    return F.max(F.when(F.col(attr).isNotNull(), F.struct(F.col(time_col), F.col(attr))))[attr]
-
-
 def fmt_fixed2(x: Column | str) -> Column:
     """Print a double rounded half-to-even to two decimals, or 'n/a' for NULL."""
     x = F.col(x) if isinstance(x, str) else x

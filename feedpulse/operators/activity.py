@@ -14,7 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import count_where, days_between, latest_non_null, utc_date
+from feedpulse.functions.columns import count_where, days_between, utc_date
+from feedpulse.operators.profiles import flag, latest_attributes
 
 PROFILE_ATTRS = ("gender", "age", "os")
 MESSAGE_MEASURES = ("messages_sent", "users_sent", "messages_received", "users_received")
@@ -43,14 +44,18 @@ def messages_sent(messages: DataFrame, first=None, last=None, with_profile: bool
     """Per (day, sender): messages with a receiver and distinct receivers.
 
     ``with_profile`` adds the sender's latest non-null gender, age and os of that
-    day, computed in the same aggregation.
+    day; both aggregates are keyed on (event_date, user_id), so their join
+    needs no further exchange.
     """
     rows = _in_days(messages, first, last).where(F.col("user_id").isNotNull())
-    aggs = [F.count("receiver_id").alias("messages_sent"),
-            F.count_distinct("receiver_id").alias("users_sent")]
-    if with_profile:
-        aggs += [latest_non_null(a).alias(a) for a in PROFILE_ATTRS]
-    return rows.groupBy(utc_date("time").alias("event_date"), "user_id").agg(*aggs)
+    day = utc_date("time").alias("event_date")
+    sent = rows.groupBy(day, "user_id").agg(F.count("receiver_id").alias("messages_sent"),
+                                            F.count_distinct("receiver_id").alias("users_sent"))
+    if not with_profile:
+        return sent
+    profile = latest_attributes(rows.withColumn("event_date", utc_date("time")), ["event_date", "user_id"],
+                                PROFILE_ATTRS)
+    return sent.join(profile, ["event_date", "user_id"], "inner")
 
 
 def messages_received(messages: DataFrame, first=None, last=None) -> DataFrame:
@@ -69,8 +74,7 @@ def user_profiles(messages: DataFrame) -> DataFrame:
 
 def latest_sender_profile(messages: DataFrame) -> DataFrame:
     """One row per sender: latest non-null gender, age and os over all history."""
-    return (messages.where(F.col("user_id").isNotNull())
-            .groupBy("user_id").agg(*[latest_non_null(a).alias(a) for a in PROFILE_ATTRS]))
+    return latest_attributes(messages.where(F.col("user_id").isNotNull()), ["user_id"], PROFILE_ATTRS)
 
 
 def message_activity(messages: DataFrame, first: dt.date | str, last: dt.date | str | None = None,
@@ -102,11 +106,11 @@ def message_activity(messages: DataFrame, first: dt.date | str, last: dt.date |
 
 def feed_user_totals(feed: DataFrame, first, last=None) -> DataFrame:
     """Per (day, user): likes, views and the latest non-null gender, os and age."""
-    rows = _in_days(feed, first, last).where(F.col("user_id").isNotNull())
-    return (rows.groupBy(utc_date("time").alias("event_date"), "user_id")
-            .agg(count_where(F.col("action") == "like").alias("likes"),
-                 count_where(F.col("action") == "view").alias("views"),
-                 *[latest_non_null(a).alias(f"feed_{a}") for a in PROFILE_ATTRS]))
+    rows = _in_days(feed, first, last).where(F.col("user_id").isNotNull()).withColumn("event_date", utc_date("time"))
+    out = latest_attributes(rows, ["event_date", "user_id"], PROFILE_ATTRS,
+                            {"likes": flag(F.col("action") == "like"), "views": flag(F.col("action") == "view")})
+    return out.select("event_date", "user_id", "likes", "views",
+                      *[F.col(a).alias(f"feed_{a}") for a in PROFILE_ATTRS])
 
 
 def user_day_activity(feed: DataFrame, messages: DataFrame, first: dt.date | str,

@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import (as_date, count_where, days_between, latest_non_null,
-                                         month_start, ratio, round2, utc_date)
+from feedpulse.functions.columns import (as_date, count_where, days_between, month_start, ratio,
+                                         round2, utc_date)
+from feedpulse.operators.profiles import flag, latest_attributes
 
 FEED_REPORT_DAYS = 8
 APP_REPORT_DAYS = 7
@@ -101,10 +102,13 @@ def app_user_day(feed: DataFrame, messages: DataFrame, today: dt.date | str,
     set.  Messenger-only users are left out; absent messages count as 0.
     """
     first, last = trailing_days(today, days)
-    fed_rows = feed.where(days_between("time", first, last) & F.col("user_id").isNotNull())
-    fed = fed_rows.groupBy(utc_date("time").alias("day"), "user_id").agg(
-        *[latest_non_null(a).alias(a) for a in ("os", "gender", "country", "source")],
-        *_per_user_feed_measures())
+    fed_rows = (feed.where(days_between("time", first, last) & F.col("user_id").isNotNull())
+                .withColumn("day", utc_date("time")))
+    is_view, is_like = F.col("action") == "view", F.col("action") == "like"
+    has_post = F.col("post_id").isNotNull()
+    fed = latest_attributes(fed_rows, ["day", "user_id"], ["os", "gender", "country", "source"], {
+        "views": flag(is_view & has_post), "likes": flag(is_like & has_post),
+        "_view_rows": flag(is_view), "_like_rows": flag(is_like)})
     fed = _finish_user_metrics(fed)
     sent = (messages.where(days_between("time", first, last) & F.col("user_id").isNotNull())
             .groupBy(utc_date("time").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("messages")))
