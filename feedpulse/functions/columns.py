@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86400
@@ -84,6 +84,27 @@ def days_between(ts: Column | str, first: dt.date | str, last: dt.date | str) ->
     return time_between(ts, start, end)
 
 
+def restrict_days(df: DataFrame, first: dt.date | str, last: dt.date | str, ts: str = "time") -> DataFrame:
+    """Rows whose UTC date of ``ts`` is in ``[first, last]``.
+
+    The instant range is pushed to the Parquet scan; when the table is stored
+    partitioned by ``event_date`` the same range also prunes partitions.
+    """
+    out = df.where(days_between(ts, first, last))
+    if "event_date" in df.columns:
+        out = out.where(F.col("event_date").between(F.lit(as_date(first)), F.lit(as_date(last))))
+    return out
+
+
+def restrict_instants(df: DataFrame, start: dt.datetime, end: dt.datetime, ts: str = "time") -> DataFrame:
+    """Rows with ``start <= ts < end``, also pruning ``event_date`` partitions when present."""
+    out = df.where(time_between(ts, start, end))
+    if "event_date" in df.columns:
+        last = (end - dt.timedelta(microseconds=1)).date()
+        out = out.where(F.col("event_date").between(F.lit(start.date()), F.lit(last)))
+    return out
+
+
 def ratio(num: Column | str, den: Column | str) -> Column:
     """num / den as a double; NULL when den is 0 or NULL (never inf or NaN)."""
     num = F.col(num) if isinstance(num, str) else num

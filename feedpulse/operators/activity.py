@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import count_where, days_between, utc_date
+from feedpulse.functions.columns import count_where, restrict_days, utc_date
 from feedpulse.operators.profiles import flag, latest_attributes
 
 PROFILE_ATTRS = ("gender", "age", "os")
@@ -24,7 +24,7 @@ MESSAGE_MEASURES = ("messages_sent", "users_sent", "messages_received", "users_r
 def _in_days(df: DataFrame, first, last) -> DataFrame:
     if first is None:
         return df
-    return df.where(days_between("time", first, last if last is not None else first))
+    return restrict_days(df, first, last if last is not None else first)
 
 
 def feed_user_day(feed: DataFrame, first: dt.date | str, last: dt.date | str | None = None) -> DataFrame:

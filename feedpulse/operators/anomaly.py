@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import (as_instant, count_where, day_start, floor_to_seconds,
-                                         hour_minute, time_between, utc_date)
+                                         hour_minute, restrict_instants, utc_date)
 
 BUCKET_SECONDS = 15 * 60
 FEED_METRICS = ("feed_users", "views", "likes")
@@ -43,7 +43,7 @@ def _windowed(df: DataFrame, now) -> DataFrame:
     if now is None:
         return rows
     start, end = alert_window(now)
-    return rows.where(time_between("time", start, end))
+    return restrict_instants(rows, start, end)
 
 
 def _bucketed(df: DataFrame, aggs) -> DataFrame:

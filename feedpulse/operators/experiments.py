@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import count_where, days_between, ratio
+from feedpulse.functions.columns import count_where, days_between, ratio, restrict_days
 from feedpulse.functions.stats import xxh64_unsigned_bucket
 
 SMOOTHING_ALPHA = 5.0
@@ -23,8 +23,7 @@ HASH_BUCKETS = 50
 
 def user_ctr(feed: DataFrame, start: dt.date | str, end: dt.date | str, groups=None) -> DataFrame:
     """Per (exp_group, user): likes, views and CTR = likes / views (NULL without views)."""
-    rows = feed.where(days_between("time", start, end)
-                      & F.col("user_id").isNotNull() & F.col("exp_group").isNotNull())
+    rows = restrict_days(feed, start, end).where(F.col("user_id").isNotNull() & F.col("exp_group").isNotNull())
     if groups is not None:
         rows = rows.where(F.col("exp_group").isin(list(groups)))
     return (rows.groupBy("exp_group", "user_id")
@@ -116,8 +115,7 @@ def experiment_units(feed: DataFrame, calendar) -> DataFrame:
         tags.append(F.when(cond, F.lit(int(e["experiment_id"])).cast("long")))
     first = min(e["start_date"] for e in calendar)
     last = max(e["end_date"] for e in calendar)
-    rows = feed.where(days_between("time", first, last)
-                      & F.col("user_id").isNotNull() & F.col("exp_group").isNotNull())
+    rows = restrict_days(feed, first, last).where(F.col("user_id").isNotNull() & F.col("exp_group").isNotNull())
     tagged = rows.select("exp_group", "user_id", "action",
                          F.explode(F.array_compact(F.array(*tags))).alias("experiment_id"))
     return (tagged.groupBy("experiment_id", "exp_group", "user_id")

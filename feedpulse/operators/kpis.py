@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import (as_date, count_where, days_between, month_start, ratio,
+from feedpulse.functions.columns import (as_date, count_where, month_start, ratio, restrict_days,
                                          round2, utc_date)
 from feedpulse.operators.profiles import flag, latest_attributes
 
@@ -41,7 +41,7 @@ def _feed_day_aggs():
 def feed_kpis(feed: DataFrame, day: dt.date | str) -> DataFrame:
     """Exactly one row for ``day``: DAU, views, likes and CTR = likes / views."""
     d = as_date(day)
-    rows = feed.where(days_between("time", d, d) & F.col("user_id").isNotNull())
+    rows = restrict_days(feed, d, d).where(F.col("user_id").isNotNull())
     return (rows.agg(*_feed_day_aggs())
             .select(F.lit(d).alias("event_date"), "dau", "views", "likes",
                     ratio("likes", "views").alias("ctr")))
@@ -50,7 +50,7 @@ def feed_kpis(feed: DataFrame, day: dt.date | str) -> DataFrame:
 def feed_kpis_daily(feed: DataFrame, today: dt.date | str, days: int = FEED_REPORT_DAYS) -> DataFrame:
     """Feed KPIs for each day of ``[today - days, today - 1]`` that has rows."""
     first, last = trailing_days(today, days)
-    rows = feed.where(days_between("time", first, last) & F.col("user_id").isNotNull())
+    rows = restrict_days(feed, first, last).where(F.col("user_id").isNotNull())
     return (rows.groupBy(utc_date("time").alias("event_date")).agg(*_feed_day_aggs())
             .select("event_date", "dau", "views", "likes", ratio("likes", "views").alias("ctr")))
 
@@ -77,7 +77,7 @@ def _finish_user_metrics(df: DataFrame) -> DataFrame:
 def feed_user_metrics(feed: DataFrame, today: dt.date | str, days: int = APP_REPORT_DAYS) -> DataFrame:
     """Per (day, user, os, gender, country, source) over the trailing week."""
     first, last = trailing_days(today, days)
-    rows = feed.where(days_between("time", first, last) & F.col("user_id").isNotNull())
+    rows = restrict_days(feed, first, last).where(F.col("user_id").isNotNull())
     grouped = rows.groupBy(utc_date("time").alias("day"), "user_id", "os", "gender", "country", "source")
     out = _finish_user_metrics(grouped.agg(*_per_user_feed_measures()))
     return out.select("day", month_start("day").alias("month"), "user_id", "os", "gender", "country",
@@ -87,7 +87,7 @@ def feed_user_metrics(feed: DataFrame, today: dt.date | str, days: int = APP_REP
 def message_user_metrics(messages: DataFrame, today: dt.date | str, days: int = APP_REPORT_DAYS) -> DataFrame:
     """Messages sent per (day, user, os, gender, country, source) of the sender."""
     first, last = trailing_days(today, days)
-    rows = messages.where(days_between("time", first, last) & F.col("user_id").isNotNull())
+    rows = restrict_days(messages, first, last).where(F.col("user_id").isNotNull())
     out = (rows.groupBy(utc_date("time").alias("day"), "user_id", "os", "gender", "country", "source")
            .agg(F.count(F.lit(1)).alias("messages")))
     return out.select("day", month_start("day").alias("month"), "user_id", "os", "gender", "country",
@@ -102,7 +102,7 @@ def app_user_day(feed: DataFrame, messages: DataFrame, today: dt.date | str,
     set.  Messenger-only users are left out; absent messages count as 0.
     """
     first, last = trailing_days(today, days)
-    fed_rows = (feed.where(days_between("time", first, last) & F.col("user_id").isNotNull())
+    fed_rows = (restrict_days(feed, first, last).where(F.col("user_id").isNotNull())
                 .withColumn("day", utc_date("time")))
     is_view, is_like = F.col("action") == "view", F.col("action") == "like"
     has_post = F.col("post_id").isNotNull()
@@ -110,7 +110,7 @@ def app_user_day(feed: DataFrame, messages: DataFrame, today: dt.date | str,
         "views": flag(is_view & has_post), "likes": flag(is_like & has_post),
         "_view_rows": flag(is_view), "_like_rows": flag(is_like)})
     fed = _finish_user_metrics(fed)
-    sent = (messages.where(days_between("time", first, last) & F.col("user_id").isNotNull())
+    sent = (restrict_days(messages, first, last).where(F.col("user_id").isNotNull())
             .groupBy(utc_date("time").alias("day"), "user_id").agg(F.count(F.lit(1)).alias("messages")))
     joined = fed.join(sent, ["day", "user_id"], "left")
     msgs = F.coalesce(F.col("messages"), F.lit(0)).cast("long")

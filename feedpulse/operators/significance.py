@@ -112,3 +112,23 @@ def prob_superiority(df: DataFrame, value_col: str, group_col: str, a, b,
 
     return r.select(*by, "n_a", "n_b", share("a_greater").alias("p_a_greater"),
                     share("ties").alias("p_tie"), share("b_greater").alias("p_b_greater"))
+
+
+def rank_tests(df: DataFrame, value_col: str, group_col: str, a, b,
+               ranges: int = DEFAULT_RANGES, by=()) -> DataFrame:
+    """Mann-Whitney U (with p-value) and the superiority shares from one rank pass."""
+    by = list(by)
+    r = rank_sums(df, value_col, group_col, a, b, ranges, by)
+    na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
+    big_n = na + nb
+    var = na * nb / 12.0 * (big_n + 1.0 - F.col("tie_term") / (big_n * (big_n - 1.0)))
+    sigma = F.when((na > 0) & (nb > 0) & (big_n > 1), F.sqrt(var))
+    z = F.when(sigma > 0, (F.abs(F.col("u_a") - na * nb / 2.0) - 0.5) / sigma)
+    pairs = na * nb
+
+    def share(c):
+        return F.when(pairs > 0, F.col(c) / pairs)
+
+    return r.select(*by, "n_a", "n_b", "u_a", normal_two_sided_p(z).alias("p_value"),
+                    share("a_greater").alias("p_a_greater"), share("ties").alias("p_tie"),
+                    share("b_greater").alias("p_b_greater"))

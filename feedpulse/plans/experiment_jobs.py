@@ -18,6 +18,7 @@ from feedpulse.operators import experiments as ex
 from feedpulse.operators import resampling as rs
 from feedpulse.operators import significance as sig
 from feedpulse.operators.histogram import histogram
+from feedpulse.session import shared_dir
 from feedpulse.plans.defaults import (AA_ARM_A, AA_ARM_B, AA_END, AA_EXPERIMENT, AA_START, AB_ARM_A,
                                       AB_ARM_B, AB_CONTROL, AB_END, AB_EXPERIMENT, AB_START,
                                       LINEARIZATION_EXPERIMENTS, SEED)
@@ -173,6 +174,16 @@ def calendar(spark: SparkSession, root: str, ids=None) -> list:
     return rows
 
 
+def _checkpointed(units: DataFrame) -> DataFrame:
+    """Materialise a unit table (one row per user and experiment) in the checkpoint folder.
+
+    Several tests read it; cutting the lineage once keeps each test's plan small
+    and reads the feed log a single time.
+    """
+    shared_dir(units.sparkSession)
+    return units.checkpoint(eager=True)
+
+
 def _with_arms(units: DataFrame, spark, root, ids) -> DataFrame:
     arms = read_experiments(spark, root).select("experiment_id", "name", "kind", "arm_a", "arm_b", "control_arm")
     if ids is not None:
@@ -188,36 +199,48 @@ def _method(df: DataFrame, name: str, statistic: str, p_value: str | None = "p_v
 
 def experiment_methods(spark: SparkSession, root: str, ids=None, superiority: bool = False,
                        linearized: bool = False) -> DataFrame:
-    """Standard tests of every selected experiment in long form (experiment_id, method, ...)."""
+    """Standard tests of every selected experiment in long form (experiment_id, method, ...).
+
+    The tested values of every method are stacked into one table keyed by
+    (experiment_id, metric), so one Welch aggregation and one rank pass serve all
+    methods and experiments.
+    """
     rows = calendar(spark, root, ids)
     ids = [r["experiment_id"] for r in rows]
-    units = _with_arms(ex.experiment_units(read_feed(spark, root), rows), spark, root, ids)
+    units = _checkpointed(_with_arms(ex.experiment_units(read_feed(spark, root), rows), spark, root, ids))
     tested = units.where(F.col("exp_group").isin(F.col("arm_a"), F.col("arm_b")))
-    a, b, by = F.col("arm_a"), F.col("arm_b"), ["experiment_id"]
-    parts = [_method(sig.welch_test(tested, "ctr", "exp_group", a, b, by), "welch_ctr", "t")]
-    smooth = ex.smoothed_ctr_by(tested, by)
-    if superiority:
-        parts.append(_method(sig.prob_superiority(tested, "ctr", "exp_group", a, b, by=by),
-                             "superiority_ctr", "p_a_greater", None))
-    parts.append(_method(sig.welch_test(smooth, "smoothed_ctr", "exp_group", a, b, by),
-                         "welch_smoothed_ctr", "t"))
-    if superiority:
-        parts.append(_method(sig.prob_superiority(smooth, "smoothed_ctr", "exp_group", a, b, by=by),
-                             "superiority_smoothed_ctr", "p_a_greater", None))
-    buckets = ex.bucket_ctr_by(tested, by).join(
-        units.select("experiment_id", "arm_a", "arm_b").distinct(), "experiment_id")
-    parts.append(_method(sig.welch_test(buckets, "bucket_ctr", "exp_group", a, b, by),
-                         "welch_bucket_ctr", "t"))
-    parts.append(_method(sig.mann_whitney(buckets, "bucket_ctr", "exp_group", a, b, by=by),
-                         "mann_whitney_bucket_ctr", "u_a"))
+    by = ["experiment_id"]
+
+    def stacked(df, metric, col):
+        return df.select("experiment_id", F.lit(metric).alias("metric"), "exp_group", "arm_a", "arm_b",
+                         F.col(col).cast("double").alias("v"))
+
+    arms = units.select("experiment_id", "arm_a", "arm_b").distinct()
+    parts = [stacked(tested, "ctr", "ctr"),
+             stacked(ex.smoothed_ctr_by(tested, by), "smoothed_ctr", "smoothed_ctr"),
+             stacked(ex.bucket_ctr_by(tested, by).join(arms, "experiment_id"), "bucket_ctr", "bucket_ctr")]
     if linearized:
         lin = ex.linearize_by_control(units.where(F.col("control_arm").isNotNull()), "control_arm", by)
-        lin = lin.where(F.col("exp_group").isin(F.col("arm_a"), F.col("arm_b")))
-        parts.append(_method(sig.welch_test(lin, "linearized_likes", "exp_group", a, b, by),
-                             "welch_linearized_likes", "t"))
-    out = parts[0]
+        parts.append(stacked(lin.where(F.col("exp_group").isin(F.col("arm_a"), F.col("arm_b"))),
+                             "linearized_likes", "linearized_likes"))
+    values = parts[0]
     for p in parts[1:]:
-        out = out.unionByName(p)
+        values = values.unionByName(p)
+    a, b, keys = F.col("arm_a"), F.col("arm_b"), ["experiment_id", "metric"]
+    welch = sig.welch_test(values, "v", "exp_group", a, b, by=keys).select(
+        "experiment_id", F.concat(F.lit("welch_"), "metric").alias("method"), "n_a", "n_b",
+        F.col("t").alias("statistic"), "p_value")
+    rank_metrics = ["bucket_ctr"] + (["ctr", "smoothed_ctr"] if superiority else [])
+    ranked = sig.rank_tests(values.where(F.col("metric").isin(rank_metrics)), "v", "exp_group", a, b, by=keys)
+    mw = ranked.where(F.col("metric") == "bucket_ctr").select(
+        "experiment_id", F.lit("mann_whitney_bucket_ctr").alias("method"), "n_a", "n_b",
+        F.col("u_a").alias("statistic"), "p_value")
+    out = welch.unionByName(mw)
+    if superiority:
+        sup = ranked.where(F.col("metric").isin("ctr", "smoothed_ctr")).select(
+            "experiment_id", F.concat(F.lit("superiority_"), "metric").alias("method"), "n_a", "n_b",
+            F.col("p_a_greater").alias("statistic"), F.lit(None).cast("double").alias("p_value"))
+        out = out.unionByName(sup)
     return out
 
 
@@ -291,7 +314,7 @@ def aa_analysis(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
     """Arm sizes, full-arm tests and the subsample rejection rate of an A/A experiment."""
     e = calendar(spark, root, [experiment_id])[0]
     start, end, a, b = e["start_date"], e["end_date"], e["arm_a"], e["arm_b"]
-    units = _units(spark, root, start, end, [a, b])
+    units = _checkpointed(_units(spark, root, start, end, [a, b]))
     sizes = ex.group_sizes(units)
 
     def size_of(arm):

@@ -21,12 +21,22 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
 
+PARTITION_COLUMN = "event_date"
+
+
 def conform(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
-    """Project ``df`` to ``schema``: same names, order and types."""
+    """Project ``df`` to ``schema``: same names, order and types.
+
+    A log stored partitioned by UTC day keeps its ``event_date`` partition
+    column, so day filters can prune partitions.
+    """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
     if missing:
         raise ValueError(f"table {table!r} lacks required columns {missing}")
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    cols = [F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
+    if PARTITION_COLUMN in df.columns and PARTITION_COLUMN not in schema.fieldNames():
+        cols.append(F.col(PARTITION_COLUMN).cast("date").alias(PARTITION_COLUMN))
+    return df.select(*cols)
 
 
 def read_table(spark: SparkSession, root: str, name: str, schema: T.StructType) -> DataFrame:
