@@ -191,12 +191,6 @@ def _with_arms(units: DataFrame, spark, root, ids) -> DataFrame:
     return units.join(arms, "experiment_id", "inner")
 
 
-def _method(df: DataFrame, name: str, statistic: str, p_value: str | None = "p_value") -> DataFrame:
-    p = F.col(p_value) if p_value else F.lit(None).cast("double")
-    return df.select("experiment_id", F.lit(name).alias("method"), "n_a", "n_b",
-                     F.col(statistic).cast("double").alias("statistic"), p.alias("p_value"))
-
-
 def experiment_methods(spark: SparkSession, root: str, ids=None, superiority: bool = False,
                        linearized: bool = False) -> DataFrame:
     """Standard tests of every selected experiment in long form (experiment_id, method, ...).

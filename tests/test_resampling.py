@@ -89,3 +89,29 @@ def test_planted_effect_is_found_by_every_method(spark):
     negative = boot.agg(F.avg((F.col("diff") < 0).cast("double"))).first()[0]
     assert welch.t > 0 and welch.p_value < 1e-6 and mw.p_value < 1e-6
     assert lin.t > 0 and lin.p_value < 1e-6 and negative > 0.99
+
+
+def test_index_draws_for_large_arms_are_exact_and_uniform(spark):
+    units = _arms(spark, 400)
+    r, k, n = 300, 20, 400
+    draws = rs.subsample(units, 1, 2, size=k, replicates=r, seed=21)
+    per_group = draws.groupBy("replicate", "exp_group").agg(
+        F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("d"))
+    assert tuple(per_group.agg(F.count(F.lit(1)), F.min("n"), F.max("n"), F.min("d")).first()) == (600, k, k, k)
+    counts = draws.groupBy("user_id").count()
+    p = k / n
+    se = math.sqrt(r * p * (1 - p))
+    lo, hi = counts.agg(F.min("count"), F.max("count")).first()
+    assert counts.count() == 2 * n
+    assert r * p - 5 * se <= lo and hi <= r * p + 5 * se
+
+
+def test_index_draw_shortfall_falls_back_exactly(spark, monkeypatch):
+    units = _arms(spark, 200)
+    # k = 190 of n = 200 on the index path: the draws rarely hold 190 distinct
+    # indices, so nearly every group takes the exact fallback.
+    monkeypatch.setattr(rs, "INDEX_DRAW_FACTOR", 1)
+    draws = rs.subsample(units, 1, 2, size=190, replicates=20, seed=2)
+    sizes = draws.groupBy("replicate", "exp_group").agg(F.count_distinct("user_id").alias("d"))
+    assert tuple(sizes.agg(F.count(F.lit(1)), F.min("d"), F.max("d")).first()) == (40, 190, 190)
+    assert draws.count() == 20 * 2 * 190
