@@ -51,7 +51,9 @@ def parse_extracts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     Typed rows: extract_id, line_no and the ten feed fields typed as in the
     feed log.  Quarantine: extract_id, line_no, line and reason.
     """
-    unique = lines.dropDuplicates(["extract_id", "line_no"])
+    # Re-delivered responses repeat whole lines under the same (extract_id, line_no),
+    # so a hash-aggregated distinct over the three columns loads each line once.
+    unique = lines.select("extract_id", "line_no", "line").distinct()
     text = unique.select("extract_id", "line_no", "line", _drop_trailing_cr(F.col("line")).alias("_text"))
     headers = (text.where(F.col("line_no") == 1)
                .select("extract_id", F.split("_text", "\t", -1).alias("_header")))
