@@ -32,9 +32,13 @@ def whole_log_series(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.metric_series(read_feed(spark, root), read_messages(spark, root), now=None)
 
 
-def window_series(spark: SparkSession, root: str, now=ALERT_NOW) -> DataFrame:
-    """The five alert metrics over the window an alert run at ``now`` sees."""
-    return anomaly.metric_series(read_feed(spark, root), read_messages(spark, root), now=now)
+def window_series(spark: SparkSession, root: str, now=ALERT_NOW, fill_gaps: bool = False) -> DataFrame:
+    """The five alert metrics over the window an alert run at ``now`` sees.
+
+    ``fill_gaps`` turns empty closed buckets into zero rows, so a total outage
+    alerts instead of leaving the last non-empty bucket to be judged again.
+    """
+    return anomaly.metric_series(read_feed(spark, root), read_messages(spark, root), now=now, gaps=fill_gaps)
 
 
 def rolling_quartiles(spark: SparkSession, root: str) -> DataFrame:
@@ -62,15 +66,15 @@ def ratio_to_previous(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.ratio_to_previous(whole_log_series(spark, root))
 
 
-def check_latest(spark: SparkSession, root: str, now=ALERT_NOW) -> DataFrame:
+def check_latest(spark: SparkSession, root: str, now=ALERT_NOW, fill_gaps: bool = False) -> DataFrame:
     """The last bucket of each metric judged against its centred band."""
-    return anomaly.check_latest(window_series(spark, root, now)).select(
+    return anomaly.check_latest(window_series(spark, root, now, fill_gaps)).select(
         "metric", "ts", "value", "up", "down", "is_alert")
 
 
-def detect_alerts(spark: SparkSession, root: str, now=ALERT_NOW) -> DataFrame:
+def detect_alerts(spark: SparkSession, root: str, now=ALERT_NOW, fill_gaps: bool = False) -> DataFrame:
     """Metrics breaching their band at ``now``, with the ratio to the previous bucket."""
-    return anomaly.detect_alerts(window_series(spark, root, now))
+    return anomaly.detect_alerts(window_series(spark, root, now, fill_gaps))
 
 
 def alert_report(spark: SparkSession, root: str, now=ALERT_NOW) -> DataFrame:
@@ -101,9 +105,9 @@ class AlertRun:
         self.charts.write.mode("overwrite").parquet(os.path.join(outbox, "charts"))
 
 
-def alert_run(spark: SparkSession, root: str, now=ALERT_NOW) -> AlertRun:
+def alert_run(spark: SparkSession, root: str, now=ALERT_NOW, fill_gaps: bool = False) -> AlertRun:
     """One fifteen-minute alert run: breaching metrics with message text and chart data."""
-    series = window_series(spark, root, now)
+    series = window_series(spark, root, now, fill_gaps)
     alerts = anomaly.detect_alerts(series)
     return AlertRun(alert_message(alerts), anomaly.alert_chart(series, alerts))
 
