@@ -40,32 +40,52 @@ def feed_user_day(feed: DataFrame, first: dt.date | str, last: dt.date | str | N
                  count_where(F.col("action") == "view").alias("views")))
 
 
-def messages_sent(messages: DataFrame, first=None, last=None, with_profile: bool = False) -> DataFrame:
+def conversation_days(messages: DataFrame, first=None, last=None) -> DataFrame:
+    """Messages per (day, sender, receiver, sender profile), with the latest send time.
+
+    Users write to a small circle of contacts repeatedly, so this table is much
+    smaller than the log; sent counts, received counts and sender profiles are
+    all derived from it, and the log is scanned once.
+    """
+    rows = _in_days(messages, first, last).where(F.col("user_id").isNotNull() | F.col("receiver_id").isNotNull())
+    return (rows.groupBy(utc_date("time").alias("event_date"), "user_id", "receiver_id", *PROFILE_ATTRS)
+            .agg(F.count(F.lit(1)).alias("_n"), F.max("time").alias("_t")))
+
+
+def sent_counts(conversations: DataFrame, with_profile: bool = False) -> DataFrame:
     """Per (day, sender): messages with a receiver and distinct receivers.
 
-    ``with_profile`` adds the sender's latest non-null gender, age and os of that
-    day; both aggregates are keyed on (event_date, user_id), so their join
-    needs no further exchange.
+    ``with_profile`` adds the sender's latest non-null gender, age and os of the
+    day in the same aggregation over the (already reduced) conversation table.
     """
-    rows = _in_days(messages, first, last).where(F.col("user_id").isNotNull())
-    day = utc_date("time").alias("event_date")
-    sent = rows.groupBy(day, "user_id").agg(F.count("receiver_id").alias("messages_sent"),
-                                            F.count_distinct("receiver_id").alias("users_sent"))
-    if not with_profile:
-        return sent
-    profile = latest_attributes(rows.withColumn("event_date", utc_date("time")), ["event_date", "user_id"],
-                                PROFILE_ATTRS)
-    return sent.join(profile, ["event_date", "user_id"], "inner")
+    aggs = [F.coalesce(F.sum(F.when(F.col("receiver_id").isNotNull(), F.col("_n"))), F.lit(0))
+            .cast("long").alias("messages_sent"),
+            F.count_distinct("receiver_id").alias("users_sent")]
+    if with_profile:
+        aggs += [F.max(F.when(F.col(a).isNotNull(), F.struct(F.col("_t"), F.col(a))))[a].alias(a)
+                 for a in PROFILE_ATTRS]
+    return conversations.where(F.col("user_id").isNotNull()).groupBy("event_date", "user_id").agg(*aggs)
 
 
-def messages_received(messages: DataFrame, first=None, last=None) -> DataFrame:
+def received_counts(conversations: DataFrame) -> DataFrame:
     """Per (day, receiver): messages with a sender and distinct senders."""
-    rows = _in_days(messages, first, last).where(F.col("receiver_id").isNotNull())
-    return (rows.groupBy(utc_date("time").alias("event_date"), F.col("receiver_id").alias("user_id"))
-            .agg(F.count("user_id").alias("messages_received"),
+    return (conversations.where(F.col("receiver_id").isNotNull())
+            .groupBy("event_date", F.col("receiver_id").alias("user_id"))
+            .agg(F.coalesce(F.sum(F.when(F.col("user_id").isNotNull(), F.col("_n"))), F.lit(0))
+                 .cast("long").alias("messages_received"),
                  F.count_distinct("user_id").alias("users_received")))
 
 
+def messages_sent(messages: DataFrame, first=None, last=None, with_profile: bool = False) -> DataFrame:
+    """Per (day, sender): messages with a receiver and distinct receivers (optionally the profile)."""
+    return sent_counts(conversation_days(messages, first, last), with_profile)
+
+
+def messages_received(messages: DataFrame, first=None, last=None) -> DataFrame:
+    """Per (day, receiver): messages with a sender and distinct senders."""
+    return received_counts(conversation_days(messages, first, last))
+
+
 def user_profiles(messages: DataFrame) -> DataFrame:
     """Distinct sender profiles (user, gender, age, os) over all history."""
     return (messages.where(F.col("user_id").isNotNull())
@@ -88,8 +108,9 @@ def message_activity(messages: DataFrame, first: dt.date | str, last: dt.date |
     """
     if keep not in ("both", "all"):
         raise ValueError("keep must be 'both' or 'all'")
-    sent = messages_sent(messages, first, last, with_profile=True)
-    received = messages_received(messages, first, last)
+    conv = conversation_days(messages, first, last)
+    sent = sent_counts(conv, with_profile=True)
+    received = received_counts(conv)
     how = "inner" if keep == "both" else "full"
     joined = sent.join(received, ["event_date", "user_id"], how)
     if keep == "all":
