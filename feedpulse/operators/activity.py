@@ -102,7 +102,7 @@ def message_activity(messages: DataFrame, first: dt.date | str, last: dt.date |
     """Sent and received measures per (day, user) with the sender profile.
 
     ``keep='both'`` keeps only users who both sent and received that day, which
-    is what the original nightly cube computed; ``keep='all'`` keeps everyone
+    matches the stored cube history; ``keep='all'`` keeps everyone
     who sent or received, zero-filling the missing side and falling back to the
     user's latest profile over all history for attributes missing that day.
     """

@@ -349,7 +349,7 @@ def linearization_analysis(spark: SparkSession, root: str, ids=LINEARIZATION_EXP
 
 
 def own_arm_linearized_test(spark: SparkSession, root: str, ids=LINEARIZATION_EXPERIMENTS) -> DataFrame:
-    """The own-arm linearized test as originally run (its t is always about 0), reported apart."""
+    """The own-arm linearized test (its t is always about 0), reported apart from the control-arm test."""
     rows = calendar(spark, root, ids)
     units = _with_arms(ex.experiment_units(read_feed(spark, root), rows), spark, root, ids)
     a, b, by = F.col("arm_a"), F.col("arm_b"), ["experiment_id"]
