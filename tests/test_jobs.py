@@ -20,6 +20,7 @@ CASES = {
     "daily_cube_load": cube_jobs.daily_cube_load,
     "cube_history_repair": cube_jobs.cube_history_repair,
     "cube_backfill": cube_jobs.cube_backfill,
+    "cube_consistency": cube_jobs.cube_consistency,
 }
 
 
