@@ -20,6 +20,8 @@ DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # Checkpointed unit tables are removed once their DataFrames are released.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
