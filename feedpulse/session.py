@@ -24,6 +24,17 @@ DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def use_state_store(spark: SparkSession, state_store: str | None) -> None:
+    """Select the streaming state store before a query first starts ('rocksdb' keeps state off-heap)."""
+    if state_store is None:
+        return
+    if state_store != "rocksdb":
+        raise ValueError("state_store must be None or 'rocksdb'")
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STATE_STORE)
+
 
 def build_session(app: str = "feedpulse", master: str | None = None, shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:

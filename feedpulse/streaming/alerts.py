@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.operators import anomaly
-from feedpulse.session import run_dir
+from feedpulse.session import run_dir, use_state_store
 from feedpulse.sources.tables import table_path
 from feedpulse.streaming.buckets import LATENESS, bucket_stream
 
@@ -77,8 +77,10 @@ def alert_batch_handler(target: str):
 
 
 def run_alert_stream(spark: SparkSession, feed_path: str, messages_path: str, target: str,
-                     lateness: str = LATENESS, available_now: bool = True) -> None:
-    """Run the alert stream with its checkpoint under ``target``."""
+                     lateness: str = LATENESS, available_now: bool = True,
+                     state_store: str | None = None) -> None:
+    """Run the alert stream with its checkpoint under ``target`` (``state_store`` as for the bucket stream)."""
+    use_state_store(spark, state_store)
     stream = bucket_stream(spark, feed_path, messages_path, lateness)
     writer = (stream.writeStream.outputMode("append").foreachBatch(alert_batch_handler(target))
               .option("checkpointLocation", os.path.join(target, "checkpoints", "alerts")))

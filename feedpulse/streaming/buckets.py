@@ -16,7 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.session import run_dir
+from feedpulse.session import run_dir, use_state_store
 from feedpulse.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 from feedpulse.sources.tables import table_path
 
@@ -73,12 +73,16 @@ def dropped_late_rows(query) -> int:
 
 
 def run_bucket_stream(spark: SparkSession, feed_path: str, messages_path: str, target: str,
-                      lateness: str = LATENESS, available_now: bool = True) -> dict:
+                      lateness: str = LATENESS, available_now: bool = True,
+                      state_store: str | None = None) -> dict:
     """Run the bucket stream into ``target/buckets`` with its checkpoint; return run statistics.
 
     With ``available_now`` the query processes everything present and stops;
-    restarting it from the same checkpoint continues where it stopped.
+    restarting it from the same checkpoint continues where it stopped.  For
+    large state (millions of users per bucket) pass ``state_store='rocksdb'``
+    on the first start of a checkpoint.
     """
+    use_state_store(spark, state_store)
     stream = bucket_stream(spark, feed_path, messages_path, lateness)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", os.path.join(target, "checkpoints", "buckets")))

@@ -109,3 +109,21 @@ def test_replayed_batch_changes_nothing(spark, logs):
     handle(rows, 0)
     handle(rows, 0)
     assert stream_alerts.read_stored_buckets(spark, target).count() == 8
+
+
+def test_rocksdb_state_store_gives_the_same_buckets(spark, logs):
+    base, _, _ = logs
+    feed_dir, msg_dir = _folder_with(base, ["early"], "feed"), _folder_with(base, ["early"], "messages")
+    plain, rocks = (tempfile.mkdtemp(prefix="run-state-", dir=base) for _ in range(2))
+    key = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(key, None)
+    stream_buckets.run_bucket_stream(spark, feed_dir, msg_dir, plain)
+    try:
+        stream_buckets.run_bucket_stream(spark, feed_dir, msg_dir, rocks, state_store="rocksdb")
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+    a, b = stream_buckets.read_buckets(spark, plain), stream_buckets.read_buckets(spark, rocks)
+    assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
