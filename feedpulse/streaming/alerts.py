@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 from feedpulse.operators import anomaly
 from feedpulse.session import run_dir, use_state_store
 from feedpulse.sources.tables import table_path
-from feedpulse.streaming.buckets import LATENESS, bucket_stream
+from feedpulse.streaming.buckets import LATENESS, LOGS, bucket_stream
 
 HISTORY_NEEDED = anomaly.HISTORY_ROWS + anomaly.SMOOTH_HALF_WIDTH
-BUCKET_SCHEMA = "metric string, ts timestamp, value bigint, batch_id long"
-ALERT_SCHEMA = "metric string, ts timestamp, value double, up double, down double, batch_id long"
+BUCKET_SCHEMA = "metric string, ts timestamp, value bigint, log string, batch_id long"
+ALERT_SCHEMA = "metric string, ts timestamp, value double, up double, down double, log string, batch_id long"
 
 
 def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -57,17 +57,18 @@ def judge(history: DataFrame, new: DataFrame) -> DataFrame:
     return anomaly.breaches(fresh)
 
 
-def alert_batch_handler(target: str):
-    """A ``foreachBatch`` function storing buckets and alerts of each batch idempotently."""
-    buckets_path = os.path.join(target, "buckets")
-    alerts_path = os.path.join(target, "alerts")
+def alert_batch_handler(target: str, log: str):
+    """A ``foreachBatch`` function storing one log's buckets and alerts of each batch idempotently."""
+    buckets_path = os.path.join(target, "buckets", f"log={log}")
+    alerts_path = os.path.join(target, "alerts", f"log={log}")
+    stored_schema = "metric string, ts timestamp, value bigint, batch_id long"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.select("metric", "ts", "value").persist()
         try:
             new.write.mode("overwrite").parquet(os.path.join(buckets_path, f"batch_id={batch_id}"))
-            stored = _read(spark, buckets_path, BUCKET_SCHEMA)
+            stored = _read(spark, buckets_path, stored_schema)
             found = judge(history_tail(stored, batch_id), new)
             found.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
         finally:
@@ -79,13 +80,17 @@ def alert_batch_handler(target: str):
 def run_alert_stream(spark: SparkSession, feed_path: str, messages_path: str, target: str,
                      lateness: str = LATENESS, available_now: bool = True,
                      state_store: str | None = None) -> None:
-    """Run the alert stream with its checkpoint under ``target`` (``state_store`` as for the bucket stream)."""
+    """Run one alert query per log with its checkpoint under ``target`` (metrics are disjoint per log)."""
     use_state_store(spark, state_store)
-    stream = bucket_stream(spark, feed_path, messages_path, lateness)
-    writer = (stream.writeStream.outputMode("append").foreachBatch(alert_batch_handler(target))
-              .option("checkpointLocation", os.path.join(target, "checkpoints", "alerts")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    writer.start().awaitTermination()
+    queries = []
+    for log, path in zip(LOGS, (feed_path, messages_path)):
+        writer = (bucket_stream(spark, log, path, lateness).writeStream.outputMode("append")
+                  .foreachBatch(alert_batch_handler(target, log))
+                  .option("checkpointLocation", os.path.join(target, "checkpoints", f"alerts_{log}")))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        queries.append(writer.start())
+    for query in queries:
+        query.awaitTermination()
 
 
 def read_alerts(spark: SparkSession, target: str) -> DataFrame:

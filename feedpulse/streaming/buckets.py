@@ -1,7 +1,8 @@
 """Streaming 15-minute buckets of the five alert metrics.
 
-Both logs are read as file streams with declared schemas and an event-time
-watermark (7 hours allowed lateness).  Distinct users per bucket are exact
+Each log is read as a file stream with its declared schema and its own
+event-time watermark (7 hours allowed lateness), in a query of its own, so a
+quiet log never holds back the other's buckets.  Distinct users per bucket are exact
 and keep bounded state: a first windowed aggregation reduces events to one row
 per (bucket, log, user), a second counts those rows per (bucket, log).  In
 append mode each bucket is emitted once, after the watermark passes its end.
@@ -32,32 +33,43 @@ def file_stream(spark: SparkSession, schema, path: str) -> DataFrame:
     return reader.parquet(path)
 
 
-def bucket_stream(spark: SparkSession, feed_path: str, messages_path: str, lateness: str = LATENESS) -> DataFrame:
-    """Streaming (metric, ts, value) rows, one per metric and closed bucket."""
-    feed = file_stream(spark, FEED_ACTIONS, feed_path)
-    messages = file_stream(spark, MESSAGE_ACTIONS, messages_path)
-    feed_events = (feed.where(F.col("user_id").isNotNull())
-                   .select("time", "user_id", F.lit("feed").alias("log"),
-                           F.when(F.col("action") == "view", 1).otherwise(0).alias("is_view"),
-                           F.when(F.col("action") == "like", 1).otherwise(0).alias("is_like"))
-                   .withWatermark("time", lateness))
-    message_events = (messages.where(F.col("user_id").isNotNull())
-                      .select("time", "user_id", F.lit("messages").alias("log"),
-                              F.lit(0).alias("is_view"), F.lit(0).alias("is_like"))
-                      .withWatermark("time", lateness))
-    events = feed_events.unionByName(message_events)
-    per_user = events.groupBy(F.window("time", BUCKET), "log", "user_id").agg(
+LOGS = ("feed", "messages")
+
+
+def log_events(spark: SparkSession, log: str, path: str, lateness: str = LATENESS) -> DataFrame:
+    """Events of one log as (time, user_id, is_view, is_like) with its event-time watermark."""
+    if log == "feed":
+        rows = file_stream(spark, FEED_ACTIONS, path)
+        flags = [F.when(F.col("action") == "view", 1).otherwise(0).alias("is_view"),
+                 F.when(F.col("action") == "like", 1).otherwise(0).alias("is_like")]
+    elif log == "messages":
+        rows = file_stream(spark, MESSAGE_ACTIONS, path)
+        flags = [F.lit(0).alias("is_view"), F.lit(0).alias("is_like")]
+    else:
+        raise ValueError(f"unknown log {log!r}")
+    return (rows.where(F.col("user_id").isNotNull()).select("time", "user_id", *flags)
+            .withWatermark("time", lateness))
+
+
+def bucket_stream(spark: SparkSession, log: str, path: str, lateness: str = LATENESS) -> DataFrame:
+    """Streaming (metric, ts, value) rows of one log, one per metric and closed bucket.
+
+    Each log runs as its own query, so its buckets close by its own watermark.
+    """
+    events = log_events(spark, log, path, lateness)
+    per_user = events.groupBy(F.window("time", BUCKET), "user_id").agg(
         F.sum("is_view").alias("views"), F.sum("is_like").alias("likes"), F.count(F.lit(1)).alias("rows"))
-    per_bucket = per_user.groupBy(F.window(F.window_time("window"), BUCKET).alias("bucket"), "log").agg(
+    per_bucket = per_user.groupBy(F.window(F.window_time("window"), BUCKET).alias("bucket")).agg(
         F.count(F.lit(1)).alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"),
         F.sum("rows").alias("rows"))
 
     def metric(name, col):
         return F.struct(F.lit(name).alias("metric"), F.col(col).cast("long").alias("value"))
 
-    metrics = F.when(F.col("log") == "feed",
-                     F.array(metric("feed_users", "users"), metric("views", "views"), metric("likes", "likes"))
-                     ).otherwise(F.array(metric("message_users", "users"), metric("messages", "rows")))
+    if log == "feed":
+        metrics = F.array(metric("feed_users", "users"), metric("views", "views"), metric("likes", "likes"))
+    else:
+        metrics = F.array(metric("message_users", "users"), metric("messages", "rows"))
     return (per_bucket.select(F.col("bucket.start").alias("ts"), F.explode(metrics).alias("m"))
             .select(F.col("m.metric").alias("metric"), "ts", F.col("m.value").alias("value")))
 
@@ -75,21 +87,24 @@ def dropped_late_rows(query) -> int:
 def run_bucket_stream(spark: SparkSession, feed_path: str, messages_path: str, target: str,
                       lateness: str = LATENESS, available_now: bool = True,
                       state_store: str | None = None) -> dict:
-    """Run the bucket stream into ``target/buckets`` with its checkpoint; return run statistics.
+    """Run one bucket query per log into ``target/buckets/log=<log>``; return run statistics.
 
-    With ``available_now`` the query processes everything present and stops;
-    restarting it from the same checkpoint continues where it stopped.  For
-    large state (millions of users per bucket) pass ``state_store='rocksdb'``
-    on the first start of a checkpoint.
+    With ``available_now`` the queries process everything present and stop;
+    restarting them from the same checkpoints continues where they stopped.
+    For large state (millions of users per bucket) pass
+    ``state_store='rocksdb'`` on the first start of a checkpoint.
     """
     use_state_store(spark, state_store)
-    stream = bucket_stream(spark, feed_path, messages_path, lateness)
-    writer = (stream.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", os.path.join(target, "checkpoints", "buckets")))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    query = writer.start(os.path.join(target, "buckets"))
-    query.awaitTermination()
-    stats = {"late_rows_dropped": dropped_late_rows(query), "batches": len(query.recentProgress)}
+    queries = {}
+    for log, path in zip(LOGS, (feed_path, messages_path)):
+        writer = (bucket_stream(spark, log, path, lateness).writeStream.format("parquet").outputMode("append")
+                  .option("checkpointLocation", os.path.join(target, "checkpoints", f"buckets_{log}")))
+        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+        queries[log] = writer.start(os.path.join(target, "buckets", f"log={log}"))
+    for query in queries.values():
+        query.awaitTermination()
+    stats = {"late_rows_dropped": sum(dropped_late_rows(q) for q in queries.values()),
+             "batches": sum(len(q.recentProgress) for q in queries.values())}
     spark.createDataFrame([stats], "late_rows_dropped long, batches long").write.mode("overwrite").json(
         os.path.join(target, "late_rows"))
     return stats
@@ -97,7 +112,9 @@ def run_bucket_stream(spark: SparkSession, feed_path: str, messages_path: str, t
 
 def read_buckets(spark: SparkSession, target: str) -> DataFrame:
     """The emitted buckets of a bucket stream run."""
-    return spark.read.schema("metric string, ts timestamp, value bigint").parquet(os.path.join(target, "buckets"))
+    stored = spark.read.schema("metric string, ts timestamp, value bigint, log string").parquet(
+        os.path.join(target, "buckets"))
+    return stored.select("metric", "ts", "value")
 
 
 def stream_buckets(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:

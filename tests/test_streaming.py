@@ -102,7 +102,7 @@ def test_stream_alerts_equal_backtest_over_emitted_buckets_after_restart(spark,
 def test_replayed_batch_changes_nothing(spark, logs):
     base, _, _ = logs
     target = tempfile.mkdtemp(prefix="run-replay-", dir=base)
-    handle = stream_alerts.alert_batch_handler(target)
+    handle = stream_alerts.alert_batch_handler(target, "feed")
     start = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
     rows = spark.createDataFrame([("views", start + dt.timedelta(minutes=15 * i), 10 + i % 3) for i in range(8)],
                                  "metric string, ts timestamp, value bigint")
@@ -127,3 +127,17 @@ def test_rocksdb_state_store_gives_the_same_buckets(spark, logs):
             spark.conf.set(key, before)
     a, b = stream_buckets.read_buckets(spark, plain), stream_buckets.read_buckets(spark, rocks)
     assert a.count() > 0 and a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_each_log_closes_buckets_by_its_own_watermark(spark, logs):
+    base, feed, msgs = logs
+    # The message log stops at the split while the feed goes on to the end.
+    feed_dir, msg_dir = _folder_with(base, ["early", "late"], "feed"), _folder_with(base, ["early"], "messages")
+    target = tempfile.mkdtemp(prefix="run-quiet-", dir=base)
+    stream_buckets.run_bucket_stream(spark, feed_dir, msg_dir, target)
+    emitted = stream_buckets.read_buckets(spark, target)
+    feed_end = feed.agg(F.max("time")).first()[0]
+    latest_feed = emitted.where(F.col("metric") == "views").agg(F.max("ts")).first()[0]
+    assert latest_feed.replace(tzinfo=None) >= (feed_end - dt.timedelta(hours=7, minutes=30)).replace(tzinfo=None)
+    latest_msg = emitted.where(F.col("metric") == "messages").agg(F.max("ts")).first()[0]
+    assert latest_msg.replace(tzinfo=None) < SPLIT.replace(tzinfo=None)
