@@ -24,6 +24,7 @@ def test_matches_reference(spark, root, duck, name):
 
 
 def _series(spark, values, metric="views"):
+    # A made-up 15-minute series for the test.
     start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
     rows = [(metric, start + dt.timedelta(minutes=15 * i), float(v)) for i, v in enumerate(values)]
     return spark.createDataFrame(rows, "metric string, ts timestamp, value double")
@@ -61,6 +62,7 @@ def test_outage_is_visible_only_with_filled_gaps(spark):
 
 
 def test_open_bucket_is_excluded(spark):
+    # Two made-up feed rows either side of a bucket boundary.
     rows = [(dt.datetime(2025, 1, 2, 9, 59, 59, tzinfo=dt.timezone.utc), 1, None, "view", None, None,
              None, None, None, None),
             (dt.datetime(2025, 1, 2, 10, 0, 0, tzinfo=dt.timezone.utc), 2, None, "view", None, None,

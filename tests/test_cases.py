@@ -18,11 +18,13 @@ def _t(day, minute=0):
 
 
 def _messages(spark, pairs, day=D, os="iOS"):
+    # Made-up messages for the test: (sender, receiver) pairs on one day.
     rows = [(_t(day, i), s, r, 1, 30, "Russia", os, "ads") for i, (s, r) in enumerate(pairs)]
     return spark.createDataFrame(rows, MESSAGE_ACTIONS)
 
 
 def _feed(spark, rows):
+    # Made-up feed rows for the test.
     return spark.createDataFrame(rows, FEED_ACTIONS)
 
 

@@ -14,6 +14,7 @@ from feedpulse.operators import ranks, significance as sig
 
 
 def _values(spark, a_values, b_values, a=1, b=2):
+    # Made-up per-user values of two arms for the test.
     rows = [(a, float(v)) for v in a_values] + [(b, float(v)) for v in b_values]
     return spark.createDataFrame(rows, "exp_group int, v double")
 
@@ -113,6 +114,7 @@ def test_constant_histogram_is_one_unit_bin(spark):
 
 
 def _units(spark, rows):
+    # Made-up (arm, user, likes, views) units for the test.
     return spark.createDataFrame(rows, "exp_group int, user_id long, likes long, views long").withColumn(
         "ctr", ratio("likes", "views"))
 
