@@ -4,10 +4,10 @@ The bucket stream feeds ``foreachBatch``.  Each micro-batch
 
 1. stores its closed buckets under ``buckets/batch_id=<id>`` (overwrite, so a
    replayed batch rewrites the same rows),
-2. reads the last rows of each metric's history stored by earlier batches
-   (the causal band needs the 3 previous fences, which need 7 rows each),
-3. scores the new rows with that history and stores their breaches under
-   ``alerts/batch_id=<id>``.
+2. reads the previous batch's tail: the last 10 rows of each metric (the
+   causal band needs the 3 previous fences, which need 7 rows each),
+3. scores the new rows with that history, stores their breaches under
+   ``alerts/batch_id=<id>`` and writes its own tail.
 
 Buckets close in watermark order, so a batch's buckets follow every bucket of
 earlier batches in time.  The alert table therefore equals the batch backtest
@@ -58,19 +58,38 @@ def judge(history: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def alert_batch_handler(target: str, log: str):
-    """A ``foreachBatch`` function storing one log's buckets and alerts of each batch idempotently."""
+    """A ``foreachBatch`` function storing one log's buckets and alerts of each batch idempotently.
+
+    Besides the buckets and alerts, every batch writes the last rows each metric
+    needs for scoring (its "tail") under ``tail/batch_id=<id>``, so the next batch
+    reads one small table instead of the whole history.  Batch ids are
+    consecutive; if the previous tail is missing, the stored buckets are used.
+    """
     buckets_path = os.path.join(target, "buckets", f"log={log}")
     alerts_path = os.path.join(target, "alerts", f"log={log}")
+    tail_path = os.path.join(target, "tail", f"log={log}")
     stored_schema = "metric string, ts timestamp, value bigint, batch_id long"
+    tail_schema = "metric string, ts timestamp, value bigint"
+
+    def previous_tail(spark, batch_id):
+        if batch_id == 0:
+            return spark.createDataFrame([], tail_schema)
+        try:
+            return spark.read.schema(tail_schema).parquet(os.path.join(tail_path, f"batch_id={batch_id - 1}"))
+        except AnalysisException:
+            return history_tail(_read(spark, buckets_path, stored_schema), batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = batch.select("metric", "ts", "value").persist()
         try:
             new.write.mode("overwrite").parquet(os.path.join(buckets_path, f"batch_id={batch_id}"))
-            stored = _read(spark, buckets_path, stored_schema)
-            found = judge(history_tail(stored, batch_id), new)
-            found.write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
+            history = previous_tail(spark, batch_id)
+            judge(history, new).write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
+            latest = Window.partitionBy("metric").orderBy(F.col("ts").desc())
+            tail = (history.unionByName(new).withColumn("_rn", F.row_number().over(latest))
+                    .where(F.col("_rn") <= HISTORY_NEEDED).drop("_rn"))
+            tail.write.mode("overwrite").parquet(os.path.join(tail_path, f"batch_id={batch_id}"))
         finally:
             new.unpersist()
 

@@ -141,3 +141,23 @@ def test_each_log_closes_buckets_by_its_own_watermark(spark, logs):
     assert latest_feed.replace(tzinfo=None) >= (feed_end - dt.timedelta(hours=7, minutes=30)).replace(tzinfo=None)
     latest_msg = emitted.where(F.col("metric") == "messages").agg(F.max("ts")).first()[0]
     assert latest_msg.replace(tzinfo=None) < SPLIT.replace(tzinfo=None)
+
+
+def test_missing_tail_falls_back_to_stored_buckets(spark, logs):
+    base, _, _ = logs
+    target = tempfile.mkdtemp(prefix="run-tail-", dir=base)
+    handle = stream_alerts.alert_batch_handler(target, "feed")
+    start = dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc)
+    # A made-up series: steady values, then a spike in the second batch.
+    values = [10, 12, 11, 13, 12, 11, 10, 12, 11, 12, 13, 11] + [60, 11]
+    rows = [("views", start + dt.timedelta(minutes=15 * i), v) for i, v in enumerate(values)]
+    first = spark.createDataFrame(rows[:12], "metric string, ts timestamp, value bigint")
+    second = spark.createDataFrame(rows[12:], "metric string, ts timestamp, value bigint")
+    handle(first, 0)
+    handle(second, 2)
+    alerts = stream_alerts.read_alerts(spark, target)
+    emitted = stream_alerts.read_stored_buckets(spark, target).select(
+        "metric", "ts", F.col("value").cast("double").alias("value"))
+    expected = anomaly.breaches(anomaly.anomaly_bands(emitted, causal=True))
+    assert alerts.where("value = 60").count() == 1
+    assert alerts.exceptAll(expected).count() == 0 and expected.exceptAll(alerts).count() == 0
