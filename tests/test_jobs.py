@@ -78,3 +78,13 @@ def test_day_partitioned_logs_prune_partitions_and_give_equal_results(spark):
     with contextlib.redirect_stdout(out):
         report_jobs.feed_kpis(spark, root).explain("formatted")
     assert "PartitionFilters: [isnotnull(event_date" in out.getvalue()
+
+
+def test_append_mode_adds_a_second_copy(spark, root):
+    store = os.path.join(run_dir(spark, "test_append"), "cube")
+    day = dt.date(2025, 3, 28)
+    once = cube_jobs.load_day(spark, root, store, day).where(f"event_date = '{day}'").count()
+    twice = cube_jobs.load_day(spark, root, store, day, mode="append").where(f"event_date = '{day}'").count()
+    assert once > 0 and twice == 2 * once
+    with pytest.raises(ValueError):
+        cube_jobs.load_day(spark, root, store, day, mode="merge")
