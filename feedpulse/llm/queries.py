@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import quality_rules
-from feedpulse.llm.tables import read_documents
+from feedpulse.llm import (decontamination, near_duplicates, personal_data, quality_rules, secret_scan, sharding,
+                           source_mixing)
+from feedpulse.llm.spans import count_kind, span_list
+from feedpulse.llm.tables import read_benchmark, read_documents
+
+#: Shards of the sharding job.
+SHARDS = 16
 
 
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
@@ -19,3 +24,48 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     base_failed = F.expr("n_words < 50 OR 100 * n_repeat_words > 50 * n_words")
     return judged.select("doc_id", *quality_rules.MEASURES, base_failed.alias("base_failed"),
                          F.col("rejected_by").isNull().alias("kept"), "rejected_by")
+
+
+def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
+    """The documents repeated and shuffled so that the sources' shares are flattened."""
+    return source_mixing.mix_sources(read_documents(spark, root))
+
+
+def shard_assignments(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's shard and slot, and its shard if one more were appended."""
+    docs = read_documents(spark, root).select(
+        "doc_id", (F.coalesce(F.octet_length("text"), F.lit(0)) + 1).cast("bigint").alias("size"),
+        F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    return sharding.assign_shards(docs, SHARDS).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot",
+        sharding.jump_shard(F.col("doc_id"), SHARDS + 1).alias("grown_shard"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in each document: counts, a digest of the spans found by form, and all spans."""
+    found = personal_data.find_personal_data(read_documents(spark, root))
+    return found.select(
+        "doc_id", *(count_kind(F.col("known"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS),
+        F.sha2(span_list(F.col("known")), 256).alias("base_sha256"), span_list(F.concat("known", "learned")).alias("spans"))
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets in each document: counts, a digest of the spans of the base kinds, and all spans."""
+    base = ("assign", "access", "hex")
+    found = secret_scan.find_secrets(read_documents(spark, root).select("doc_id", "text")).drop("text")
+    return found.select(
+        "doc_id", *(count_kind(F.col("secrets"), kind).alias(f"n_{kind}") for kind in base),
+        F.sha2(span_list(F.filter("secrets", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"), span_list(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's SimHash fingerprint and the smallest document id of its group of near duplicates."""
+    found = near_duplicates.fingerprint_documents(read_documents(spark, root))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
+    """Words of each document inside passages shared with benchmark items, and whether they contaminate it."""
+    found = decontamination.find_contamination(read_documents(spark, root), read_benchmark(spark, root))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
