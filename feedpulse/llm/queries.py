@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import (decontamination, near_duplicates, personal_data, quality_rules, secret_scan, sharding,
-                           source_mixing)
+from feedpulse.llm import (decontamination, language_model, license_scan, line_dedup, near_duplicates, personal_data,
+                           quality_rules, secret_scan, sharding, source_mixing)
 from feedpulse.llm.spans import count_kind, span_list
 from feedpulse.llm.tables import read_benchmark, read_documents
 
@@ -69,3 +69,25 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     found = decontamination.find_contamination(read_documents(spark, root), read_benchmark(spark, root))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def license_labels(spark: SparkSession, root: str) -> DataFrame:
+    """License phrases of each document and the labels of all notices found in it."""
+    found = license_scan.find_licenses(read_documents(spark, root))
+    places = F.transform("places", lambda p: p["word"])
+    labels = F.transform("places", lambda p: p["label"])
+    return found.select(
+        "doc_id", "n_words", F.size("places").cast("bigint").alias("n_base"), F.array_min(places).alias("first_word"), F.array_max(places).alias("last_word"),
+        F.array_join(F.array_sort(F.array_distinct(labels)), ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union(labels, F.transform("matches", lambda m: m["label"]))), ",").alias("labels"),
+        F.coalesce(F.array_max(F.transform("matches", lambda m: m["containment"])), F.lit(0.0)).alias("score"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The documents without the passages that an earlier document holds."""
+    return line_dedup.remove_repeated_passages(read_documents(spark, root))
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of each document under word frequencies and under the hidden Markov model."""
+    return language_model.score_texts(read_documents(spark, root)).withColumnRenamed("unigram_score", "base_score")
