@@ -69,7 +69,9 @@ def _with_words(docs: DataFrame, text: str) -> DataFrame:
     """Add the whole text (null: empty), its words, and the bits that number a word."""
     whole = F.coalesce(docs[text], F.lit(""))
     words = docs.withColumns({_TEXT: whole, _WORDS: F.array_remove(F.split(whole, r"[\x20\x09-\x0D]+"), "")})
-    return words.withColumn(_BITS, F.coalesce(F.length(F.bin(F.size(_WORDS))), F.lit(1)))
+    # Naming the partition makes the column nondeterministic.  The optimizer then leaves a filter on the rules above it,
+    # instead of copying the split into the rules' lambdas, where it would run once per word.
+    return words.withColumn(_BITS, F.when(F.spark_partition_id() >= 0, F.length(F.bin(F.size(_WORDS)))).otherwise(1))
 
 
 def with_measures(docs: DataFrame, text: str = "text") -> DataFrame:
