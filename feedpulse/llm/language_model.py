@@ -86,6 +86,15 @@ def _scored(batches: Iterator[pd.DataFrame], model: HiddenMarkov) -> Iterator[pd
         yield batch.drop(columns="symbols").assign(model_log=logs / math.log(10))
 
 
+def frequent_words(counts: DataFrame, most: int) -> DataFrame:
+    """The most frequent words, at most ``most``: all from a level of the logarithm of ``n`` up, so no global sort is needed."""
+    level = F.floor(F.log("n") * 50)
+    sizes = sorted(counts.groupBy(level.alias("level")).count().collect(), reverse=True)  # about a thousand levels at most
+    reached = np.cumsum([r["count"] for r in sizes])
+    within = int((reached <= most).sum())
+    return counts.where(level >= sizes[within - 1]["level"]) if within else counts.limit(0)
+
+
 def train(encoded: DataFrame, counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkov:
     """Baum-Welch over all rows of ``encoded``: tasks add up expected counts, and their sums, one row per symbol, give the next model."""
     model = initial_model(counts, states)
@@ -116,7 +125,7 @@ def score_texts(docs: DataFrame, key: str = "doc_id", text: str = "text", freque
     n_words, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     total, types = n_words + ends, distinct + (ends > 0)
 
-    top = counts.orderBy(F.desc("n"), "word").limit(frequent).collect()  # at most ``frequent`` rows
+    top = frequent_words(counts, frequent).collect()
     symbols = {bytes(r["word"]): k + 2 for k, r in enumerate(top)}
     own = np.array([ends, n_words - sum(r["n"] for r in top), *(r["n"] for r in top)], float)
     logs = np.log10(own + 0.5)
