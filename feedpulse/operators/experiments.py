@@ -49,14 +49,14 @@ def group_totals(units: DataFrame) -> DataFrame:
     """Each unit row with its arm's total likes and views attached."""
     totals = global_ctr(units).select("exp_group", F.col("likes").alias("arm_likes"),
                                       F.col("views").alias("arm_views"))
-    return units.join(totals, "exp_group", "inner").select(
+    return units.join(F.broadcast(totals), "exp_group", "inner").select(
         "exp_group", "user_id", "likes", "views", "ctr", "arm_likes", "arm_views")
 
 
 def smoothed_ctr(units: DataFrame, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
     """(likes + alpha * g) / (views + alpha), g being the CTR of the user's own arm."""
     g = global_ctr(units).select("exp_group", F.col("ctr").alias("_g"))
-    out = units.join(g, "exp_group", "inner")
+    out = units.join(F.broadcast(g), "exp_group", "inner")
     smooth = (F.col("likes") + alpha * F.col("_g")) / (F.col("views") + alpha)
     return out.select("exp_group", "user_id", "likes", "views",
                       F.when(F.col("_g").isNotNull(), smooth).alias("smoothed_ctr"))
@@ -72,7 +72,7 @@ def linearize(units: DataFrame, control: int | None = None, arms=None) -> DataFr
     """
     if control is None:
         g = global_ctr(units).select("exp_group", F.col("ctr").alias("_g"))
-        out = units.join(g, "exp_group", "inner")
+        out = units.join(F.broadcast(g), "exp_group", "inner")
     else:
         # The control arm's CTR is a single value: a scalar subquery, computed
         # once and inlined into the projection (NULL when the arm is empty).

@@ -193,9 +193,10 @@ def poisson_bootstrap(units: DataFrame, arms, replicates: int = BOOTSTRAP_REPLIC
                       ratio("likes_w", "views_w").alias("ctr"))
 
 
-def bootstrap_difference(boot: DataFrame, a, b) -> DataFrame:
-    """Per replicate: ctr of arm a, ctr of arm b and ctr_b - ctr_a."""
+def bootstrap_difference(boot: DataFrame, a, b, replicates: int) -> DataFrame:
+    """Per replicate from 1 on: ctr of arm a, ctr of arm b and ctr_b - ctr_a, all NULL where the arms have no users."""
     out = boot.groupBy("replicate").agg(
         F.max(F.when(F.col("exp_group") == a, F.col("ctr"))).alias("ctr_a"),
         F.max(F.when(F.col("exp_group") == b, F.col("ctr"))).alias("ctr_b"))
-    return out.select("replicate", "ctr_a", "ctr_b", (F.col("ctr_b") - F.col("ctr_a")).alias("diff"))
+    every = boot.sparkSession.range(1, replicates + 1).select(F.col("id").cast("int").alias("replicate"))
+    return every.join(out, "replicate", "left").select("replicate", "ctr_a", "ctr_b", (F.col("ctr_b") - F.col("ctr_a")).alias("diff"))

@@ -158,7 +158,7 @@ def bootstrap_difference(spark: SparkSession, root: str, start=AB_START, end=AB_
                          b=AB_ARM_B, replicates: int = rs.BOOTSTRAP_REPLICATES, seed: int = SEED):
     """Per replicate: ctr_b - ctr_a of the Poisson bootstrap."""
     boot = poisson_bootstrap(spark, root, start, end, a, b, replicates, seed)
-    return rs.bootstrap_difference(boot, a, b)
+    return rs.bootstrap_difference(boot, a, b, replicates)
 
 
 # ---- calendar-driven analyses ----------------------------------------------------------------
@@ -258,7 +258,7 @@ class ABAnalysis:
     @property
     def bootstrap(self) -> DataFrame:
         a, b = self.arms
-        return rs.bootstrap_difference(rs.poisson_bootstrap(self.units, [a, b], self.replicates, self.seed), a, b)
+        return rs.bootstrap_difference(rs.poisson_bootstrap(self.units, [a, b], self.replicates, self.seed), a, b, self.replicates)
 
     def histogram(self, metric: str) -> DataFrame:
         """Per-arm histogram of 'ctr', 'smoothed_ctr' or 'bucket_ctr' (edges computed when called)."""

@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from feedpulse.sources.schemas import FEED_ACTIONS, FEED_FIELDS
 
 NULL_MARK = r"\N"
-_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
-_INT_PATTERN = r"^-?[0-9]+$"
+_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-5][0-9])\z"
+_INT_PATTERN = r"^-?[0-9]+\z"
 _INT_FIELDS = {"user_id": "long", "post_id": "long", "gender": "int", "age": "int", "exp_group": "int"}
 _STRING_FIELDS = ("action", "country", "os", "source")
 

@@ -85,7 +85,7 @@ def test_planted_effect_is_found_by_every_method(spark):
     welch = sig.welch_test(units, "ctr", "exp_group", 1, 2).first()
     mw = sig.mann_whitney(units, "ctr", "exp_group", 1, 2).first()
     lin = sig.welch_test(ex.linearize(units, control=1, arms=[1, 2]), "linearized_likes", "exp_group", 1, 2).first()
-    boot = rs.bootstrap_difference(rs.poisson_bootstrap(units, [1, 2], replicates=200, seed=2), 1, 2)
+    boot = rs.bootstrap_difference(rs.poisson_bootstrap(units, [1, 2], replicates=200, seed=2), 1, 2, 200)
     negative = boot.agg(F.avg((F.col("diff") < 0).cast("double"))).first()[0]
     assert welch.t > 0 and welch.p_value < 1e-6 and mw.p_value < 1e-6
     assert lin.t > 0 and lin.p_value < 1e-6 and negative > 0.99
