@@ -3,7 +3,7 @@
 Two fingerprints within 3 bits differ in at most 3 of their 8 bytes and so share at
 least 5 bytes at their positions.  The inverted index lists fingerprints under the
 bytes they hold at a position; because lists of single bytes would hold 1/256 of
-the corpus each, its keys join several positional bytes, chosen so that every pair
+the corpus each, its keys join four positional bytes, chosen so that every pair
 with 5 shared bytes meets in some list.  Shared bytes are then tallied per pair,
 pairs below the guaranteed minimum are dropped, and the bits of the rest counted.
 """
@@ -24,8 +24,9 @@ from feedpulse.llm.tables import stored
 
 #: Largest number of differing bits between linked fingerprints.
 MAX_BITS = 3
-#: From so many different fingerprints on, index keys of five bytes keep the lists short; both kinds of keys find every pair.
-LONG_KEYS_FROM = 200_000_000
+#: Byte positions of the index keys: the 14 sets of four whose numbers cancel out under XOR.
+#: They form a Steiner system on the 8 positions, so any 5 positions hold exactly one of them.
+INDEX_POSITIONS = [p for p in combinations(range(8), 4) if p[0] ^ p[1] ^ p[2] ^ p[3] == 0]
 
 
 def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -34,17 +35,6 @@ def _fingerprints(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield batch.drop(columns="_text").assign(fingerprint=prints)
 
 
-def index_positions(distinct: int) -> list[tuple[int, ...]]:
-    """Byte positions of the index keys.
-
-    Of 5 equal bytes, 3 lie in the same half of the 8, so the triples of either
-    half suffice; beyond LONG_KEYS_FROM fingerprints, all sets of 5 positions.
-    """
-    if distinct < LONG_KEYS_FROM:
-        return [*combinations(range(4), 3), *combinations(range(4, 8), 3)]
-    return list(combinations(range(8), 5))
-
-
 def _index_key(print_: Column, positions: tuple[int, ...]) -> Column:
     mask = sum(0xFF << 8 * p for p in positions)
     return print_.bitwiseAND(mask - 2**64 if mask >= 2**63 else mask)
@@ -52,8 +42,7 @@ def _index_key(print_: Column, positions: tuple[int, ...]) -> Column:
 
 def fingerprint_links(prints: DataFrame) -> DataFrame:
     """Pairs a < b of the distinct ``fingerprint`` values within MAX_BITS bits."""
-    positions = index_positions(prints.count())
-    keys = F.array(*(F.struct(F.lit(k).alias("list"), _index_key(F.col("fingerprint"), p).alias("bytes")) for k, p in enumerate(positions)))
+    keys = F.array(*(F.struct(F.lit(k).alias("list"), _index_key(F.col("fingerprint"), p).alias("bytes")) for k, p in enumerate(INDEX_POSITIONS)))
     index = prints.select("fingerprint", F.explode(keys).alias("k")).select("fingerprint", "k.list", "k.bytes")
     pairs = index.withColumnRenamed("fingerprint", "a").join(index.withColumnRenamed("fingerprint", "b"), ["list", "bytes"]).where("a < b")
     differing = F.col("a").bitwiseXOR(F.col("b"))

@@ -46,10 +46,8 @@ def test_near_duplicate_components_equal_brute_force(spark):
 
 
 def test_index_keys_meet_every_pair_with_five_shared_bytes():
-    for distinct in (10, near_duplicates.LONG_KEYS_FROM):
-        keys = near_duplicates.index_positions(distinct)
-        for shared in product((False, True), repeat=8):
-            assert sum(shared) < 5 or any(all(shared[p] for p in k) for k in keys)
+    for shared in product((False, True), repeat=8):
+        assert sum(shared) < 5 or any(all(shared[p] for p in k) for k in near_duplicates.INDEX_POSITIONS)
 
 
 def test_contamination_equals_brute_force(spark):
