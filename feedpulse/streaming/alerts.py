@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from feedpulse.operators import anomaly
 from feedpulse.session import run_dir, use_state_store
 from feedpulse.sources.tables import table_path
-from feedpulse.streaming.buckets import LATENESS, LOGS, bucket_stream
+from feedpulse.streaming.buckets import BATCH_BYTES, LATENESS, LOGS, bucket_stream
 
 HISTORY_NEEDED = anomaly.HISTORY_ROWS + anomaly.SMOOTH_HALF_WIDTH
 BUCKET_SCHEMA = "metric string, ts timestamp, value bigint, log string, batch_id long"
@@ -98,12 +98,12 @@ def alert_batch_handler(target: str, log: str):
 
 def run_alert_stream(spark: SparkSession, feed_path: str, messages_path: str, target: str,
                      lateness: str = LATENESS, available_now: bool = True,
-                     state_store: str | None = None) -> None:
+                     state_store: str | None = None, batch_bytes: int = BATCH_BYTES) -> None:
     """Run one alert query per log with its checkpoint under ``target`` (metrics are disjoint per log)."""
     use_state_store(spark, state_store)
     queries = []
     for log, path in zip(LOGS, (feed_path, messages_path)):
-        writer = (bucket_stream(spark, log, path, lateness).writeStream.outputMode("append")
+        writer = (bucket_stream(spark, log, path, lateness, batch_bytes).writeStream.outputMode("append")
                   .foreachBatch(alert_batch_handler(target, log))
                   .option("checkpointLocation", os.path.join(target, "checkpoints", f"alerts_{log}")))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

@@ -11,6 +11,7 @@ from feedpulse.operators import anomaly
 from feedpulse.sources.tables import read_feed, read_messages
 from feedpulse.streaming import alerts as stream_alerts
 from feedpulse.streaming import buckets as stream_buckets
+from feedpulse.streaming import late_rows
 from tests.conftest import data_root
 
 SPLIT = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
@@ -58,7 +59,7 @@ def test_stream_buckets_match_batch_and_survive_restart(spark, logs):
     first = stream_buckets.read_buckets(spark, target).count()
     _add(base, feed_dir, "late", "feed")
     _add(base, msg_dir, "late", "messages")
-    stats = stream_buckets.run_bucket_stream(spark, feed_dir, msg_dir, target)
+    stream_buckets.run_bucket_stream(spark, feed_dir, msg_dir, target)
     emitted = stream_buckets.read_buckets(spark, target)
     assert emitted.count() > first
     assert emitted.groupBy("metric", "ts").count().where("count > 1").count() == 0
@@ -68,19 +69,67 @@ def test_stream_buckets_match_batch_and_survive_restart(spark, logs):
     horizon = feed.agg(F.max("time")).first()[0] - dt.timedelta(hours=7, minutes=15)
     closed = batch.where(F.col("ts") < F.lit(horizon) - F.expr("INTERVAL 1 HOUR"))
     assert closed.exceptAll(emitted).count() == 0
-    assert stats["late_rows_dropped"] == 0
+    assert spark.read.parquet(os.path.join(target, "late_rows")).count() == 0
 
 
-def test_rows_behind_the_watermark_are_counted(spark, logs):
-    base, feed, msgs = logs
+def test_each_row_behind_the_watermark_is_counted_once(spark, logs):
+    base, feed, _ = logs
     feed_dir, msg_dir = _folder_with(base, ["late"], "feed"), _folder_with(base, ["late"], "messages")
     target = tempfile.mkdtemp(prefix="run-late-", dir=base)
     stream_buckets.run_bucket_stream(spark, feed_dir, msg_dir, target)
-    before = stream_buckets.read_buckets(spark, target).count()
-    _add(base, feed_dir, "early", "feed")
-    stats = stream_buckets.run_bucket_stream(spark, feed_dir, msg_dir, target)
-    assert stats["late_rows_dropped"] > 0
-    assert stream_buckets.read_buckets(spark, target).count() >= before
+    before = stream_buckets.read_buckets(spark, target)
+    rows = before.count()
+    # Fifty made-up actions of one user in one bucket, long closed.
+    day = feed.agg(F.min("time")).first()[0].date()
+    one = feed.where("user_id IS NOT NULL").limit(1).withColumn("time", F.lit(day).cast("timestamp"))
+    one.crossJoin(spark.range(50)).drop("id").coalesce(1).write.mode("append").parquet(feed_dir)
+    for _ in range(2):  # a restart without new rows keeps the count
+        stream_buckets.run_bucket_stream(spark, feed_dir, msg_dir, target)
+        late = spark.read.parquet(os.path.join(target, "late_rows")).collect()
+        assert [tuple(r) for r in late] == [("feed", day, 50)]
+    assert stream_buckets.read_buckets(spark, target).count() >= rows
+
+
+def test_small_micro_batches_give_the_same_buckets(spark, logs):
+    base, feed, msgs = logs
+    feed_dir, msg_dir = (_folder_with(base, ["early"], log) for log in ("feed", "messages"))
+    _add(base, feed_dir, "late", "feed")
+    _add(base, msg_dir, "late", "messages")
+    target = tempfile.mkdtemp(prefix="run-small-", dir=base)
+    stream_buckets.run_bucket_stream(spark, feed_dir, msg_dir, target, batch_bytes=1)
+    emitted = stream_buckets.read_buckets(spark, target)
+    assert emitted.exceptAll(_batch_series(feed, msgs)).count() == 0 and emitted.count() > 0
+    batches = [f for f in os.listdir(os.path.join(target, "checkpoints", "buckets_feed", "commits")) if f.isdigit()]
+    assert len(batches) > 2
+
+
+def test_late_deliveries_by_hand(spark, tmp_path):
+    def at(hour, minute=0):
+        return dt.datetime(2025, 3, 1, tzinfo=dt.timezone.utc) + dt.timedelta(hours=hour, minutes=minute)
+
+    # Made-up deliveries: (delivered_at, time, user_id).
+    first = [(at(1), at(0, 50), 1), (at(9), at(8, 15), 1), (at(9), at(0, 50), 1), (at(9), at(23), None)]
+    second = [(at(10), at(1, 0), 2), (at(10), at(1, 14), 2), (at(10), at(1, 15), 2), (at(10), at(0, 5), None), (at(10), at(1, 0), 2)]
+
+    def write(rows, name):
+        columns = late_rows._delivered(stream_buckets.FEED_ACTIONS).fieldNames()
+        frame = spark.createDataFrame(rows, "delivered_at timestamp, time timestamp, user_id bigint")
+        kinds = {f.name: f.dataType for f in stream_buckets.FEED_ACTIONS}
+        frame.select(*(c if c in frame.columns else F.lit(None).cast(kinds[c]).alias(c) for c in columns)).coalesce(1).write.mode("append").parquet(name)
+
+    def found(target):
+        late_rows.summarize_deliveries(spark, feed, messages, target, batch_bytes=1)
+        summaries = spark.read.schema(late_rows.SUMMARY).parquet(os.path.join(target, "summaries"))
+        return [tuple(r) for r in late_rows.count_late_rows(summaries).collect()]
+
+    feed, messages = str(tmp_path / "feed"), str(tmp_path / "messages")
+    write(second, feed)
+    write([], messages)
+    stopped = str(tmp_path / "stopped")
+    assert found(stopped) == []
+    write(first, feed)  # the earlier delivery is read last
+    expected = [("feed", dt.date(2025, 3, 1), 3)]
+    assert found(stopped) == expected and found(stopped) == expected and found(str(tmp_path / "whole")) == expected
 
 
 def test_stream_alerts_equal_backtest_over_emitted_buckets_after_restart(spark, logs):
