@@ -27,6 +27,8 @@ ALL_METRICS = FEED_METRICS + MESSAGE_METRICS
 FENCE_WIDTH = 4.0
 HISTORY_ROWS = 7
 SMOOTH_HALF_WIDTH = 3
+#: Audience attributes by which an alert is broken down.
+SLICES = ("gender", "age", "country", "os", "source")
 
 
 def alert_window(now: dt.datetime | str) -> tuple[dt.datetime, dt.datetime]:
@@ -185,3 +187,33 @@ def alert_chart(series: DataFrame, alerts: DataFrame, a: float = FENCE_WIDTH,
     """Centred-band chart rows of every alerting metric's series."""
     bands = anomaly_bands(series, a, n, causal=False).select("metric", "ts", "value", "up", "down")
     return bands.join(alerts.select("metric"), "metric", "left_semi")
+
+
+def slice_changes(log: DataFrame, alerts) -> DataFrame:
+    """Value, previous value and change of each slice of ``log`` for ``alerts``, a few rows of metric, ts and previous_ts.
+
+    A slice is one value of one audience attribute; slices seen in either bucket
+    are listed, with 0 where they have no rows.
+    """
+    values = {"feed_users": F.count_distinct("user_id"), "message_users": F.count_distinct("user_id"), "messages": F.count("*")}
+    if "action" in log.columns:
+        values |= {"views": count_where(F.col("action") == "view"), "likes": count_where(F.col("action") == "like")}
+    bucket = floor_to_seconds("time", BUCKET_SECONDS)
+    starts = sorted({t for a in alerts for t in (a["ts"], a["previous_ts"]) if t})
+    in_buckets = F.lit(False)
+    for start in starts:
+        in_buckets |= (F.col("time") >= F.lit(start)) & (F.col("time") < F.lit(start + dt.timedelta(seconds=BUCKET_SECONDS)))
+    slices = F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in SLICES))
+    sliced = (log.where(in_buckets & F.col("user_id").isNotNull()).select("*", bucket.alias("bucket"), F.explode(slices).alias("s"))
+              .groupBy("bucket", "s.dimension", "s.dimension_value").agg(*(v.cast("bigint").alias(k) for k, v in values.items())))
+    wanted = F.array(*(F.struct(F.lit(a["metric"]).alias("metric"), F.lit(a["ts"]).alias("ts"), F.lit(a["previous_ts"]).cast("timestamp").alias("previous_ts"),
+                                F.col(a["metric"]).alias("value")) for a in alerts)) if alerts else F.lit(None).cast(
+        "array<struct<metric:string,ts:timestamp,previous_ts:timestamp,value:bigint>>")
+
+    def at(time: str) -> F.Column:
+        return F.sum(F.when(F.col("bucket") == F.col(time), F.col("value")).otherwise(0))
+
+    changed = (sliced.select("bucket", "dimension", "dimension_value", F.explode(wanted).alias("a")).select("*", "a.*")
+               .where("bucket IN (ts, previous_ts)").groupBy("metric", "ts", "dimension", "dimension_value")
+               .agg(at("ts").alias("value"), at("previous_ts").alias("previous_value")))
+    return changed.withColumn("change", F.col("value") - F.col("previous_value"))

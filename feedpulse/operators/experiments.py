@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import count_where, days_between, ratio, restrict_days
-from feedpulse.functions.stats import xxh64_unsigned_bucket
+from feedpulse.functions.stats import normal_two_sided_p, xxh64_unsigned_bucket
 
 SMOOTHING_ALPHA = 5.0
 HASH_BUCKETS = 50
@@ -105,7 +105,8 @@ def experiment_units(feed: DataFrame, calendar) -> DataFrame:
     """
     calendar = list(calendar)
     if not calendar:
-        raise ValueError("no experiments given")
+        return (feed.where("false").select(F.lit(0).cast("bigint").alias("experiment_id"), "exp_group", "user_id",
+                                           *(F.lit(0).cast("bigint").alias(c) for c in ("likes", "views")), F.lit(0.0).alias("ctr")))
     tags = []
     for e in calendar:
         arms = {e["arm_a"], e["arm_b"]}
@@ -153,3 +154,25 @@ def linearize_by_control(units: DataFrame, control_col: str, by) -> DataFrame:
          .agg(ratio(F.sum("likes"), F.sum("views")).alias("_g")))
     out = units.join(g, by, "left")
     return out.select(*units.columns, (F.col("likes") - F.col("_g") * F.col("views")).alias("linearized_likes"))
+
+
+def split_health(units: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Per experiment of ``calendar``: arm sizes and their chi-square p-value, users in both arms, each arm's largest share of views.
+
+    ``units`` has one row per experiment, arm and user.  Experiments without users are listed too.
+    """
+    arms = calendar.select("experiment_id", "arm_a", "arm_b")
+
+    def views(arm: str):
+        return F.max(F.when(F.col("exp_group") == F.col(arm), F.col("views")))
+
+    # Null views tell that the user is not in the arm.
+    users = units.join(arms, "experiment_id").groupBy("experiment_id", "user_id").agg(views("arm_a").alias("a"), views("arm_b").alias("b"))
+    found = users.groupBy("experiment_id").agg(
+        F.count("a").alias("users_a"), F.count("b").alias("users_b"), count_where(F.col("a").isNotNull() & F.col("b").isNotNull()).alias("users_both"),
+        ratio(F.max("a"), F.sum("a")).alias("top_share_a"), ratio(F.max("b"), F.sum("b")).alias("top_share_b"))
+    counts = [F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("users_a", "users_b", "users_both")]
+    every = arms.join(found, "experiment_id", "left").select("experiment_id", *counts, "top_share_a", "top_share_b")
+    # With one degree of freedom, chi-square is a squared normal variable.
+    z = F.abs(F.col("users_a") - F.col("users_b")) / F.sqrt(F.nullif(F.col("users_a") + F.col("users_b"), F.lit(0)))
+    return every.withColumn("z", z).select("experiment_id", "users_a", "users_b", "users_both", normal_two_sided_p("z").alias("size_p"), "top_share_a", "top_share_b")

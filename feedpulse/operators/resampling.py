@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.stats import hash_uniform, poisson1_from_uniform
 from feedpulse.functions.columns import ratio
+from feedpulse.operators.ranks import prefix_sums
 from feedpulse.operators.significance import welch_test
 
 AA_REPLICATES = 10_000
@@ -27,13 +28,10 @@ BOOTSTRAP_REPLICATES = 2_000
 REJECTION_ALPHA = 0.05
 
 # Purposes keep the draw streams of different procedures independent.
-_SUBSAMPLE = 1
+_SUBSAMPLE_REST = 1
 _BOOTSTRAP = 2
 _SUBSAMPLE_INDEX = 3
 
-# Arms at least this many times larger than the subsample draw user indices.
-INDEX_DRAW_FACTOR = 4
-
 
 def _parallel(df: DataFrame, key: str = "user_id") -> DataFrame:
     parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
@@ -53,91 +51,23 @@ def default_subsample_size(sizes: dict, cap: int = AA_SUBSAMPLE) -> int:
     return max(2, min(cap, min(sizes.values()) // 2))
 
 
-def _keep_probability(k: int, n: int) -> float:
-    # Expected survivors k + 6 sd + 10, so an arm-replicate falls short about
-    # once in a billion; a short one is redrawn exactly below.
-    if n <= 0:
-        return 1.0
-    return min(1.0, (k + 6.0 * math.sqrt(k) + 10.0) / n)
-
-
-def _explode_draws(eligible: DataFrame, arms, k: int, sizes: dict, replicates: int, seed: int) -> DataFrame:
-    """Exact k-subsets for small arms: the k smallest hash keys of each (replicate, arm)."""
-    keep = F.lit(1.0)
-    for arm in arms:
-        keep = F.when(F.col("exp_group") == arm, F.lit(_keep_probability(k, sizes[arm]))).otherwise(keep)
-    expanded = (_parallel(eligible)
-                .select("*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-                .withColumn("_u", hash_uniform(F.lit(seed), F.lit(_SUBSAMPLE), "replicate", "exp_group", "user_id")))
-    keys = ["replicate", "exp_group"]
-    order = Window.partitionBy(*keys).orderBy("_u", "user_id")
-    candidates = expanded.where(F.col("_u") < keep)
-    # Groups with at least k candidates, from a partially aggregated count (one
-    # small row per group and task).  At most replicates x arms rows: a proven bound.
-    done = (candidates.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-            .where(F.col("_n") >= k).select(*keys))
-    complete = (candidates.join(F.broadcast(done), keys, "left_semi")
-                .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k))
-    short = _all_groups(eligible, arms, replicates).join(done, keys, "left_anti")
-    redrawn = (expanded.join(F.broadcast(short), keys, "left_semi")
-               .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k))
-    cols = ["replicate", "exp_group", "user_id", "ctr"]
-    return complete.select(*cols).unionByName(redrawn.select(*cols))
-
-
-def _all_groups(df: DataFrame, arms, replicates: int) -> DataFrame:
-    return df.sparkSession.range(1, replicates + 1).select(
-        F.col("id").cast("int").alias("replicate"), F.explode(F.array(*[F.lit(x) for x in arms])).alias("exp_group"))
-
-
-def _index_draws(eligible: DataFrame, arms, k: int, sizes: dict, replicates: int, seed: int) -> DataFrame:
-    """Exact k-subsets for large arms at a cost of replicates x k rows instead of replicates x n.
-
-    Users get a dense index 0..n-1 within their arm (distributed prefix counts
-    over user ids).  Each (replicate, arm) draws m uniform indices; the first k
-    distinct ones, in draw order, are a uniformly random k-subset.  A group whose
-    m draws hold fewer than k distinct indices is redrawn by the small-arm method.
-    """
-    from feedpulse.operators.ranks import prefix_sums
-
-    keys = ["replicate", "exp_group"]
-    counted = eligible.select("exp_group", "user_id", "ctr", F.lit(1).alias("c"))
-    indexed = prefix_sums(counted, "user_id", ["c"], by=["exp_group"]).select(
-        "exp_group", F.col("c_below").cast("long").alias("_idx"), "user_id", "ctr")
-    n_of = F.lit(0)
-    m_max = 0
-    for arm in arms:
-        n = sizes[arm]
-        m = k + int(math.ceil(k * k / n)) + int(math.ceil(6 * math.sqrt(k))) + 10
-        m_max = max(m_max, m)
-        n_of = F.when(F.col("exp_group") == arm, F.lit(n)).otherwise(n_of)
-    draws = (_all_groups(eligible, arms, replicates)
-             .select(*keys, F.explode(F.sequence(F.lit(1), F.lit(m_max))).alias("_j"))
-             .withColumn("_idx", F.floor(hash_uniform(F.lit(seed), F.lit(_SUBSAMPLE_INDEX), "replicate",
-                                                      "exp_group", "_j") * n_of).cast("long")))
-    first = draws.groupBy(*keys, "_idx").agg(F.min("_j").alias("_j"))
-    done = first.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= k).select(*keys)
-    order = Window.partitionBy(*keys).orderBy("_j")
-    chosen = (first.join(F.broadcast(done), keys, "left_semi")
-              .withColumn("_rn", F.row_number().over(order)).where(F.col("_rn") <= k))
-    picked = chosen.join(indexed, ["exp_group", "_idx"], "inner").select(*keys, "user_id", "ctr")
-    short_arms_groups = _all_groups(eligible, arms, replicates).join(done, keys, "left_anti")
-    fallback = _explode_draws(eligible, arms, k, sizes, replicates, seed).join(
-        F.broadcast(short_arms_groups), keys, "left_semi")
-    return picked.unionByName(fallback)
+def _draws_for(k: int, n: int) -> int:
+    """Draws from n users that nearly always hold k different ones: the mean number needed and six deviations."""
+    mean = sum(n / (n - i) for i in range(k))
+    variance = sum(i * n / (n - i) ** 2 for i in range(k))
+    return math.ceil(mean + 6 * math.sqrt(variance)) + 1
 
 
 def subsample(units: DataFrame, a, b, size: int | None = None, replicates: int = AA_REPLICATES,
               seed: int = 0, sizes: dict | None = None) -> DataFrame:
     """Exactly ``size`` distinct users per (replicate, arm), uniformly without replacement.
 
-    Small arms (fewer than 4 x size users): each user gets a hash-uniform key per
-    (replicate, arm) and the sample is the ``size`` smallest keys; only keys
-    below a threshold safely above size / n are ranked, and a short group is
-    recomputed from all of its keys.  Large arms draw user indices instead
-    (see :func:`_index_draws`), so the work grows with replicates x size, not
-    replicates x arm size.  Exact in every case.  Columns: replicate,
-    exp_group, user_id, ctr.
+    Users are numbered within their arm.  Each (replicate, arm) draws random
+    numbers until it holds ``size`` different ones, so the rows produced follow
+    replicates x size, whatever the size of the arms.  The few groups that are
+    still short after the planned draws take the rest from the users that they
+    lack, in a random order of their own.  Columns: replicate, exp_group,
+    user_id, ctr.
     """
     arms = [a, b]
     sizes = sizes or arm_sizes(units, arms)
@@ -145,21 +75,25 @@ def subsample(units: DataFrame, a, b, size: int | None = None, replicates: int =
     for arm, n in sizes.items():
         if n < k:
             raise ValueError(f"arm {arm} has {n} users with a CTR, fewer than the subsample size {k}")
-    eligible = units.where(F.col("ctr").isNotNull() & F.col("exp_group").isin(arms)) \
-        .select("exp_group", "user_id", "ctr")
-    small = [arm for arm in arms if sizes[arm] < INDEX_DRAW_FACTOR * k]
-    large = [arm for arm in arms if arm not in small]
-    parts = []
-    if small:
-        parts.append(_explode_draws(eligible.where(F.col("exp_group").isin(small)), small, k, sizes,
-                                    replicates, seed))
-    if large:
-        parts.append(_index_draws(eligible.where(F.col("exp_group").isin(large)), large, k, sizes,
-                                  replicates, seed))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    eligible = units.where(F.col("ctr").isNotNull() & F.col("exp_group").isin(arms)).select(
+        "exp_group", "user_id", "ctr", F.lit(1).alias("c"))
+    numbered = prefix_sums(eligible, "user_id", ["c"], by=["exp_group"]).select(
+        "exp_group", F.col("c_below").cast("long").alias("number"), "user_id", "ctr")
+
+    def draws(arm) -> F.Column:
+        uniform = lambda j: hash_uniform(F.lit(seed), F.lit(_SUBSAMPLE_INDEX), "replicate", F.lit(arm), j)
+        drawn = F.transform(F.sequence(F.lit(1), F.lit(_draws_for(k, sizes[arm]))), lambda j: F.floor(uniform(j) * sizes[arm]).cast("long"))
+        return F.struct(F.lit(arm).alias("exp_group"), F.lit(sizes[arm]).cast("long").alias("users"), F.slice(F.array_distinct(drawn), 1, k).alias("numbers"))
+
+    groups = (units.sparkSession.range(1, replicates + 1).select(F.col("id").cast("int").alias("replicate"))
+              .select("replicate", F.explode(F.array(*map(draws, arms))).alias("g")).select("replicate", "g.*"))
+    keys = ["replicate", "exp_group"]
+    rest = (groups.where(F.size("numbers") < k).select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("users") - 1)).alias("number"))
+            .where(~F.array_contains("numbers", F.col("number"))))
+    order = Window.partitionBy(*keys).orderBy(hash_uniform(F.lit(seed), F.lit(_SUBSAMPLE_REST), *keys, "number"), "number")
+    rest = rest.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= k - F.size("numbers"))
+    chosen = groups.select(*keys, F.explode("numbers").alias("number")).unionByName(rest.select(*keys, "number"))
+    return chosen.join(numbered, ["exp_group", "number"]).select(*keys, "user_id", "ctr")
 
 
 def aa_pvalues(units: DataFrame, a, b, size: int | None = None, replicates: int = AA_REPLICATES,

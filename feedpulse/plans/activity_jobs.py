@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedpulse.operators import activity, cube
+from feedpulse.operators import activity, cube, retention
 from feedpulse.plans.defaults import CUBE_DAY
 from feedpulse.sources.tables import read_feed, read_messages
 
@@ -72,3 +72,8 @@ def daily_cube(spark: SparkSession, root: str, day=CUBE_DAY) -> DataFrame:
 def daily_cube_all(spark: SparkSession, root: str, day=CUBE_DAY) -> DataFrame:
     """The day's cube counting every active user; NULL attributes under 'unknown'."""
     return cube.daily_cube(user_day_activity(spark, root, day, keep="all"), null_label=cube.UNKNOWN_LABEL)
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each first active day and source are active again on each later day."""
+    return retention.user_retention(read_feed(spark, root), read_messages(spark, root))

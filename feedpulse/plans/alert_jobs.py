@@ -8,7 +8,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import fmt_fixed2
@@ -83,6 +83,16 @@ def alert_report(spark: SparkSession, root: str, now=ALERT_NOW) -> DataFrame:
     return anomaly.alert_chart(series, anomaly.detect_alerts(series))
 
 
+def alert_breakdown(spark: SparkSession, root: str, now=ALERT_NOW) -> DataFrame:
+    """How each slice of the audience changed in every alerting metric since the bucket before."""
+    series = window_series(spark, root, now)
+    before = series.withColumn("previous_ts", F.lag("ts").over(Window.partitionBy("metric").orderBy("ts")))
+    # At most one row per metric; as literals their times reach the scans of the logs.
+    alerts = anomaly.detect_alerts(series).select("metric", "ts").join(before.drop("value"), ["metric", "ts"]).collect()
+    feed, messages = ([a for a in alerts if a["metric"] in metrics] for metrics in (anomaly.FEED_METRICS, anomaly.MESSAGE_METRICS))
+    return anomaly.slice_changes(read_feed(spark, root), feed).unionByName(anomaly.slice_changes(read_messages(spark, root), messages))
+
+
 def alert_message(alerts: DataFrame) -> DataFrame:
     """Alert rows with their message text."""
     change = fmt_fixed2(F.col("ratio_to_previous") * 100.0)

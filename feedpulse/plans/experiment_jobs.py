@@ -9,6 +9,7 @@ feed log, with the experiment id as a grouping key.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -161,6 +162,15 @@ def bootstrap_difference(spark: SparkSession, root: str, start=AB_START, end=AB_
     return rs.bootstrap_difference(boot, a, b, replicates)
 
 
+def bootstrap_histogram(spark: SparkSession, root: str, start=AB_START, end=AB_END, a=AB_ARM_A, b=AB_ARM_B,
+                        replicates: int = rs.BOOTSTRAP_REPLICATES, seed: int = SEED) -> DataFrame:
+    """Histograms of the bootstrapped CTR of both arms and of their difference, each with bins of its own."""
+    boot = _checkpointed(bootstrap_difference(spark, root, start, end, a, b, replicates, seed))
+    series = ("ctr_a", "ctr_b", "diff")
+    values = boot.unpivot("replicate", list(series), "series", "value")
+    return reduce(DataFrame.unionByName, (histogram(values, "value", "series", [s]) for s in series)).withColumnRenamed("users", "replicates")
+
+
 # ---- calendar-driven analyses ----------------------------------------------------------------
 
 def calendar(spark: SparkSession, root: str, ids=None) -> list:
@@ -191,6 +201,18 @@ def _with_arms(units: DataFrame, spark, root, ids) -> DataFrame:
     return units.join(arms, "experiment_id", "inner")
 
 
+def _for_every_experiment(spark: SparkSession, root: str, ids, results: DataFrame, label: str, tests, with_control) -> DataFrame:
+    """``results`` completed by the tests of experiments without users: no values tested, null statistics.
+
+    ``with_control`` names the tests that need a control arm.
+    """
+    cal = read_experiments(spark, root)
+    cal = cal if ids is None else cal.where(F.col("experiment_id").isin([int(i) for i in ids]))
+    names = F.explode(F.array(*(F.lit(t) for t in (*tests, *with_control)))).alias(label)
+    expected = cal.select("experiment_id", "control_arm", names).where(F.col("control_arm").isNotNull() | ~F.col(label).isin(list(with_control)))
+    return expected.drop("control_arm").join(results, ["experiment_id", label], "left").fillna(0, ["n_a", "n_b"])
+
+
 def experiment_methods(spark: SparkSession, root: str, ids=None, superiority: bool = False,
                        linearized: bool = False) -> DataFrame:
     """Standard tests of every selected experiment in long form (experiment_id, method, ...).
@@ -235,7 +257,9 @@ def experiment_methods(spark: SparkSession, root: str, ids=None, superiority: bo
             "experiment_id", F.concat(F.lit("superiority_"), "metric").alias("method"), "n_a", "n_b",
             F.col("p_a_greater").alias("statistic"), F.lit(None).cast("double").alias("p_value"))
         out = out.unionByName(sup)
-    return out
+    tests = ["welch_ctr", "welch_smoothed_ctr", "welch_bucket_ctr", "mann_whitney_bucket_ctr"]
+    tests += ["superiority_ctr", "superiority_smoothed_ctr"] if superiority else []
+    return _for_every_experiment(spark, root, ids, out, "method", tests, ["welch_linearized_likes"] if linearized else [])
 
 
 def experiment_scorecard(spark: SparkSession, root: str, ids=None) -> DataFrame:
@@ -246,6 +270,11 @@ def experiment_scorecard(spark: SparkSession, root: str, ids=None) -> DataFrame:
         "experiment_id", "name", "kind", "method", "n_a", "n_b", "statistic", "p_value")
 
 
+def experiment_health_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per experiment: arm sizes, users seen in both arms, and the share of the most active user in each arm."""
+    return ex.split_health(ex.experiment_units(read_feed(spark, root), calendar(spark, root)), read_experiments(spark, root))
+
+
 @dataclass
 class ABAnalysis:
     """A/B analysis: the test table, plus the bootstrap and histogram side tables on demand."""
@@ -345,7 +374,7 @@ def linearization_analysis(spark: SparkSession, root: str, ids=LINEARIZATION_EXP
     lin = lin.where(F.col("exp_group").isin(a, b))
     tested_lin = sig.welch_test(lin, "linearized_likes", "exp_group", a, b, by).select(
         "experiment_id", F.lit("linearized_likes").alias("metric"), *sig.WELCH_COLUMNS)
-    return plain.unionByName(tested_lin)
+    return _for_every_experiment(spark, root, ids, plain.unionByName(tested_lin), "metric", ["ctr"], ["linearized_likes"])
 
 
 def own_arm_linearized_test(spark: SparkSession, root: str, ids=LINEARIZATION_EXPERIMENTS) -> DataFrame:

@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-PROJECT_TABLES = ("feed_actions", "message_actions", "tsv_extracts", "cube_history", "experiments")
+PROJECT_TABLES = ("feed_actions", "message_actions", "feed_deliveries", "message_deliveries", "tsv_extracts", "cube_history", "experiments")
 
 
 def data_root(scale: str = "sf0.01") -> str:

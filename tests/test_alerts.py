@@ -13,7 +13,7 @@ from tests.frames import assert_same_rows
 CASES = [
     "feed_buckets", "message_buckets", "rolling_quartiles", "iqr_fences", "anomaly_bands",
     "anomaly_backtest", "ratio_to_previous", "check_latest", "detect_alerts", "alert_report",
-    "anomaly_alert_run",
+    "anomaly_alert_run", "alert_breakdown",
 ]
 
 

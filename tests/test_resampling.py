@@ -54,14 +54,19 @@ def test_draws_do_not_depend_on_partitioning(spark):
     assert sorted(boot_a.collect()) == sorted(boot_b.collect())
 
 
-def test_short_groups_are_redrawn_exactly(spark, monkeypatch):
+def test_short_groups_draw_the_rest_exactly(spark, monkeypatch):
     units = _arms(spark, 120)
     normal = rs.subsample(units, 1, 2, size=30, replicates=25, seed=6)
-    # Force every (replicate, arm) below the candidate threshold, so all take the exact path.
-    monkeypatch.setattr(rs, "_keep_probability", lambda k, n: 0.01)
-    redrawn = rs.subsample(units, 1, 2, size=30, replicates=25, seed=6)
-    assert redrawn.count() == 25 * 2 * 30
-    assert normal.exceptAll(redrawn).count() == 0
+    # With 20 draws every group is short of 30 users.
+    monkeypatch.setattr(rs, "_draws_for", lambda k, n: 20)
+    r, k, n = 400, 30, 120
+    completed = rs.subsample(units, 1, 2, size=k, replicates=r, seed=6)
+    sizes = completed.groupBy("replicate", "exp_group").agg(F.count_distinct("user_id").alias("d"))
+    assert tuple(sizes.agg(F.count("*"), F.min("d"), F.max("d")).first()) == (2 * r, k, k)
+    assert completed.count() == 2 * r * k and normal.count() == 25 * 2 * k
+    lo, hi = completed.groupBy("user_id").count().agg(F.min("count"), F.max("count")).first()
+    p, se = k / n, math.sqrt(r * k / n * (1 - k / n))
+    assert r * p - 5 * se <= lo and hi <= r * p + 5 * se
 
 
 def test_poisson_weights_have_unit_mean_and_variance(spark):
@@ -106,12 +111,14 @@ def test_index_draws_for_large_arms_are_exact_and_uniform(spark):
     assert r * p - 5 * se <= lo and hi <= r * p + 5 * se
 
 
-def test_index_draw_shortfall_falls_back_exactly(spark, monkeypatch):
+def test_nearly_whole_arms_are_sampled_exactly(spark):
     units = _arms(spark, 200)
-    # k = 190 of n = 200 on the index path: the draws rarely hold 190 distinct
-    # indices, so nearly every group takes the exact fallback.
-    monkeypatch.setattr(rs, "INDEX_DRAW_FACTOR", 1)
-    draws = rs.subsample(units, 1, 2, size=190, replicates=20, seed=2)
-    sizes = draws.groupBy("replicate", "exp_group").agg(F.count_distinct("user_id").alias("d"))
-    assert tuple(sizes.agg(F.count(F.lit(1)), F.min("d"), F.max("d")).first()) == (40, 190, 190)
-    assert draws.count() == 20 * 2 * 190
+    for size in (190, 200):
+        draws = rs.subsample(units, 1, 2, size=size, replicates=20, seed=2)
+        sizes = draws.groupBy("replicate", "exp_group").agg(F.count_distinct("user_id").alias("d"))
+        assert tuple(sizes.agg(F.count(F.lit(1)), F.min("d"), F.max("d")).first()) == (40, size, size)
+        assert draws.count() == 20 * 2 * size
+
+
+def test_draws_follow_the_subsample_not_the_arm():
+    assert rs._draws_for(500, 10**8) < 510 and rs._draws_for(20, 8000) < 25

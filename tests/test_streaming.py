@@ -8,11 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedpulse.operators import anomaly
+from feedpulse.plans.reference import reference_sql
 from feedpulse.sources.tables import read_feed, read_messages
 from feedpulse.streaming import alerts as stream_alerts
 from feedpulse.streaming import buckets as stream_buckets
 from feedpulse.streaming import late_rows
 from tests.conftest import data_root
+from tests.frames import assert_same_rows
 
 SPLIT = dt.datetime(2025, 3, 15, tzinfo=dt.timezone.utc)
 
@@ -210,3 +212,9 @@ def test_missing_tail_falls_back_to_stored_buckets(spark, logs):
     expected = anomaly.breaches(anomaly.anomaly_bands(emitted, causal=True))
     assert alerts.where("value = 60").count() == 1
     assert alerts.exceptAll(expected).count() == 0 and expected.exceptAll(alerts).count() == 0
+
+
+def test_late_deliveries_match_reference(spark, root, duck):
+    found = late_rows.stream_late_rows(spark, root)
+    assert found.count() > 0
+    assert_same_rows(found, duck.sql(reference_sql("stream_late_rows")))
