@@ -6,6 +6,8 @@ import datetime as dt
 import math
 import os
 
+import pytest
+
 from feedpulse.operators import cube, resampling
 from feedpulse.plans import cube_jobs, experiment_jobs
 from feedpulse.sources import cube_store
@@ -100,3 +102,35 @@ def test_bootstrap_histograms_count_every_replicate(spark, root):
         own = sorted((r for r in rows if r.series == series), key=lambda r: r.bin)
         assert sum(r.replicates for r in own) == 100 and [r.bin for r in own] == list(range(len(own)))
         assert own[0].replicates and own[-1].replicates
+
+
+def test_a_backfill_after_a_finished_one_rebuilds_its_days(spark, root, tmp_path, monkeypatch):
+    store, day = str(tmp_path / "cube"), dt.date(2025, 3, 2)
+    whole = cube_jobs.backfill(spark, root, store, "2025-03-01", day, chunk_days=1)
+    expected = sorted(map(tuple, whole.collect()))
+    # Rows lost after the run stand for logs corrected after it.
+    cube_store.replace_days(whole.where("false"), store, [day])
+    replace, calls = cube_store.replace_days, []
+
+    def stops(rows, path, days):
+        if calls:
+            raise InterruptedError
+        calls.append(days)
+        replace(rows, path, days)
+
+    monkeypatch.setattr(cube_store, "replace_days", stops)
+    with pytest.raises(InterruptedError):
+        cube_jobs.backfill(spark, root, store, "2025-03-01", day, chunk_days=1)
+    assert cube_jobs.written_days(spark, store) == {dt.date(2025, 3, 1)}
+    monkeypatch.setattr(cube_store, "replace_days", replace)
+    assert sorted(map(tuple, cube_jobs.backfill(spark, root, store, "2025-03-01", day, chunk_days=1).collect())) == expected
+
+
+def test_the_repaired_cube_replaces_the_stored_one(spark, root, tmp_path):
+    store = str(tmp_path / "cube")
+    repaired = sorted(map(tuple, cube_jobs.cube_history_repair(spark, root, store).collect()))
+    stored = cube_store.read_cube(spark, store)
+    assert sorted(map(tuple, stored.collect())) == repaired
+    assert stored.where("dimension_value LIKE '%.0'").count() == 0
+    missing = spark.read.parquet(store + "_missing_days").collect()
+    assert [r[0] for r in missing] == [dt.date(2025, 2, 14)]
