@@ -18,8 +18,12 @@ from pyspark.sql import functions as F
 from feedpulse.operators.ranks import exact_quantiles
 
 
-def histogram(df: DataFrame, value_col: str, group_col: str, groups) -> DataFrame:
-    """Rows (group, bin, bin_lo, bin_hi, users) for every group and bin, empty bins included."""
+def histogram(df: DataFrame, value_col: str, group_col: str, groups, empty_bins: bool = True) -> DataFrame:
+    """Rows (group, bin, bin_lo, bin_hi, users) for every group and bin.
+
+    Without ``empty_bins`` only bins that hold users are returned, numbered by
+    bigints: the choice for values with far outliers.
+    """
     groups = list(groups)
     v = F.col(value_col).cast("double")
     vals = (df.where(v.isNotNull() & ~F.isnan(v) & F.col(group_col).isin(groups))
@@ -28,17 +32,22 @@ def histogram(df: DataFrame, value_col: str, group_col: str, groups) -> DataFram
     n = basic["n"]
     if n == 0:
         return df.sparkSession.createDataFrame(
-            [], f"{group_col} {df.schema[group_col].dataType.simpleString()}, bin int, bin_lo double, "
+            [], f"{group_col} {df.schema[group_col].dataType.simpleString()}, bin {'int' if empty_bins else 'bigint'}, bin_lo double, "
                 f"bin_hi double, users bigint")
     lo, hi = float(basic["lo"]), float(basic["hi"])
     bins, start, width = bin_edges(n, lo, hi, vals)
-    binned = vals.select("_g", F.least(F.floor((F.col("_v") - F.lit(start)) / F.lit(width)).cast("int"),
+    binned = vals.select("_g", F.least(F.floor((F.col("_v") - F.lit(start)) / F.lit(width)).cast("bigint"),
                                        F.lit(bins - 1)).alias("bin"))
     counts = binned.groupBy("_g", "bin").agg(F.count(F.lit(1)).alias("users"))
+    if not empty_bins:
+        return _with_edges(counts, group_col, start, width)
     grid = (df.sparkSession.range(bins).select(F.col("id").cast("int").alias("bin"))
             .select(F.explode(F.array(*[F.lit(g) for g in groups])).alias("_g"), "bin"))
-    out = grid.join(counts, ["_g", "bin"], "left")
-    return out.select(F.col("_g").alias(group_col), "bin",
+    return _with_edges(grid.join(counts, ["_g", "bin"], "left"), group_col, start, width)
+
+
+def _with_edges(counts: DataFrame, group_col: str, start: float, width: float) -> DataFrame:
+    return counts.select(F.col("_g").alias(group_col), "bin",
                       (F.lit(start) + F.col("bin") * F.lit(width)).alias("bin_lo"),
                       (F.lit(start) + (F.col("bin") + 1) * F.lit(width)).alias("bin_hi"),
                       F.coalesce("users", F.lit(0)).cast("long").alias("users"))

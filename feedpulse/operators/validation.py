@@ -18,15 +18,13 @@ FEED_ACTIONS_ALLOWED = ("view", "like")
 
 
 def _split(df: DataFrame, reason: F.Column, fields) -> tuple[DataFrame, DataFrame]:
-    tagged = df.withColumn("reason", reason)
-    rejected = tagged.where(F.col("reason").isNotNull())
-    kept = tagged.where(F.col("reason").isNull()).drop("reason")
-    copies = kept.groupBy(*fields).agg(F.count(F.lit(1)).alias("_copies"))
-    clean = copies.select(*fields)
-    repeats = (copies.where(F.col("_copies") > 1)
-               .select(*fields, F.explode(F.sequence(F.lit(2), F.col("_copies"))).alias("_copy"))
-               .select(*fields, F.lit("repeat").alias("reason")))
-    return clean, rejected.select(*fields, "reason").unionByName(repeats)
+    groups = df.groupBy(*fields, reason.alias("reason")).agg(F.count(F.lit(1)).alias("_copies"))
+    clean = groups.where(F.col("reason").isNull()).select(*fields)
+    # Of valid rows, one copy is clean.
+    surplus = F.col("_copies") - F.col("reason").isNull().cast("int")
+    quarantine = groups.where(surplus > 0).select(
+        *fields, F.coalesce("reason", F.lit("repeat")).alias("reason"), F.explode(F.sequence(F.lit(1).cast("long"), surplus)).alias("_copy"))
+    return clean, quarantine.drop("_copy")
 
 
 def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:

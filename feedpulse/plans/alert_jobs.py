@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import fmt_fixed2
 from feedpulse.operators import anomaly
 from feedpulse.plans.defaults import ALERT_NOW
+from feedpulse.session import run_dir, shared_dir
 from feedpulse.sources.tables import read_feed, read_messages
 
 
@@ -122,6 +123,10 @@ def alert_run(spark: SparkSession, root: str, now=ALERT_NOW, fill_gaps: bool = F
     return AlertRun(alert_message(alerts), anomaly.alert_chart(series, alerts))
 
 
-def anomaly_alert_run(spark: SparkSession, root: str, now=ALERT_NOW) -> DataFrame:
-    """The alert rows of the run at ``now`` with their message text."""
-    return alert_run(spark, root, now).alerts
+def anomaly_alert_run(spark: SparkSession, root: str, now=ALERT_NOW, outbox: str | None = None) -> DataFrame:
+    """Deliver the alerts of the run at ``now`` with their charts to ``outbox`` and return the alert rows."""
+    run = alert_run(spark, root, now)
+    shared_dir(spark)
+    sent = AlertRun(run.alerts.checkpoint(), run.charts)
+    sent.deliver(outbox or run_dir(spark, "anomaly_alert_run"))
+    return sent.alerts

@@ -8,6 +8,7 @@ feed log, with the experiment id as a grouping key.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import reduce
 
@@ -19,7 +20,7 @@ from feedpulse.operators import experiments as ex
 from feedpulse.operators import resampling as rs
 from feedpulse.operators import significance as sig
 from feedpulse.operators.histogram import histogram
-from feedpulse.session import shared_dir
+from feedpulse.session import run_dir, shared_dir
 from feedpulse.plans.defaults import (AA_ARM_A, AA_ARM_B, AA_END, AA_EXPERIMENT, AA_START, AB_ARM_A,
                                       AB_ARM_B, AB_CONTROL, AB_END, AB_EXPERIMENT, AB_START,
                                       LINEARIZATION_EXPERIMENTS, SEED)
@@ -309,9 +310,18 @@ def ab_analysis(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT,
     return ABAnalysis(tests, _units(spark, root, start, end, [a, b]), (a, b), replicates, seed)
 
 
-def ab_test_analysis(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT) -> DataFrame:
-    """One row per method of the A/B analysis of an experiment."""
-    return ab_analysis(spark, root, experiment_id).tests.select(*METHOD_COLUMNS)
+def _write_tables(tables: dict[str, DataFrame], target: str) -> None:
+    for name, table in tables.items():
+        table.write.mode("overwrite").parquet(os.path.join(target, name))
+
+
+def ab_test_analysis(spark: SparkSession, root: str, experiment_id=AB_EXPERIMENT, target: str | None = None) -> DataFrame:
+    """One row per method of the A/B analysis; its bootstrap and histograms are stored under ``target``."""
+    found = ab_analysis(spark, root, experiment_id)
+    found.units = _checkpointed(found.units)
+    _write_tables({"bootstrap": found.bootstrap, **{f"{m}_histogram": found.histogram(m) for m in ("ctr", "smoothed_ctr", "bucket_ctr")}},
+                  target or run_dir(spark, "ab_test_analysis"))
+    return found.tests.select(*METHOD_COLUMNS)
 
 
 @dataclass
@@ -326,10 +336,7 @@ class AAAnalysis:
         return histogram(self.units, "ctr", "exp_group", list(self.arms))
 
     def pvalue_histogram(self) -> DataFrame:
-        # The histogram reads its input several times (range, quartiles, counts); the
-        # replicate p-values are checkpointed once instead of resampling three times.
-        pvalues = self.pvalues.checkpoint()
-        return histogram(pvalues.withColumn("_all", F.lit(0)), "p_value", "_all", [0])
+        return histogram(self.pvalues.withColumn("_all", F.lit(0)), "p_value", "_all", [0])
 
 
 def aa_analysis(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
@@ -345,7 +352,7 @@ def aa_analysis(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
 
     welch = sig.welch_test(units, "ctr", "exp_group", a, b).select("p_value").scalar()
     sup = sig.prob_superiority(units, "ctr", "exp_group", a, b).select("p_a_greater").scalar()
-    pvalues = rs.aa_pvalues(units, a, b, None, replicates, seed)
+    pvalues = _checkpointed(rs.aa_pvalues(units, a, b, None, replicates, seed))
     rate = rs.rejection_rate(pvalues, replicates).select("rejection_rate").scalar()
     summary = spark.range(1).select(
         F.lit(int(experiment_id)).cast("long").alias("experiment_id"),
@@ -357,13 +364,23 @@ def aa_analysis(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
 
 
 def aa_test_analysis(spark: SparkSession, root: str, experiment_id=AA_EXPERIMENT,
-                     replicates: int = rs.AA_REPLICATES, seed: int = SEED) -> DataFrame:
-    """The one-row A/A check of an experiment."""
-    return aa_analysis(spark, root, experiment_id, replicates, seed).summary
+                     replicates: int = rs.AA_REPLICATES, seed: int = SEED, target: str | None = None) -> DataFrame:
+    """The one-row A/A check of an experiment; its histograms are stored under ``target``."""
+    found = aa_analysis(spark, root, experiment_id, replicates, seed)
+    _write_tables({"ctr_histogram": found.ctr_histogram(), "pvalue_histogram": found.pvalue_histogram()}, target or run_dir(spark, "aa_test_analysis"))
+    return found.summary
 
 
-def linearization_analysis(spark: SparkSession, root: str, ids=LINEARIZATION_EXPERIMENTS) -> DataFrame:
-    """User-CTR and control-linearized-likes Welch tests per A/B experiment."""
+def linearization_analysis(spark: SparkSession, root: str, ids=LINEARIZATION_EXPERIMENTS, target: str | None = None) -> DataFrame:
+    """User-CTR and control-linearized-likes Welch tests per A/B experiment.
+
+    The own-arm tests and, per experiment with a control arm, the histogram of
+    linearized likes are stored under ``target``.
+    """
+    controlled = [r["experiment_id"] for r in calendar(spark, root, ids) if r["control_arm"] is not None]
+    _write_tables({"own_arm_tests": own_arm_linearized_test(spark, root, ids),
+                   **{f"linearized_likes_{e}": linearized_likes_histogram(spark, root, e) for e in controlled}},
+                  target or run_dir(spark, "linearization_analysis"))
     rows = calendar(spark, root, ids)
     units = _with_arms(ex.experiment_units(read_feed(spark, root), rows), spark, root, ids)
     a, b, by = F.col("arm_a"), F.col("arm_b"), ["experiment_id"]
@@ -419,4 +436,4 @@ def linearized_likes_histogram(spark: SparkSession, root: str, experiment_id=AB_
     e = calendar(spark, root, [experiment_id])[0]
     a, b, c = e["arm_a"], e["arm_b"], e["control_arm"]
     units = _units(spark, root, e["start_date"], e["end_date"], sorted({a, b, c}))
-    return histogram(ex.linearize(units, control=c, arms=[a, b]), "linearized_likes", "exp_group", [a, b])
+    return histogram(ex.linearize(units, control=c, arms=[a, b]), "linearized_likes", "exp_group", [a, b], empty_bins=False)

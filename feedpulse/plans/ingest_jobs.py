@@ -36,7 +36,13 @@ class Validated:
          .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
          .parquet(os.path.join(target, "clean")))
         self.quarantine.write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
-        self.reason_counts.write.mode("overwrite").parquet(os.path.join(target, "reason_counts"))
+        stored = self.quarantine.sparkSession.read.parquet(os.path.join(target, "quarantine"))
+        validation.reason_counts(stored).write.mode("overwrite").parquet(os.path.join(target, "reason_counts"))
+
+    def stored(self, target: str) -> DataFrame:
+        """Write everything under ``target`` and return the clean rows as stored."""
+        self.write(target)
+        return self.clean.sparkSession.read.parquet(os.path.join(target, "clean")).select(*self.clean.columns)
 
 
 def validate_feed(spark: SparkSession, root: str) -> Validated:
@@ -47,14 +53,14 @@ def validate_messages(spark: SparkSession, root: str) -> Validated:
     return Validated(*validation.validate_messages(read_messages(spark, root)))
 
 
-def feed_actions_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed feed rows, each distinct row once."""
-    return validate_feed(spark, root).clean
+def feed_actions_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Well-formed feed rows, each distinct row once, stored under ``target`` with the quarantine and its daily counts."""
+    return validate_feed(spark, root).stored(target or run_dir(spark, "feed_actions_validation"))
 
 
-def message_actions_validation(spark: SparkSession, root: str) -> DataFrame:
-    """Well-formed message rows, each distinct row once."""
-    return validate_messages(spark, root).clean
+def message_actions_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Well-formed message rows, each distinct row once, stored under ``target`` with the quarantine and its daily counts."""
+    return validate_messages(spark, root).stored(target or run_dir(spark, "message_actions_validation"))
 
 
 @dataclass

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import as_date, fmt_fixed2, fmt_int
 from feedpulse.operators import kpis
 from feedpulse.plans.defaults import CUBE_DAY, REPORT_TODAY
+from feedpulse.session import run_dir, shared_dir
 from feedpulse.sources.tables import read_feed, read_messages
 
 APP_KPI_COLUMNS = ["day", "dau", "views", "likes", "messages", "ctr", "views_per_user", "likes_per_user",
@@ -36,6 +37,13 @@ class Report:
         self.message.write.mode("overwrite").json(os.path.join(outbox, "message"))
         self.chart.write.mode("overwrite").parquet(os.path.join(outbox, "chart"))
 
+    def delivered(self, outbox: str) -> DataFrame:
+        """Deliver the report and return the message as sent."""
+        shared_dir(self.message.sparkSession)
+        sent = replace(self, message=self.message.checkpoint())
+        sent.deliver(outbox)
+        return sent.message
+
 
 # ---- feed report -----------------------------------------------------------------------------
 
@@ -80,9 +88,9 @@ def feed_report(spark: SparkSession, root: str, today=REPORT_TODAY) -> Report:
     return Report(feed_message(feed_kpis(spark, root, day)), feed_metric_series(spark, root, today))
 
 
-def feed_daily_report(spark: SparkSession, root: str, today=REPORT_TODAY) -> DataFrame:
-    """The feed report's message row: day, dau, views, likes, ctr, message."""
-    return feed_report(spark, root, today).message
+def feed_daily_report(spark: SparkSession, root: str, today=REPORT_TODAY, outbox: str | None = None) -> DataFrame:
+    """Deliver the feed report to ``outbox`` and return its message row: day, dau, views, likes, ctr, message."""
+    return feed_report(spark, root, today).delivered(outbox or run_dir(spark, "feed_daily_report"))
 
 
 # ---- app report ------------------------------------------------------------------------------
@@ -153,11 +161,11 @@ def app_report(spark: SparkSession, root: str, today=REPORT_TODAY) -> Report:
     return Report(app_message(user_day), chart)
 
 
-def app_daily_report(spark: SparkSession, root: str, today=REPORT_TODAY) -> DataFrame:
-    """The app report's message row."""
-    return app_report(spark, root, today).message
+def app_daily_report(spark: SparkSession, root: str, today=REPORT_TODAY, outbox: str | None = None) -> DataFrame:
+    """Deliver the app report to ``outbox`` and return its message row."""
+    return app_report(spark, root, today).delivered(outbox or run_dir(spark, "app_daily_report"))
 
 
 def app_report_text(spark: SparkSession, root: str, today=REPORT_TODAY) -> DataFrame:
     """One row: the latest day and its app report message."""
-    return app_daily_report(spark, root, today).select("day", "message")
+    return app_report(spark, root, today).message.select("day", "message")

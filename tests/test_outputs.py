@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from feedpulse.plans import alert_jobs, ingest_jobs, report_jobs
+from feedpulse.plans import alert_jobs, experiment_jobs, ingest_jobs, report_jobs
 from feedpulse.session import run_dir
 from tests.conftest import data_root
 
@@ -46,3 +46,20 @@ def test_redelivered_extracts_replace_their_copy(spark):
     again = ingest_jobs.run_tsv_extract_load(spark, root, target)
     assert n > 0 and again.count() == n
     assert _same(again, ingest_jobs.tsv_extract_load(spark, root))
+
+
+def test_jobs_store_their_side_tables(spark):
+    root, base = data_root("sf0.001"), run_dir(spark, "test_side_tables")
+    jobs = {
+        report_jobs.feed_daily_report: {"message": "json", "chart": "parquet"},
+        report_jobs.app_daily_report: {"message": "json", "chart": "parquet"},
+        ingest_jobs.message_actions_validation: dict.fromkeys(("clean", "quarantine", "reason_counts"), "parquet"),
+        experiment_jobs.ab_test_analysis: dict.fromkeys(("bootstrap", "ctr_histogram", "smoothed_ctr_histogram", "bucket_ctr_histogram"), "parquet"),
+        experiment_jobs.linearization_analysis: dict.fromkeys(("own_arm_tests", "linearized_likes_102", "linearized_likes_103"), "parquet"),
+    }
+    for job, tables in jobs.items():
+        target = os.path.join(base, job.__name__)
+        place = "outbox" if job.__module__ == report_jobs.__name__ else "target"
+        assert job(spark, root, **{place: target}).count() > 0
+        for name, kind in tables.items():
+            assert spark.read.format(kind).load(os.path.join(target, name)).count() > 0, (job.__name__, name)
