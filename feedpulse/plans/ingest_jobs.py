@@ -12,6 +12,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import utc_date
 from feedpulse.operators import validation
@@ -69,35 +70,39 @@ class ExtractLoad:
     rows: DataFrame
     quarantine: DataFrame
 
-    def append_to(self, store: str, quarantine_store: str) -> None:
-        """Add typed rows to the feed action store and bad lines to the quarantine.
+    def append_to(self, target: str) -> DataFrame:
+        """Add typed rows to the feed action store and bad lines to the quarantine, and return the stored rows.
 
-        Both are partitioned by ``extract_id`` and written by dynamic partition
-        overwrite: new responses are added, a re-delivered response replaces
-        its earlier copy instead of doubling it.
+        The store is partitioned by UTC date, the quarantine by reason.
         """
-        for df, path in ((self.rows, store), (self.quarantine, quarantine_store)):
-            (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("extract_id").parquet(path))
+        _append_new(self.quarantine, os.path.join(target, "quarantine"), "reason")
+        dated = self.rows.withColumn("event_date", utc_date("time"))
+        return _append_new(dated, os.path.join(target, "feed_actions"), "event_date").select(*self.rows.columns)
+
+
+def _append_new(rows: DataFrame, store: str, partition: str) -> DataFrame:
+    """Append the lines that ``store`` lacks, and return all that it holds.
+
+    A re-delivered response, or a load repeated after a failure, so adds no line twice.
+    """
+    spark, stored = rows.sparkSession, rows.sparkSession.read.schema(rows.schema)
+    spark.createDataFrame([], rows.schema).write.mode("ignore").partitionBy(partition).parquet(store)
+    known = stored.parquet(store).select(F.col("extract_id").alias("_extract"), F.col("line_no").alias("_line"))
+    same = F.col("extract_id").eqNullSafe(F.col("_extract")) & F.col("line_no").eqNullSafe(F.col("_line"))
+    rows.join(known, same, "left_anti").write.mode("append").partitionBy(partition).parquet(store)
+    return stored.parquet(store)
 
 
 def load_extracts(spark: SparkSession, root: str) -> ExtractLoad:
     return ExtractLoad(*parse_extracts(read_tsv_extracts(spark, root)))
 
 
-def tsv_extract_load(spark: SparkSession, root: str) -> DataFrame:
-    """Typed feed actions parsed from raw export responses (valid lines only)."""
-    return load_extracts(spark, root).rows
-
+def tsv_extract_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
+    """Append the valid lines of raw export responses to the feed action store under ``target`` and return the store.
 
-def run_tsv_extract_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
-    """Parse, append to a feed action store and return the stored rows."""
-    target = target or run_dir(spark, "tsv_extract_load")
-    load = load_extracts(spark, root)
-    load.append_to(os.path.join(target, "feed_actions"), os.path.join(target, "quarantine"))
-    stored = spark.read.parquet(os.path.join(target, "feed_actions"))
-    return stored.select(stored["extract_id"].cast("long").alias("extract_id"),
-                         *[c for c in load.rows.columns if c != "extract_id"])
+    Malformed lines go to the quarantine beside it.
+    """
+    return load_extracts(spark, root).append_to(target or run_dir(spark, "tsv_extract_load"))
 
 
 def feed_validation_reasons(spark: SparkSession, root: str) -> DataFrame:

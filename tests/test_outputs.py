@@ -38,14 +38,16 @@ def test_validated_feed_is_stored_by_day(spark):
     assert counts.agg(F.sum("rows")).first()[0] == validated.quarantine.count()
 
 
-def test_redelivered_extracts_replace_their_copy(spark):
+def test_redelivered_extracts_are_stored_once(spark):
     root = data_root("sf0.001")
     target = run_dir(spark, "test_extracts")
-    first = ingest_jobs.run_tsv_extract_load(spark, root, target)
-    n = first.count()
-    again = ingest_jobs.run_tsv_extract_load(spark, root, target)
-    assert n > 0 and again.count() == n
-    assert _same(again, ingest_jobs.tsv_extract_load(spark, root))
+    load = ingest_jobs.load_extracts(spark, root)
+    # A first load that stopped after some of the lines.
+    ingest_jobs.ExtractLoad(load.rows.where("line_no % 3 = 0"), load.quarantine.where("line_no % 3 = 0")).append_to(target)
+    for _ in range(2):
+        assert _same(ingest_jobs.tsv_extract_load(spark, root, target), load.rows)
+        bad = spark.read.parquet(os.path.join(target, "quarantine"))
+        assert _same(bad, ingest_jobs.tsv_extract_quarantine(spark, root)) and bad.count() > 0
 
 
 def test_jobs_store_their_side_tables(spark):
