@@ -45,7 +45,7 @@ def conversation_days(messages: DataFrame, first=None, last=None) -> DataFrame:
 
     Users write to a small circle of contacts repeatedly, so this table is much
     smaller than the log; sent counts, received counts and sender profiles are
-    all derived from it, and the log is scanned once.
+    all derived from it.
     """
     rows = _in_days(messages, first, last).where(F.col("user_id").isNotNull() | F.col("receiver_id").isNotNull())
     return (rows.groupBy(utc_date("time").alias("event_date"), "user_id", "receiver_id", *PROFILE_ATTRS)

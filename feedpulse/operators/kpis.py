@@ -119,9 +119,8 @@ def app_user_day(feed: DataFrame, messages: DataFrame, today: dt.date | str,
                          msgs.alias("messages"), msgs.cast("double").alias("messages_per_user"))
 
 
-def app_kpis_daily(user_day: DataFrame) -> DataFrame:
-    """The eight app KPIs for each day of an app user-day table."""
-    return user_day.groupBy("day").agg(
+def _app_kpi_measures():
+    return [
         F.count(F.lit(1)).alias("dau"),
         F.coalesce(F.sum("views"), F.lit(0)).cast("long").alias("views"),
         F.coalesce(F.sum("likes"), F.lit(0)).cast("long").alias("likes"),
@@ -130,29 +129,38 @@ def app_kpis_daily(user_day: DataFrame) -> DataFrame:
         F.avg("views_per_user").alias("views_per_user"),
         F.avg("likes_per_user").alias("likes_per_user"),
         F.avg(F.coalesce(F.col("messages_per_user"), F.lit(0.0))).alias("messages_per_user"),
-    )
+    ]
 
 
-def audience_daily(user_day: DataFrame) -> DataFrame:
-    """Audience counts per day: OS, acquisition source and messenger use."""
-    return user_day.groupBy("day").agg(
+def _audience_measures():
+    return [
         count_where(F.col("os") == "Android").alias("users_android"),
         count_where(F.col("os") == "iOS").alias("users_ios"),
         count_where(F.col("source") == "organic").alias("users_organic"),
         count_where(F.col("source") == "ads").alias("users_ads"),
         count_where(F.col("messages") > 0).alias("users_with_messages"),
         count_where(F.col("messages") == 0).alias("users_feed_only"),
-    )
+    ]
 
 
-def latest_day(daily: DataFrame, day_col: str = "day") -> DataFrame:
-    """Rows of a per-day table for its greatest day (none if it is empty).
+def app_kpis_daily(user_day: DataFrame) -> DataFrame:
+    """The eight app KPIs for each day of an app user-day table."""
+    return user_day.groupBy("day").agg(*_app_kpi_measures())
 
-    The per-day table has one row per day, so the one-row maximum is joined
-    back without a shuffle of any log.
-    """
-    top = daily.agg(F.max(day_col).alias(day_col))
-    return daily.join(F.broadcast(top), day_col, "left_semi")
+
+def audience_daily(user_day: DataFrame) -> DataFrame:
+    """Audience counts per day: OS, acquisition source and messenger use."""
+    return user_day.groupBy("day").agg(*_audience_measures())
+
+
+def app_summary_daily(user_day: DataFrame) -> DataFrame:
+    """The app KPIs and the audience counts for each day, in one aggregation."""
+    return user_day.groupBy("day").agg(*_app_kpi_measures(), *_audience_measures())
+
+
+def latest_day(daily: DataFrame, day_col: str = "day") -> DataFrame:
+    """The row of the greatest day in a table with one row per day (none if it is empty)."""
+    return daily.orderBy(F.desc(day_col)).limit(1)
 
 
 def app_kpis(user_day: DataFrame) -> DataFrame:

@@ -58,7 +58,7 @@ def group_totals(spark: SparkSession, root: str, start=AB_START, end=AB_END, gro
 
 def ctr_histogram(spark: SparkSession, root: str, start=AB_START, end=AB_END, a=AB_ARM_A, b=AB_ARM_B):
     """Histogram of user CTR for two arms with shared bin edges."""
-    return histogram(_units(spark, root, start, end, [a, b]), "ctr", "exp_group", [a, b])
+    return histogram(_checkpointed(_units(spark, root, start, end, [a, b])), "ctr", "exp_group", [a, b])
 
 
 def welch_test(spark: SparkSession, root: str, start=AB_START, end=AB_END, a=AB_ARM_A, b=AB_ARM_B):
@@ -417,7 +417,7 @@ def ab_histogram(spark: SparkSession, root: str, metric: str, experiment_id=AB_E
     """Histogram per arm of 'ctr', 'smoothed_ctr' or 'bucket_ctr' for an A/B experiment."""
     e = calendar(spark, root, [experiment_id])[0]
     a, b = e["arm_a"], e["arm_b"]
-    units = _units(spark, root, e["start_date"], e["end_date"], [a, b])
+    units = _checkpointed(_units(spark, root, e["start_date"], e["end_date"], [a, b]))
     return ABAnalysis(None, units, (a, b), rs.BOOTSTRAP_REPLICATES, SEED).histogram(metric)
 
 
@@ -435,5 +435,5 @@ def linearized_likes_histogram(spark: SparkSession, root: str, experiment_id=AB_
     """Histogram of control-linearized likes per arm of an A/B experiment."""
     e = calendar(spark, root, [experiment_id])[0]
     a, b, c = e["arm_a"], e["arm_b"], e["control_arm"]
-    units = _units(spark, root, e["start_date"], e["end_date"], sorted({a, b, c}))
+    units = _checkpointed(_units(spark, root, e["start_date"], e["end_date"], sorted({a, b, c})))
     return histogram(ex.linearize(units, control=c, arms=[a, b]), "linearized_likes", "exp_group", [a, b], empty_bins=False)

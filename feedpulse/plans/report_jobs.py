@@ -130,9 +130,8 @@ def app_metric_series(spark: SparkSession, root: str, today=REPORT_TODAY) -> Dat
     return kpis.metric_series(app_kpis_daily(spark, root, today), kpis.APP_SERIES_METRICS)
 
 
-def app_message(user_day: DataFrame) -> DataFrame:
+def app_message(daily: DataFrame) -> DataFrame:
     """Latest-day KPIs and audience counts with the app report text (no row for an empty week)."""
-    daily = kpis.app_kpis_daily(user_day).join(kpis.audience_daily(user_day), "day")
     row = kpis.latest_day(daily)
     lines = [
         F.concat(F.lit("App report for "), F.col("day").cast("string")),
@@ -156,9 +155,10 @@ def app_message(user_day: DataFrame) -> DataFrame:
 
 def app_report(spark: SparkSession, root: str, today=REPORT_TODAY) -> Report:
     """The daily app report with a week of chart data."""
-    user_day = app_user_day(spark, root, today)
-    chart = kpis.metric_series(kpis.app_kpis_daily(user_day), kpis.APP_SERIES_METRICS)
-    return Report(app_message(user_day), chart)
+    shared_dir(spark)
+    # One row per day, stored so that the message and the chart do not each read the logs.
+    daily = kpis.app_summary_daily(app_user_day(spark, root, today)).checkpoint()
+    return Report(app_message(daily), kpis.metric_series(daily, kpis.APP_SERIES_METRICS))
 
 
 def app_daily_report(spark: SparkSession, root: str, today=REPORT_TODAY, outbox: str | None = None) -> DataFrame:
