@@ -1,78 +1,175 @@
-"""Removal of passages that repeat across the corpus, by content-defined chunks of lines.
-
-A hash rolls over the hashes of the last lines, and its value alone decides whether
-a chunk ends, so equal passages are cut alike wherever they stand.  Lines as long as
-a paragraph are chunks of their own.  A chunk found more than once in the corpus
-keeps its first occurrence; another one goes if its bytes equal those of the first.
+"""Removal of passages that repeat across the corpus, wherever they stand in a line.
+
+Texts are compared as sequences of units: words, or pieces of words that are long or
+written without spaces.  A hash rolls over every ``WINDOW`` units, and a window that
+stands earlier in the corpus is a repeat.  Joined, the repeated windows are exactly
+the repeated passages.  To hash only where it pays, each window is first known by the
+smallest hash of the short grams in it: equal windows have equal smallest hashes, and
+neighbours mostly share theirs, so few rows tell which windows can repeat at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from feedpulse.llm.tables import stored
 
-#: Lines of the rolling window, and the average number of short lines in a chunk.
-WINDOW, LINES = 2, 3
-#: Characters from which on a line is a chunk of its own.
-PARAGRAPH = 200
-
-
-def _chunks(text: Column) -> Column:
-    """The chunks of a text in order; joined by newlines they give the text again."""
-    lines = F.split(F.coalesce(text, F.lit("")), "\n")
-
-    def cut(lines: Column, hashes: Column) -> Column:
-        def starts(at: Column) -> Column:
-            rolling = F.xxhash64(*(F.get(hashes, at - k) for k in range(1, WINDOW + 1)))
-            return ((at == 0) | (F.length(F.get(lines, at)) >= PARAGRAPH) | (F.length(F.get(lines, at - 1)) >= PARAGRAPH)
-                    | (F.pmod(rolling, F.lit(LINES)) == 0))
-
-        return F.filter(F.sequence(F.lit(0), F.size(lines) - 1), starts)
-
-    def joined(parts: Column) -> Column:
-        lines, cuts = parts["lines"], parts["cuts"]
-        return F.transform(cuts, lambda start, k: F.array_join(
-            F.slice(lines, start + 1, F.coalesce(F.get(cuts, k + 1), F.size(lines)) - start), "\n"))
-
-    # transform over a one-element array names a value that is used more than once.
-    split = F.transform(F.array(lines), lambda own: F.struct(own.alias("lines"), cut(own, F.transform(own, lambda line: F.xxhash64(line))).alias("cuts")))
-    return F.get(F.transform(split, joined), F.lit(0))
-
-
-def _without(chunks: Column, places: Column, texts: Column) -> Column:
-    """The text without the chunks whose bytes equal those of the first occurrence."""
-    return F.array_join(F.filter(chunks, lambda own, k: ~own.eqNullSafe(F.get(texts, (F.array_position(places, k) - 1).cast("int")))), "\n")
+#: A passage has so many characters, or more than so many words.
+PARAGRAPH, WORDS = 200, 50
+#: Longer words are cut into units of so many characters.
+UNIT = 8
+#: Units in a window; every passage has at least as many, and one window alone is too short to be a passage.
+WINDOW = 22
+#: Units in a gram.
+GRAM = 8
+#: From this code point on, scripts without spaces: each character is a unit.
+UNSPACED = 0x2E80
+
+_MIX, _BASE = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
+_POWERS = np.array([pow(_BASE, k + 1, 2**64) for k in range(max(UNIT, WINDOW))], np.uint64)
+
+
+def _mixed(values: np.ndarray) -> np.ndarray:
+    values = (values ^ (values >> np.uint64(32))) * _MIX
+    return values ^ (values >> np.uint64(29))
+
+
+def _units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the units start, whether each starts a word, and their hashes."""
+    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+    solid = (codes > 32) & (codes != 0xA0) & (codes != 0x3000)
+    unspaced = codes >= UNSPACED
+    word = solid.copy()
+    word[1:] &= ~solid[:-1] | unspaced[1:] | unspaced[:-1]
+    places = np.arange(len(codes))
+    within = (places - np.maximum.accumulate(np.where(word, places, 0))) % UNIT
+    starts = np.flatnonzero(solid & (word | (within == 0)))
+    if not len(starts):
+        return starts, word[starts], starts.astype(np.uint64)
+    letters = np.where(solid, _mixed(codes.astype(np.uint64) + _MIX) * _POWERS[within], np.uint64(0))
+    return starts, word[starts], _mixed(np.add.reduceat(letters, starts) + word[starts])
+
+
+def _rolling(units: np.ndarray, size: int) -> np.ndarray:
+    """The hash of every ``size`` units in a row."""
+    count = max(0, len(units) - size + 1)
+    total = np.zeros(count, np.uint64)
+    for k in range(size if count else 0):
+        total += units[k:k + count] * _POWERS[k]
+    return _mixed(total)
+
+
+def _smallest(grams: np.ndarray) -> np.ndarray:
+    """For every window, the smallest hash of its grams."""
+    size = WINDOW - GRAM + 1
+    return np.lib.stride_tricks.sliding_window_view(grams, size).min(axis=1) if len(grams) >= size else grams[:0]
+
+
+@F.pandas_udf(ArrayType(LongType()))
+def _marks(texts: pd.Series) -> pd.Series:
+    """The smallest hashes of a text's windows, as often as their grams stand in it."""
+    def marks(text: str | None) -> np.ndarray:
+        grams = _rolling(_units(text or "")[2], GRAM)
+        return grams[np.isin(grams, _smallest(grams))].view(np.int64)
+
+    return texts.map(marks, na_action=None)
+
+
+@F.pandas_udf(StructType().add("places", ArrayType(IntegerType())).add("windows", ArrayType(LongType())))
+def _windows(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
+    """Places and hashes of the windows whose smallest hash is among ``marks``."""
+    rows = []
+    for text, repeated in zip(texts, marks, strict=True):
+        units = _units(text or "")[2]
+        places = np.flatnonzero(np.isin(_smallest(_rolling(units, GRAM)), np.asarray(repeated, np.int64).view(np.uint64)))
+        rows.append((places.astype(np.int32), _rolling(units, WINDOW)[places].view(np.int64)))
+    return pd.DataFrame(rows, columns=["places", "windows"])
+
+
+def _is_passage(text: str) -> bool:
+    return len(text) >= PARAGRAPH or len(text.split()) > WORDS
+
+
+def _without_short_ends(text: str, start: int, end: int) -> tuple[int, int]:
+    """The passage without a short line at either end that only adjoins a paragraph, such as a heading."""
+    def line(at: int) -> str:
+        return text[text.rfind("\n", 0, at) + 1:(text + "\n").find("\n", at)]
+
+    cut = text.rfind("\n", start, end)
+    if cut >= 0 and not _is_passage(line(end - 1)) and _is_passage(line(cut)) and _is_passage(text[start:cut]):
+        end = cut
+    cut = text.find("\n", start, end)
+    if cut >= 0 and not _is_passage(line(start)) and _is_passage(line(cut + 1)) and _is_passage(text[cut + 1:end]):
+        start = cut + 1
+    return start, end
+
+
+def without_windows(text: str, places: np.ndarray) -> tuple[str, int]:
+    """The text without the passages that the windows at ``places`` make up, and their number."""
+    starts, word, _ = _units(text)
+    places = np.unique(places)
+    breaks = np.flatnonzero(np.diff(places) > WINDOW) + 1
+    kept, done, removed = [], 0, 0
+    for run in np.split(places, breaks):
+        first, last = int(run[0]), int(run[-1]) + WINDOW
+        while first < last and not word[first]:
+            first += 1
+        while first < last < len(starts) and not word[last]:
+            last -= 1
+        start = int(starts[first]) if first < last else 0
+        end = start + len(text[start:int(starts[last]) if last < len(starts) else len(text)].rstrip()) if first < last else 0
+        if not _is_passage(text[start:end]):
+            continue
+        start, end = _without_short_ends(text, start, end)
+        before, after = text[done:start], text[end:]
+        # One of the two gaps around the passage goes with it, so that lines stay lines.
+        if (not before or before.endswith("\n")) and after.strip():
+            end += len(after) - len(after.lstrip())
+        else:
+            before = before.rstrip()
+        kept.append(before)
+        done, removed = end, removed + 1
+    return "".join(kept) + text[done:], removed
+
+
+@F.pandas_udf(StructType().add("text", StringType()).add("removed", IntegerType()))
+def _cleaned(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([(t, 0) if p is None else without_windows(t, p) for t, p in zip(texts, places, strict=True)], columns=["text", "removed"])
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``docs`` with repeated chunks taken out of ``text``, and ``removed``, the number of chunks taken out.
-
-    The first occurrence is that of the smallest key.  Short single lines are
-    never removed.  Rows equal in key and text count as one document and are
-    treated alike; a null text stays null; a text of which nothing is left
-    becomes empty.  A column named removed is replaced.
+    """``docs`` with repeated passages taken out of ``text``, and ``removed``, the number of passages taken out.
+
+    A passage is a run of words of at least 200 characters or more than 50 words;
+    white space may differ.  Its first occurrence, that of the smallest key, stays.
+    A single short line before or after a repeated paragraph stays.  Rows equal in
+    key and text count as one document and are treated alike; a null text stays
+    null; a text of which nothing is left becomes empty.  A column named removed is
+    replaced.
     """
     own = [c for c in docs.columns if c != "removed"]
     marked = docs.select(*own, docs[key].alias("_key"), F.xxhash64(docs[text]).alias("_hash"))
-    place = F.posexplode(_chunks(F.col(text))).alias("place", "chunk")
-    long_enough = (F.length("chunk") >= PARAGRAPH) | F.trim("chunk").contains("\n")
-    placed = stored(marked.select("_key", "_hash", place).where(long_enough)
-                    .select("_key", "_hash", "place", F.xxhash64("chunk").alias("chunk_hash")).distinct(), "chunk_places")
+
+    def of_documents(table: DataFrame) -> DataFrame:
+        """The documents with their row of ``table``, whose key is (_in, _in_hash)."""
+        return marked.join(table, F.col("_key").eqNullSafe(F.col("_in")) & (F.col("_hash") == F.col("_in_hash")), "left")
+
+    same = [F.col("_key").alias("_in"), F.col("_hash").alias("_in_hash")]
+    marks = stored(marked.select("_key", "_hash", _marks(F.col(text)).alias("marks")), "passage_marks").select("_key", "_hash", F.explode("marks").alias("mark"))
+    common = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeated_marks")
+    possible = stored(marks.join(common, "mark").groupBy(*same).agg(F.collect_set("mark").alias("marks")), "possible_repeats")
+
+    hashed = of_documents(possible).where("marks IS NOT NULL").select("_key", "_hash", _windows(F.col(text), F.col("marks")).alias("w"))
+    windows = stored(hashed.select("_key", "_hash", "w.*"), "passage_windows").select("_key", "_hash", F.inline(F.arrays_zip("places", "windows")).alias("place", "window"))
     first = F.min(F.struct("_key", "_hash", "place")).alias("first")
-    repeated = stored(placed.groupBy("chunk_hash").agg(F.count("*").alias("times"), first).where("times > 1").select("chunk_hash", "first"), "repeated_chunks")
-
-    # The first occurrences with their text.
-    origins = stored(repeated.groupBy(F.col("first._key").alias("_from"), F.col("first._hash").alias("_from_hash"))
-                     .agg(F.collect_list(F.struct("first.place", "chunk_hash")).alias("wanted")), "chunk_origins")
-    sources = marked.join(origins, F.col("_key").eqNullSafe(F.col("_from")) & (F.col("_hash") == F.col("_from_hash")))
-    texts = stored(sources.select("wanted", _chunks(F.col(text)).alias("chunks")).select(F.explode("wanted").alias("w"), "chunks")
-                   .select("w.chunk_hash", F.get("chunks", F.col("w.place")).alias("text")).distinct(), "chunk_texts")
-
-    later = placed.join(repeated, "chunk_hash").where("NOT struct(_key, _hash, place) <=> first").select("_key", "_hash", "place", "chunk_hash")
-    repeats = stored(later.join(texts, "chunk_hash").groupBy(F.col("_key").alias("_in"), F.col("_hash").alias("_in_hash"))
-                     .agg(F.collect_list(F.struct("place", "text")).alias("repeats")), "repeats")
-    joined = marked.join(repeats, F.col("_key").eqNullSafe(F.col("_in")) & (F.col("_hash") == F.col("_in_hash")), "left")
-    cleaned = F.when(F.col("repeats").isNull(), F.col(text)).otherwise(_without(_chunks(F.col(text)), F.col("repeats.place"), F.col("repeats.text")))
-    return joined.withColumn(text, cleaned).select(*own, F.coalesce(F.size("repeats"), F.lit(0)).alias("removed"))
+    repeated = stored(windows.groupBy("window").agg(F.count("*").alias("times"), first).where("times > 1").select("window", "first"), "repeated_windows")
+
+    # Within one text, a repeat that overlaps the first occurrence is part of it.
+    later = F.expr(f"NOT (_key <=> first._key AND _hash = first._hash) OR place >= first.place + {WINDOW}")
+    repeats = stored(windows.join(repeated, "window").where(later).groupBy(*same).agg(F.collect_set("place").alias("repeats")), "repeats")
+    cleaned = of_documents(repeats).withColumn("_cleaned", _cleaned(F.col(text), F.col("repeats")))
+    return cleaned.withColumn(text, F.col("_cleaned.text")).select(*own, F.col("_cleaned.removed").alias("removed"))

@@ -88,6 +88,17 @@ def test_repeated_passages_go_and_first_copies_stay(spark):
     assert cleaned[2].text == "own two\nend" and cleaned[3].text == "own three\nend three"
 
 
+def test_passages_inside_lines_and_of_short_lines_go_whole(spark):
+    inside, lines = prose(60, 51), "\n".join(prose(k, 9) for k in range(70, 76))
+    texts = [(1, f"{prose(61, 30)} {inside} {prose(62, 40)}\n{lines}"), (2, f"{prose(63, 9)} {inside} {prose(64, 80)}"), (3, f"{prose(65, 20)}\n{lines}\n{prose(66, 20)}"),
+             (4, " ".join(inside.split()[:20])), (5, "again and " * 200)]
+    cleaned = {r.doc_id: r for r in line_dedup.remove_repeated_passages(table(spark, texts)).collect()}
+    assert cleaned[1].text == texts[0][1] and cleaned[4].text == texts[3][1]
+    assert cleaned[2].text == f"{prose(63, 9)} {prose(64, 80)}" and cleaned[2].removed == 1
+    assert cleaned[3].text == f"{prose(65, 20)}\n{prose(66, 20)}"
+    assert cleaned[5].text.startswith("again and again and")
+
+
 def test_mixing_reaches_target_weights(spark):
     docs = table(spark, [(k, "t") for k in range(4000)]).selectExpr("doc_id", "text", "CASE WHEN doc_id < 3000 THEN 'a' WHEN doc_id < 3900 THEN 'b' END source", "'x' copy")
     weights = spark.createDataFrame([("a", 1.0), (None, 1.0)], "source string, weight double")
