@@ -35,6 +35,34 @@ def updated_model(start: np.ndarray, move: np.ndarray, emit: np.ndarray, counts:
     return HiddenMarkov(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0))
 
 
+def model_from_pairs(pairs: np.ndarray, classes: np.ndarray, counts: np.ndarray, states: int, starts: int = 4, most: int = 500) -> HiddenMarkov:
+    """The model that best explains how often symbols of one class follow those of another.
+
+    Expectation maximisation on the table of pairs is cheap, so it runs from several
+    random starts and long enough to leave the plateau on which all states are alike.
+    """
+    total, best, chosen = max(1.0, pairs.sum()), -np.inf, None
+    for seed in range(starts):
+        noise = np.random.default_rng(seed)
+        joint = noise.dirichlet(np.ones(states * states)).reshape(states, states)
+        emit = noise.dirichlet(np.ones(len(pairs)), states).T
+        for _ in range(most):
+            expected = emit @ joint @ emit.T + 1e-300
+            ratio = pairs / total / expected
+            left, right = emit * (ratio @ emit @ joint.T), emit * (ratio.T @ emit @ joint)
+            joint = joint * (emit.T @ ratio @ emit) + 1e-12
+            emit = left + right + 1e-12
+            joint, emit = joint / joint.sum(), emit / emit.sum(axis=0)
+        log = (pairs * np.log(emit @ joint @ emit.T + 1e-300)).sum()
+        if log > best:
+            best, chosen = log, (joint, emit)
+    joint, emit = chosen
+    # Within a class, symbols share its probability by their counts.
+    own = np.maximum(counts, 1e-3)
+    spread = emit[classes] * (own / np.bincount(classes, own, len(pairs))[classes])[:, None]
+    return updated_model(joint.sum(axis=1), joint * total, spread * joint.sum(axis=1) * total, counts)
+
+
 def _packed(sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Order by falling length; symbols step by step; where each step begins."""
     lengths = np.array([len(s) for s in sequences])
@@ -72,8 +100,13 @@ def log_likelihoods(model: HiddenMarkov, sequences: list[np.ndarray]) -> np.ndar
 
 def expected_counts(model: HiddenMarkov, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Expected numbers of starts, moves and emissions (Baum-Welch) over non-empty sequences."""
+    return expected_counts_and_log(model, sequences)[:3]
+
+
+def expected_counts_and_log(model: HiddenMarkov, sequences: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, float]:
+    """The expected counts, and the natural logarithm of the sequences' probability."""
     _, flat, begins = _packed(sequences)
-    _, states, scales = _forward(model, flat, begins, keep=True)
+    logs, states, scales = _forward(model, flat, begins, keep=True)
     move, later = np.zeros_like(model.move), None
     for t in range(len(begins) - 2, -1, -1):
         a, b = begins[t], begins[t + 1]
@@ -84,7 +117,7 @@ def expected_counts(model: HiddenMarkov, sequences: list[np.ndarray]) -> tuple[n
         later = beta * model.emit[flat[a:b]] / scales[a:b, None]
         states[a:b] *= beta  # now the probability of each state given the whole sequence
     emit = np.stack([np.bincount(flat, states[:, k], len(model.emit)) for k in range(states.shape[1])], axis=1)
-    return states[:begins[1]].sum(axis=0), move * model.move, emit
+    return states[:begins[1]].sum(axis=0), move * model.move, emit, float(logs.sum())
 
 
 def in_batches(sequences: list[np.ndarray], symbols: int) -> list[np.ndarray]:

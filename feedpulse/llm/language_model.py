@@ -20,14 +20,18 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.hidden_markov import (HiddenMarkov, expected_counts, in_batches, initial_model, log_likelihoods,
-                                         updated_model)
+from feedpulse.llm.hidden_markov import (HiddenMarkov, expected_counts_and_log, in_batches, log_likelihoods,
+                                         model_from_pairs, updated_model)
 from feedpulse.llm.tables import stored
 
 #: Words that are symbols of their own; with the end and the rare symbol they fit 16 bits.
 FREQUENT = 50_000
-STATES, ROUNDS = 4, 3
+STATES = 4
 END, RARE = 0, 1
+#: Training ends when the mean log-likelihood of a token has gained less than this in each of so many rounds in a row.
+LEAST_GAIN, STILL_ROUNDS = 1e-4, 3
+#: Symbols whose neighbours are counted for the first model; the others count as one.
+NEIGHBOURS = 500
 #: In training, longer texts are cut into sequences of so many tokens; scores are always those of whole texts.
 TRAINING_LENGTH = 2048
 #: Tokens handled side by side, which bounds a task's memory.
@@ -65,18 +69,30 @@ def _encoded(batches: Iterator[pd.DataFrame], frequent: dict[bytes, int], logs:
 
 
 def _expected(batches: Iterator[pd.DataFrame], model: HiddenMarkov) -> Iterator[pd.DataFrame]:
-    """One row per symbol, then one per state's moves, then one for the starts."""
-    total = np.zeros((len(model.emit) + len(model.start) + 1, len(model.start)))
+    """One row per symbol, then one per state's moves, then one for the starts and one for the log-likelihood."""
+    total = np.zeros((len(model.emit) + len(model.start) + 2, len(model.start)))
     for batch in batches:
         whole = [np.frombuffer(s, np.uint16) for s in batch["symbols"]]
         pieces = [s[k:k + TRAINING_LENGTH] for s in whole for k in range(0, len(s), TRAINING_LENGTH)]
         for chosen in in_batches(pieces, BATCH_TOKENS):
-            start, move, emit = expected_counts(model, [pieces[k] for k in chosen])
-            total += np.concatenate([emit, move, start[None]])
+            start, move, emit, log = expected_counts_and_log(model, [pieces[k] for k in chosen])
+            total += np.concatenate([emit, move, start[None], np.full_like(start, log)[None]])
     used = np.flatnonzero(total.any(axis=1))
     yield pd.DataFrame(total[used], columns=[f"s{k}" for k in range(total.shape[1])]).assign(row=used)
 
 
+def _pairs(batches: Iterator[pd.DataFrame], classes: np.ndarray) -> Iterator[pd.DataFrame]:
+    """How often a symbol of one class follows one of another."""
+    size = int(classes.max()) + 1
+    total = np.zeros(size * size, np.int64)
+    for batch in batches:
+        for symbols in batch["symbols"]:
+            own = classes[np.frombuffer(symbols, np.uint16)]
+            np.add.at(total, own[:-1] * size + own[1:], 1)
+    used = np.flatnonzero(total)
+    yield pd.DataFrame({"pair": used, "n": total[used]})
+
+
 def _scored(batches: Iterator[pd.DataFrame], model: HiddenMarkov) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sequences = [np.frombuffer(s, np.uint16) for s in batch["symbols"]]
@@ -95,16 +111,34 @@ def frequent_words(counts: DataFrame, most: int) -> DataFrame:
     return counts.where(level >= sizes[within - 1]["level"]) if within else counts.limit(0)
 
 
-def train(encoded: DataFrame, counts: np.ndarray, states: int = STATES, rounds: int = ROUNDS) -> HiddenMarkov:
-    """Baum-Welch over all rows of ``encoded``: tasks add up expected counts, and their sums, one row per symbol, give the next model."""
-    model = initial_model(counts, states)
+def first_model(encoded: DataFrame, counts: np.ndarray, states: int) -> HiddenMarkov:
+    """A model whose states already differ, from the neighbours of the most frequent symbols."""
+    size = min(NEIGHBOURS, len(counts))
+    classes = np.full(len(counts), size, np.int64)
+    classes[np.argsort(-counts, kind="stable")[:size]] = np.arange(size)
+    found = encoded.select("symbols").mapInPandas(partial(_pairs, classes=classes), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    pairs = np.zeros((size + 1) ** 2)
+    pairs[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy()
+    return model_from_pairs(pairs.reshape(size + 1, size + 1), classes, counts, states)
+
+
+def train(encoded: DataFrame, counts: np.ndarray, states: int = STATES) -> HiddenMarkov:
+    """Baum-Welch over all rows of ``encoded`` until their likelihood stops rising.
+
+    Tasks add up expected counts, and their sums, one row per symbol, give the next model.
+    """
+    model = first_model(encoded, counts, states)
     columns = [f"s{k}" for k in range(states)]
-    for _ in range(rounds):
+    before, still = -math.inf, 0
+    while still < STILL_ROUNDS:
         partial_counts = encoded.select("symbols").mapInPandas(partial(_expected, model=model), ", ".join(f"{c} double" for c in columns) + ", row bigint")
         summed = partial_counts.groupBy("row").agg(*(F.sum(c).alias(c) for c in columns)).toPandas()
-        total = np.zeros((len(counts) + states + 1, states))
+        total = np.zeros((len(counts) + states + 2, states))
         total[summed["row"].to_numpy(np.int64)] = summed[columns].to_numpy()
-        model = updated_model(total[-1], total[len(counts):-1], total[:len(counts)], counts)
+        now = total[-1, 0] / max(1.0, counts.sum())
+        still = 0 if now - before >= LEAST_GAIN else still + 1
+        before = now
+        model = updated_model(total[-2], total[len(counts):-2], total[:len(counts)], counts)
     return model
 
 

@@ -129,6 +129,14 @@ def test_hidden_markov_likelihoods_are_exact_and_training_raises_them():
     assert now > 0.5 * 161 * math.log(0.5)
 
 
+def test_default_training_gains_on_held_out_ordered_text(spark):
+    # Made-up texts whose words take turns from four classes.
+    made_up = random.Random(3)
+    texts = [(k, " ".join(f"{'abcd'[(k + at) % 4]}{made_up.randrange(100)}" for at in range(200))) for k in range(300)]
+    rows = [r for r in language_model.score_texts(table(spark, texts)).collect() if r.held_out]
+    assert sum(r.score - r.unigram_score for r in rows) / sum(r.n_tokens for r in rows) > 0.4
+
+
 def test_text_scores_on_odd_rows(spark):
     texts = [(k, prose(k, 30)) for k in range(40)] + [(50, None), (50, ""), (None, "unseen words")]
     for frequent in (20, 50_000):
