@@ -2,14 +2,16 @@
 
 E-mail addresses, IP addresses, payment cards and phone numbers found by their
 form are the seeds.  The two words before a seed are a lexical pattern.  Spark
-scores the graph of patterns and instances in rounds: a pattern is as good as the
-share of its instances that are trusted, and an instance is as good as its best
-pattern.  Patterns of high confidence then mark identifiers of unknown form, such
+scores the graph of patterns and instances in rounds, until no pattern is added: a
+pattern's confidence is the share of its instances that are trusted, an instance is
+as good as its best pattern, and the more trusted instances a pattern has, the more
+unknown ones it may have as well.  Accepted patterns then mark identifiers of unknown form, such
 as customer numbers, wherever they stand in the same context.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections.abc import Iterator
 
@@ -20,10 +22,11 @@ from pyspark.sql import functions as F
 from feedpulse.llm.tables import stored
 
 KINDS = ("email", "ip", "card", "phone")
-#: A pattern needs so many different trusted instances, and such a share of all its instances.
+#: A pattern needs so many different trusted instances, and with no more than these such a share of all its instances.
 LEAST_SUPPORT = 5
 LEAST_CONFIDENCE = 0.9
-ROUNDS = 2
+#: The least confidence times logarithm of the support: with more support, a smaller share is enough.
+LEAST_SCORE = LEAST_CONFIDENCE * math.log2(LEAST_SUPPORT)
 
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
@@ -99,18 +102,25 @@ def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                        for t, spans in zip(batch["_text"], known, strict=True)])
 
 
-def confident_contexts(edges: DataFrame, rounds: int = ROUNDS) -> DataFrame:
-    """Contexts of high confidence from the graph of (context, instance, seed), each edge once."""
+def confident_contexts(edges: DataFrame) -> DataFrame:
+    """Contexts of high confidence from the graph of (context, instance, seed), each edge once.
+
+    A context keeps the confidence with which it was accepted, so that it does not
+    raise its own through the instances it adds.
+    """
+    edges = stored(edges, "context_graph")
     trusted = edges.select("context", "instance", F.col("seed").cast("double").alias("score"))
-    for k in range(rounds):
-        good = (trusted.groupBy("context").agg(F.avg("score").alias("confidence"), F.sum("score").alias("support"))
-                .where((F.col("confidence") >= LEAST_CONFIDENCE) & (F.col("support") >= LEAST_SUPPORT)))
-        good = stored(good, "contexts")
-        if k + 1 < rounds:
-            gained = (edges.join(good, "context").groupBy("instance").agg(F.max("confidence").alias("gained")))
-            trusted = edges.join(gained, "instance", "left").select(
-                "context", "instance", F.greatest(F.col("seed").cast("double"), F.coalesce("gained", F.lit(0.0))).alias("score"))
-    return good.select("context", "confidence")
+    good = None
+    while True:
+        scored = trusted.groupBy("context").agg(F.avg("score").alias("confidence"), F.sum("score").alias("support"))
+        added = scored.where((F.col("support") >= LEAST_SUPPORT) & (F.col("confidence") * F.log2("support") >= LEAST_SCORE - 1e-9)).select("context", "confidence")
+        added = stored(added if good is None else added.join(good, "context", "left_anti"), "contexts")
+        good, done = added if good is None else good.union(added), added.isEmpty()
+        if done:
+            return good
+        gained = stored(edges.join(good, "context").groupBy("instance").agg(F.max("confidence").alias("gained")), "trusted_instances")
+        trusted = edges.join(gained, "instance", "left").select(
+            "context", "instance", F.greatest(F.col("seed").cast("double"), F.coalesce("gained", F.lit(0.0))).alias("score"))
 
 
 def find_personal_data(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:

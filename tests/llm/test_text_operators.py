@@ -91,6 +91,16 @@ def test_contexts_discover_unseen_identifiers(spark):
     assert not found[100].learned and not found[None].known and len(found[12].known) == 1
 
 
+def test_well_supported_contexts_keep_many_unseen_identifiers(spark):
+    # Invented identifiers: each context shares its unseen ones with the next context.
+    groups = [("customer contact", "e", 400, True), ("customer contact", "n", 100, False), ("account number", "n", 100, False),
+              ("account number", "m", 40, False), ("order by", "m", 40, False), ("order by", "k", 1, False),
+              ("in the", "y", 300, False), ("in the", "e", 6, True)]
+    edges = [(context, f"{name}{k}", seed) for context, name, size, seed in groups for k in range(size)]
+    found = personal_data.confident_contexts(spark.createDataFrame(edges, "context string, instance string, seed boolean")).collect()
+    assert sorted(r.context for r in found) == ["account number", "customer contact", "order by"]
+
+
 def test_license_places_and_containment(spark):
     filler = "word " * 70
     texts = [(1, filler + "Under the\nMIT license. " + filler + "under the mit license"), (2, None), (3, ""), (None, "CC BY-NC 4.0"),
