@@ -2,8 +2,9 @@
 
 Every document is repeated a Poisson-distributed number of times whose mean is
 its source's target rows over its actual rows.  The number comes from inverting
-the distribution at a uniform value hashed from the document's key and a seed,
-so a rerun or a lost executor gives the same corpus.
+the distribution at a uniform value hashed from the whole row, its number among
+equal rows and a seed, so a rerun or a lost executor gives the same corpus, and rows
+that share a key are drawn apart.
 """
 
 from __future__ import annotations
@@ -43,22 +44,37 @@ def with_thresholds(rates: DataFrame) -> DataFrame:
         aggregate(cdf, array(0D), (a, p) -> a || array(element_at(a, -1) + p))""")).withColumn("cdf", F.expr("slice(cdf, 2, size(cdf))"))
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``_row_hash``, a hash of the row, and ``_number``, which counts equal rows from 0.
+
+    Equal rows are counted and written out again, so that many of them need not meet in one task.
+    """
+    own = docs.columns
+    hashed = docs.withColumn("_row_hash", F.xxhash64(*(F.struct(F.col(c).isNull(), c) for c in own)))
+    shared = stored(hashed.groupBy("_row_hash").count().where("count > 1").select("_row_hash"), "shared_row_hashes")
+    equal = hashed.join(shared, "_row_hash", "left_semi").groupBy(*own, "_row_hash").agg(F.count("*").alias("_times"))
+    return hashed.join(shared, "_row_hash", "left_anti").select(*own, "_row_hash", F.lit(0).cast("bigint").alias("_number")).union(
+        equal.select(*own, "_row_hash", F.explode(F.expr("sequence(0L, _times - 1)")).alias("_number")))
+
+
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id", source: str = "source",
                 rows: int | None = None, seed: int = 0) -> DataFrame:
     """``docs`` repeated to the target weights and shuffled globally, with ``copy`` counting a row's repetitions from 0.
 
     ``weights`` has source and weight; without it, shares are flattened.  A null
-    source is a source of its own; sources without a weight get no rows.  Rows
-    with equal keys are repeated equally often.  A column named copy is replaced.
+    source is a source of its own; sources without a weight get no rows.  Each row
+    is drawn for itself, also where keys are null or repeated.  A column named copy
+    is replaced.
     """
     own = [c for c in docs.columns if c != "copy"]
     rates = repetition_rates(docs, flattened_weights(docs, source) if weights is None else weights, source, rows)
     thresholds = stored(with_thresholds(rates.where("rate > 0")), "source_thresholds").select(F.col("source").alias("_source"), "cdf")
     # 53 hashed bits make a uniform value in [0, 1).
-    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("repeat"), docs[key]), 11) * F.lit(2.0**-53)
-    drawn = docs.select(*own, uniform.alias("_uniform")).join(thresholds, F.col(source).eqNullSafe(F.col("_source")))
+    identity = [F.col(key), F.col("_row_hash"), F.col("_number")]
+    uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("repeat"), *identity), 11) * F.lit(2.0**-53)
+    drawn = _numbered(docs.select(*own)).select("*", uniform.alias("_uniform")).join(thresholds, F.col(source).eqNullSafe(F.col("_source")))
     times = F.size(F.filter("cdf", lambda c: c <= F.col("_uniform")))
-    copies = drawn.select(*own, times.alias("_times")).where("_times > 0").select(
-        *own, F.explode(F.expr("sequence(0, _times - 1)")).alias("copy"))
-    order = F.xxhash64(F.lit(seed), F.lit("shuffle"), F.col(key), F.col("copy"))
-    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order")
+    copies = drawn.select(*own, "_row_hash", "_number", times.alias("_times")).where("_times > 0").select(
+        *own, "_row_hash", "_number", F.explode(F.expr("sequence(0, _times - 1)")).alias("copy"))
+    order = F.xxhash64(F.lit(seed), F.lit("shuffle"), *identity, F.col("copy"))
+    return copies.withColumn("_order", order).repartition("_order").sortWithinPartitions("_order").drop("_order", "_row_hash", "_number")

@@ -111,6 +111,14 @@ def test_mixing_reaches_target_weights(spark):
     assert source_mixing.mix_sources(docs.limit(0)).count() == 0
 
 
+def test_rows_that_share_a_key_are_drawn_apart(spark):
+    docs = table(spark, [(None, f"t{k}") for k in range(1000)] + [(7, "same")] * 1000)
+    mixed = source_mixing.mix_sources(docs, rows=1000)
+    counts = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    assert all(abs(counts.get(k, 0) - 500) < 5 * 500**0.5 for k in (None, 7))
+    assert mixed.columns == [*docs.columns, "copy"]
+
+
 def test_hidden_markov_likelihoods_are_exact_and_training_raises_them():
     random_ = np.random.default_rng(1)
     model = initial_model(np.array([5.0, 3.0, 2.0]), 2)
