@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedpulse.llm import (decontamination, language_model, license_scan, line_dedup, near_duplicates, personal_data,
-                           quality_rules, secret_scan, sharding, source_mixing)
+from feedpulse.llm import (decontamination, importance_resampling, language_model, license_scan, line_dedup, near_duplicates,
+                           packing, personal_data, quality_rules, secret_scan, sharding, source_mixing)
 from feedpulse.llm.spans import count_kind, span_list
 from feedpulse.llm.tables import read_benchmark, read_documents
 
@@ -91,3 +91,15 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
 def text_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of each document under word frequencies and under the hidden Markov model."""
     return language_model.score_texts(read_documents(spark, root)).withColumnRenamed("unigram_score", "base_score")
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Each document's weight towards the benchmark's distribution of words, and its rank if it is drawn."""
+    return importance_resampling.score_documents(read_documents(spark, root), read_benchmark(spark, root))
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizer: str | None = None) -> DataFrame:
+    """Each piece of the tokenized documents with its place in the training sequences."""
+    pieces = packing.token_pieces(read_documents(spark, root), tokenizer or packing.default_tokenizer())
+    # The sequences are planned on the lengths; the tokens themselves needn't move for that.
+    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
