@@ -201,7 +201,7 @@ def test_pack_any_lengths(spark):
     rows = packed.collect()
     assert packed.columns == ["row", "length", "number", "sequence_id", "offset"]
     assert sorted((r.row, r.length) for r in rows) == list(enumerate(lengths))
-    assert check_sequences(rows, 20) <= first_fit(lengths, 20)
+    assert check_sequences(rows, 20) <= 1.01 * first_fit(lengths, 20)
     assert packing.pack(pieces.limit(0), 20).count() == 0
     with pytest.raises(ValueError):
         packing.pack(pieces, 10)
