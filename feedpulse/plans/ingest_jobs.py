@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import utc_date
 from feedpulse.operators import validation
-from feedpulse.session import run_dir
+from feedpulse.session import run_dir, stored
 from feedpulse.sources.tables import read_feed, read_messages, read_tsv_extracts
-from feedpulse.sources.tsv import parse_extracts
+from feedpulse.sources.tsv import parse_extracts, split_typed, typed_lines
 
 
 @dataclass
@@ -64,6 +64,10 @@ def message_actions_validation(spark: SparkSession, root: str, target: str | Non
     return validate_messages(spark, root).stored(target or run_dir(spark, "message_actions_validation"))
 
 
+#: Responses that share a partition of the ledger.
+RESPONSES = 1000
+
+
 @dataclass
 class ExtractLoad:
     """Typed rows and quarantined lines of a batch of export responses."""
@@ -73,24 +77,48 @@ class ExtractLoad:
     def append_to(self, target: str) -> DataFrame:
         """Add typed rows to the feed action store and bad lines to the quarantine, and return the stored rows.
 
-        The store is partitioned by UTC date, the quarantine by reason.
+        The store is partitioned by UTC date, the quarantine by reason.  A ledger
+        beside them lists the responses of all loads.  Only lines of responses
+        listed before, that is of re-delivered or partly loaded ones, are compared
+        with stored lines, and only with those of the same dates or reasons.
         """
-        _append_new(self.quarantine, os.path.join(target, "quarantine"), "reason")
+        known = enter_responses(self.rows, self.quarantine, os.path.join(target, "responses"))
+        _append_new(self.quarantine, known, os.path.join(target, "quarantine"), "reason")
         dated = self.rows.withColumn("event_date", utc_date("time"))
-        return _append_new(dated, os.path.join(target, "feed_actions"), "event_date").select(*self.rows.columns)
+        return _append_new(dated, known, os.path.join(target, "feed_actions"), "event_date").select(*self.rows.columns)
 
 
-def _append_new(rows: DataFrame, store: str, partition: str) -> DataFrame:
+def enter_responses(rows: DataFrame, quarantine: DataFrame, ledger: str) -> DataFrame:
+    """List the responses of this load in the ledger; returns those that it held before.
+
+    They are listed before their lines are stored, so a load that stops in between is
+    compared with the store when it runs again.
+    """
+    batch = F.floor(F.col("extract_id") / RESPONSES).cast("bigint").alias("batch")
+    loaded = stored(rows.select("extract_id").union(quarantine.select("extract_id")).distinct().select("extract_id", batch), "responses")
+    entries = rows.sparkSession.read.schema(loaded.schema)
+    rows.sparkSession.createDataFrame([], loaded.schema).write.mode("ignore").partitionBy("batch").parquet(ledger)
+    first, last = loaded.agg(F.min("batch"), F.max("batch")).first()
+    near = entries.parquet(ledger).where(F.col("batch").between(first, last)).select("extract_id")
+    known = stored(near.join(loaded, "extract_id", "left_semi").distinct(), "known_responses")
+    loaded.join(known, "extract_id", "left_anti").write.mode("append").partitionBy("batch").parquet(ledger)
+    return known
+
+
+def _append_new(rows: DataFrame, known: DataFrame, store: str, partition: str) -> DataFrame:
     """Append the lines that ``store`` lacks, and return all that it holds.
 
-    A re-delivered response, or a load repeated after a failure, so adds no line twice.
+    Lines of responses other than the ``known`` ones cannot be stored yet.
     """
-    spark, stored = rows.sparkSession, rows.sparkSession.read.schema(rows.schema)
+    spark, reader = rows.sparkSession, rows.sparkSession.read.schema(rows.schema)
     spark.createDataFrame([], rows.schema).write.mode("ignore").partitionBy(partition).parquet(store)
-    known = stored.parquet(store).select(F.col("extract_id").alias("_extract"), F.col("line_no").alias("_line"))
-    same = F.col("extract_id").eqNullSafe(F.col("_extract")) & F.col("line_no").eqNullSafe(F.col("_line"))
-    rows.join(known, same, "left_anti").write.mode("append").partitionBy(partition).parquet(store)
-    return stored.parquet(store)
+    # At most one value per date or reason.
+    places = [r[0] for r in rows.join(known, "extract_id", "left_semi").select(partition).distinct().collect()]
+    if places:
+        earlier = reader.parquet(store).where(F.col(partition).isin(places)).join(known, "extract_id", "left_semi")
+        rows = rows.join(earlier.select("extract_id", "line_no"), ["extract_id", "line_no"], "left_anti")
+    rows.write.mode("append").partitionBy(partition).parquet(store)
+    return reader.parquet(store)
 
 
 def load_extracts(spark: SparkSession, root: str) -> ExtractLoad:
@@ -100,9 +128,10 @@ def load_extracts(spark: SparkSession, root: str) -> ExtractLoad:
 def tsv_extract_load(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Append the valid lines of raw export responses to the feed action store under ``target`` and return the store.
 
-    Malformed lines go to the quarantine beside it.
+    Malformed lines go to the quarantine beside it.  The raw lines are read and parsed once.
     """
-    return load_extracts(spark, root).append_to(target or run_dir(spark, "tsv_extract_load"))
+    parsed = stored(typed_lines(read_tsv_extracts(spark, root)), "typed_lines")
+    return ExtractLoad(*split_typed(parsed)).append_to(target or run_dir(spark, "tsv_extract_load"))
 
 
 def feed_validation_reasons(spark: SparkSession, root: str) -> DataFrame:

@@ -45,11 +45,10 @@ def _parse_int(raw: Column, kind: str) -> tuple[Column, Column]:
     return F.when(~is_null, value), ok
 
 
-def parse_extracts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw lines into (typed rows, quarantined lines).
+def typed_lines(lines: DataFrame) -> DataFrame:
+    """Every data line once: extract_id, line_no, the ten feed fields typed as in the feed log, line and reason.
 
-    Typed rows: extract_id, line_no and the ten feed fields typed as in the
-    feed log.  Quarantine: extract_id, line_no, line and reason.
+    A malformed line has the first reason that applies and no fields, any other no line and no reason.
     """
     # Re-delivered responses repeat whole lines under the same (extract_id, line_no),
     # so a hash-aggregated distinct over the three columns loads each line once.
@@ -83,8 +82,17 @@ def parse_extracts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     staged = joined.withColumn("_reason", reason)
 
     types = {f.name: f.dataType for f in FEED_ACTIONS.fields}
-    good = staged.where(F.col("_reason").isNull()).select(
-        "extract_id", "line_no", *[typed[n].cast(types[n]).alias(n) for n in FEED_FIELDS])
-    bad = staged.where(F.col("_reason").isNotNull()).select(
-        "extract_id", "line_no", "line", F.col("_reason").alias("reason"))
-    return good, bad
+    good = F.col("_reason").isNull()
+    return staged.select("extract_id", "line_no", *[F.when(good, typed[n]).cast(types[n]).alias(n) for n in FEED_FIELDS],
+                         F.when(~good, F.col("line")).alias("line"), F.col("_reason").alias("reason"))
+
+
+def split_typed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of :func:`typed_lines` as (typed rows, quarantined lines with their reason)."""
+    return (parsed.where("reason IS NULL").select("extract_id", "line_no", *FEED_FIELDS),
+            parsed.where("reason IS NOT NULL").select("extract_id", "line_no", "line", "reason"))
+
+
+def parse_extracts(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split raw lines into (typed rows, quarantined lines)."""
+    return split_typed(typed_lines(lines))
