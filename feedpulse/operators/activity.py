@@ -98,13 +98,15 @@ def latest_sender_profile(messages: DataFrame) -> DataFrame:
 
 
 def message_activity(messages: DataFrame, first: dt.date | str, last: dt.date | str | None = None,
-                     keep: str = "both") -> DataFrame:
+                     keep: str = "both", profiles: DataFrame | None = None) -> DataFrame:
     """Sent and received measures per (day, user) with the sender profile.
 
     ``keep='both'`` keeps only users who both sent and received that day, which
     matches the stored cube history; ``keep='all'`` keeps everyone
     who sent or received, zero-filling the missing side and falling back to the
     user's latest profile over all history for attributes missing that day.
+    ``profiles`` holds those latest profiles; without it they are found in the
+    whole of ``messages``.
     """
     if keep not in ("both", "all"):
         raise ValueError("keep must be 'both' or 'all'")
@@ -114,7 +116,7 @@ def message_activity(messages: DataFrame, first: dt.date | str, last: dt.date |
     how = "inner" if keep == "both" else "full"
     joined = sent.join(received, ["event_date", "user_id"], how)
     if keep == "all":
-        history = latest_sender_profile(messages).select(
+        history = (latest_sender_profile(messages) if profiles is None else profiles).select(
             "user_id", *[F.col(a).alias(f"hist_{a}") for a in PROFILE_ATTRS])
         joined = joined.join(history, "user_id", "left")
         attrs = [F.coalesce(F.col(a), F.col(f"hist_{a}")).alias(a) for a in PROFILE_ATTRS]
@@ -135,15 +137,15 @@ def feed_user_totals(feed: DataFrame, first, last=None) -> DataFrame:
 
 
 def user_day_activity(feed: DataFrame, messages: DataFrame, first: dt.date | str,
-                      last: dt.date | str | None = None, keep: str = "both") -> DataFrame:
+                      last: dt.date | str | None = None, keep: str = "both", profiles: DataFrame | None = None) -> DataFrame:
     """One row per active user and day: feed likes and views plus message activity.
 
     Attributes come from the user's latest feed row of the day, else from the
-    message activity.  Users who only messaged count under ``keep`` as in
-    :func:`message_activity`.  A changed profile never multiplies counts.
+    message activity.  Users who only messaged count under ``keep`` and take
+    ``profiles`` as in :func:`message_activity`.  A changed profile never multiplies counts.
     """
     fed = feed_user_totals(feed, first, last)
-    msg = message_activity(messages, first, last, keep=keep).select(
+    msg = message_activity(messages, first, last, keep=keep, profiles=profiles).select(
         "event_date", "user_id", *[F.col(a).alias(f"msg_{a}") for a in PROFILE_ATTRS],
         *MESSAGE_MEASURES)
     joined = fed.join(msg, ["event_date", "user_id"], "full")

@@ -13,6 +13,8 @@ partition.  Instead:
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,3 +39,23 @@ def latest_attributes(rows: DataFrame, keys, attrs, measures: dict[str, Column]
 def flag(predicate: Column) -> Column:
     """1 where the predicate holds, else 0 (a measure for :func:`latest_attributes`)."""
     return F.when(predicate, F.lit(1)).otherwise(F.lit(0))
+
+
+def dated_attributes(rows: DataFrame, key: str, attrs, time_col: str = "time") -> DataFrame:
+    """Per ``key``: the latest non-null value of each attribute as ``<attr>`` and its time as ``<attr>_time``.
+
+    Such tables can be merged: see :func:`merge_dated`.
+    """
+    profiles = rows.groupBy(key, *attrs).agg(F.max(time_col).alias("_t"))
+    return _latest_dated(profiles.select(key, *[F.when(F.col(a).isNotNull(), F.struct(F.col("_t"), F.col(a).alias("_v"))).alias(a) for a in attrs]), key, attrs)
+
+
+def merge_dated(tables: list[DataFrame], key: str, attrs) -> DataFrame:
+    """The latest values over all ``tables`` of :func:`dated_attributes`, in any order and however often one is given."""
+    rows = [t.select(key, *[F.when(F.col(a).isNotNull(), F.struct(F.col(f"{a}_time").alias("_t"), F.col(a).alias("_v"))).alias(a) for a in attrs]) for t in tables]
+    return _latest_dated(reduce(DataFrame.unionByName, rows), key, attrs)
+
+
+def _latest_dated(rows: DataFrame, key: str, attrs) -> DataFrame:
+    latest = rows.groupBy(key).agg(*[F.max(a).alias(a) for a in attrs])
+    return latest.select(key, *[F.col(a)["_v"].alias(a) for a in attrs], *[F.col(a)["_t"].alias(f"{a}_time") for a in attrs])

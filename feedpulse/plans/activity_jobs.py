@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedpulse.operators import activity, cube, retention
 from feedpulse.plans.defaults import CUBE_DAY
+from feedpulse.plans.profile_jobs import merge_senders
 from feedpulse.sources.tables import read_feed, read_messages
 
 
@@ -39,9 +40,17 @@ def message_activity(spark: SparkSession, root: str, day=CUBE_DAY) -> DataFrame:
     return activity.message_activity(read_messages(spark, root), day, keep="both")
 
 
-def message_activity_all(spark: SparkSession, root: str, day=CUBE_DAY) -> DataFrame:
-    """Everyone who sent or received on the day, missing side zero."""
-    return activity.message_activity(read_messages(spark, root), day, keep="all")
+def _sender_profiles(spark: SparkSession, root: str, day, profiles: str | None) -> DataFrame | None:
+    return None if profiles is None else merge_senders(read_messages(spark, root), profiles, day)
+
+
+def message_activity_all(spark: SparkSession, root: str, day=CUBE_DAY, profiles: str | None = None) -> DataFrame:
+    """Everyone who sent or received on the day, missing side zero.
+
+    ``profiles`` is the folder of the senders' latest profiles.  The day is merged
+    into them and no other day of the log is read; without it the whole log is.
+    """
+    return activity.message_activity(read_messages(spark, root), day, keep="all", profiles=_sender_profiles(spark, root, day, profiles))
 
 
 def user_day_activity(spark: SparkSession, root: str, day=CUBE_DAY, keep: str = "both") -> DataFrame:
@@ -69,9 +78,11 @@ def daily_cube(spark: SparkSession, root: str, day=CUBE_DAY) -> DataFrame:
     return cube.daily_cube(user_day_activity(spark, root, day))
 
 
-def daily_cube_all(spark: SparkSession, root: str, day=CUBE_DAY) -> DataFrame:
-    """The day's cube counting every active user; NULL attributes under 'unknown'."""
-    return cube.daily_cube(user_day_activity(spark, root, day, keep="all"), null_label=cube.UNKNOWN_LABEL)
+def daily_cube_all(spark: SparkSession, root: str, day=CUBE_DAY, profiles: str | None = None) -> DataFrame:
+    """The day's cube counting every active user; NULL attributes under 'unknown'.  ``profiles`` as in :func:`message_activity_all`."""
+    users = activity.user_day_activity(read_feed(spark, root), read_messages(spark, root), day, keep="all",
+                                       profiles=_sender_profiles(spark, root, day, profiles))
+    return cube.daily_cube(users, null_label=cube.UNKNOWN_LABEL)
 
 
 def user_retention(spark: SparkSession, root: str) -> DataFrame:
