@@ -76,19 +76,23 @@ def bucket_stream(spark: SparkSession, log: str, path: str, lateness: str = LATE
             .select(F.col("m.metric").alias("metric"), "ts", F.col("m.value").alias("value"), "rows"))
 
 
-def late_rows(spark: SparkSession, feed_path: str, messages_path: str, target: str) -> DataFrame:
+def late_rows(spark: SparkSession, feed_path: str, messages_path: str, target: str, lateness: str = LATENESS) -> DataFrame:
     """Rows per log and day that closed buckets lack because they came too late.
 
-    Everything up to a log's last emitted bucket is closed, so the count follows
-    from the log and the stored buckets, however often the job was restarted.
+    Once the queries have read a log, every bucket that ended ``lateness`` before its
+    greatest time is closed, emitted or not.  So the count follows from the log and the
+    stored buckets, however often the job was restarted.
     """
-    emitted = (_stored(spark, target).groupBy("log", "ts").agg(F.max("rows").alias("counted")))
-    last = emitted.groupBy("log").agg(F.max("ts").alias("last"))
+    emitted = _stored(spark, target).groupBy("log", "ts").agg(F.max("rows").alias("counted"))
     read = [spark.read.schema(schema).parquet(path).where("user_id IS NOT NULL")
-            .groupBy(F.lit(log).alias("log"), floor_to_seconds("time", BUCKET_SECONDS).alias("ts")).agg(F.count("*").alias("rows"))
+            .groupBy(F.lit(log).alias("log"), floor_to_seconds("time", BUCKET_SECONDS).alias("ts")).agg(F.count("*").alias("rows"), F.max("time").alias("latest"))
             for log, path, schema in zip(LOGS, (feed_path, messages_path), (FEED_ACTIONS, MESSAGE_ACTIONS))]
+    buckets = read[0].union(read[1])
+    marks = buckets.groupBy("log").agg(F.max("latest").alias("high_mark"))
+    closed = F.col("ts") + F.expr(f"INTERVAL {BUCKET}") <= F.col("high_mark") - F.expr(f"INTERVAL {lateness}")
     missing = F.col("rows") - F.coalesce("counted", F.lit(0))
-    return (read[0].union(read[1]).join(last, "log").where("ts <= last").join(emitted, ["log", "ts"], "left")
+    # One mark per log.
+    return (buckets.join(F.broadcast(marks), "log").where(closed).join(emitted, ["log", "ts"], "left")
             .where(missing > 0).groupBy("log", utc_date("ts").alias("day")).agg(F.sum(missing).alias("late_rows")))
 
 
@@ -100,7 +104,7 @@ def run_bucket_stream(spark: SparkSession, feed_path: str, messages_path: str, t
     With ``available_now`` the queries process everything present and stop;
     restarting them from the same checkpoints continues where they stopped.
     Queries that run on never reach the last step; :func:`late_rows` gives the
-    counts at any time.
+    counts whenever they have caught up with the logs.
     For large state (millions of users per bucket) pass
     ``state_store='rocksdb'`` on the first start of a checkpoint.
     """
@@ -113,7 +117,7 @@ def run_bucket_stream(spark: SparkSession, feed_path: str, messages_path: str, t
         queries[log] = writer.start(os.path.join(target, "buckets", f"log={log}"))
     for query in queries.values():
         query.awaitTermination()
-    late_rows(spark, feed_path, messages_path, target).write.mode("overwrite").parquet(os.path.join(target, "late_rows"))
+    late_rows(spark, feed_path, messages_path, target, lateness).write.mode("overwrite").parquet(os.path.join(target, "late_rows"))
 
 
 def _stored(spark: SparkSession, target: str) -> DataFrame:

@@ -68,9 +68,10 @@ def test_stream_buckets_match_batch_and_survive_restart(spark, logs):
     # Every emitted bucket equals the batch bucket; every bucket closed 7 hours before the end is there.
     batch = _batch_series(feed, msgs)
     assert emitted.exceptAll(batch).count() == 0
-    horizon = feed.agg(F.max("time")).first()[0] - dt.timedelta(hours=7, minutes=15)
-    closed = batch.where(F.col("ts") < F.lit(horizon) - F.expr("INTERVAL 1 HOUR"))
-    assert closed.exceptAll(emitted).count() == 0
+    for log, metrics in ((feed, ["feed_users", "views", "likes"]), (msgs, ["message_users", "messages"])):
+        last = log.where("user_id IS NOT NULL").agg(F.max("time")).first()[0] - dt.timedelta(hours=7, minutes=15)
+        closed = batch.where(F.col("metric").isin(metrics) & (F.col("ts") <= F.lit(last)))
+        assert closed.count() > 0 and closed.exceptAll(emitted).count() == 0
     assert spark.read.parquet(os.path.join(target, "late_rows")).count() == 0
 
 
@@ -92,6 +93,27 @@ def test_each_row_behind_the_watermark_is_counted_once(spark, logs):
     assert stream_buckets.read_buckets(spark, target).count() >= rows
 
 
+def test_late_rows_are_counted_where_no_bucket_was_emitted(spark, tmp_path):
+    """Made-up actions: after one at 20:00, five of 12:00 and three of 14:00 arrive."""
+    feed, messages, target = (str(tmp_path / name) for name in ("feed", "messages", "target"))
+
+    def arrive(hour, times):
+        time = dt.datetime(2025, 3, 1, hour, tzinfo=dt.timezone.utc)
+        rows = [(time, k, None, "view", None, None, None, None, None, None) for k in range(times)]
+        spark.createDataFrame(rows, stream_buckets.FEED_ACTIONS).coalesce(1).write.mode("append").parquet(feed)
+
+    spark.createDataFrame([], stream_buckets.MESSAGE_ACTIONS).write.parquet(messages)
+    for hour, times, late in ((20, 1, []), (12, 5, [("feed", dt.date(2025, 3, 1), 5)]), (14, 3, [("feed", dt.date(2025, 3, 1), 5)])):
+        arrive(hour, times)
+        stream_buckets.run_bucket_stream(spark, feed, messages, target)
+        assert [tuple(r) for r in spark.read.parquet(os.path.join(target, "late_rows")).collect()] == late
+    assert stream_buckets.read_buckets(spark, target).count() == 0
+    arrive(23, 1)  # closes the bucket of 14:00
+    stream_buckets.run_bucket_stream(spark, feed, messages, target)
+    found = {(r.metric, r.value) for r in stream_buckets.read_buckets(spark, target).collect()}
+    assert found == {("feed_users", 3), ("views", 3), ("likes", 0)}
+
+
 def test_small_micro_batches_give_the_same_buckets(spark, logs):
     base, feed, msgs = logs
     feed_dir, msg_dir = (_folder_with(base, ["early"], log) for log in ("feed", "messages"))
