@@ -1,36 +1,41 @@
-"""Removal of passages that repeat across the corpus, wherever they stand in a line.
-
-Texts are compared as sequences of units: words, or pieces of words that are long or
-written without spaces.  A hash rolls over every ``WINDOW`` units, and a window that
-stands earlier in the corpus is a repeat.  Joined, the repeated windows are exactly
-the repeated passages.  To hash only where it pays, each window is first known by the
-smallest hash of the short grams in it: equal windows have equal smallest hashes, and
-neighbours mostly share theirs, so few rows tell which windows can repeat at all.
+"""Removal of passages that repeat across the corpus, by content-defined chunks of lines.
+
+Long lines are cut further at words that their hashes choose, so that passages inside a
+line are found too.  A hash rolls over the hashes of the lines, and a chunk starts
+where it is the smallest in its window; equal passages are therefore cut alike wherever
+they stand.  Of chunks found in several documents the first occurrence stays.  Others
+are laid beside it character by character, which confirms the copy and extends it to
+the whole shared passage.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
 
 from feedpulse.llm.tables import stored
 
 #: A passage has so many characters, or more than so many words.
 PARAGRAPH, WORDS = 200, 50
+#: Shorter equal stretches are no part of a passage.
+STRETCH = 40
+#: Of so many units in a row, the one with the smallest hash starts a line; a line has at most LONGEST units.
+SHORT, LONGEST = 8, 32
+#: Lines under the rolling hash, and rolling hashes among which the smallest starts a chunk.
+ROLL, WINDOW = 2, 3
 #: Longer words are cut into units of so many characters.
 UNIT = 8
-#: Units in a window; every passage has at least as many, and one window alone is too short to be a passage.
-WINDOW = 22
-#: Units in a gram.
-GRAM = 8
 #: From this code point on, scripts without spaces: each character is a unit.
 UNSPACED = 0x2E80
+#: Characters around a common chunk in which the ends of the passage are looked for.
+AROUND = 600
 
 _MIX, _BASE = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
-_POWERS = np.array([pow(_BASE, k + 1, 2**64) for k in range(max(UNIT, WINDOW))], np.uint64)
+_POWERS = np.array([pow(_BASE, k + 1, 2**64) for k in range(max(UNIT, LONGEST))], np.uint64)
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -38,56 +43,114 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
-def _units(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the units start, whether each starts a word, and their hashes."""
-    codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-    solid = (codes > 32) & (codes != 0xA0) & (codes != 0x3000)
-    unspaced = codes >= UNSPACED
-    word = solid.copy()
-    word[1:] &= ~solid[:-1] | unspaced[1:] | unspaced[:-1]
-    places = np.arange(len(codes))
-    within = (places - np.maximum.accumulate(np.where(word, places, 0))) % UNIT
-    starts = np.flatnonzero(solid & (word | (within == 0)))
-    if not len(starts):
-        return starts, word[starts], starts.astype(np.uint64)
-    letters = np.where(solid, _mixed(codes.astype(np.uint64) + _MIX) * _POWERS[within], np.uint64(0))
-    return starts, word[starts], _mixed(np.add.reduceat(letters, starts) + word[starts])
+def _codes(text: str) -> np.ndarray:
+    return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
 
-def _rolling(units: np.ndarray, size: int) -> np.ndarray:
-    """The hash of every ``size`` units in a row."""
-    count = max(0, len(units) - size + 1)
-    total = np.zeros(count, np.uint64)
-    for k in range(size if count else 0):
-        total += units[k:k + count] * _POWERS[k]
-    return _mixed(total)
+def _solid(codes: np.ndarray) -> np.ndarray:
+    return (codes > 32) & (codes != 0xA0) & (codes != 0x3000)
 
 
-def _smallest(grams: np.ndarray) -> np.ndarray:
-    """For every window, the smallest hash of its grams."""
-    size = WINDOW - GRAM + 1
-    return np.lib.stride_tricks.sliding_window_view(grams, size).min(axis=1) if len(grams) >= size else grams[:0]
+def _since(marks: np.ndarray) -> np.ndarray:
+    """For every place, its distance from the last mark."""
+    places = np.arange(len(marks))
+    return places - np.maximum.accumulate(np.where(marks, places, 0))
 
 
-@F.pandas_udf(ArrayType(LongType()))
-def _marks(texts: pd.Series) -> pd.Series:
-    """The smallest hashes of a text's windows, as often as their grams stand in it."""
-    def marks(text: str | None) -> np.ndarray:
-        grams = _rolling(_units(text or "")[2], GRAM)
-        return grams[np.isin(grams, _smallest(grams))].view(np.int64)
+def _smallest(values: np.ndarray, window: int) -> np.ndarray:
+    """Whether each value is the smallest of some window that holds it; at least one in every window is."""
+    if len(values) < window:
+        return np.zeros(len(values), bool)
+    least = values[:len(values) - window + 1].copy()
+    for k in range(1, window):
+        np.minimum(least, values[k:len(least) + k], out=least)
+    reached = np.zeros(len(values), np.uint64)
+    for k in range(window):
+        np.maximum(reached[k:len(least) + k], least, out=reached[k:len(least) + k])
+    return reached == values
 
-    return texts.map(marks, na_action=None)
 
-
-@F.pandas_udf(StructType().add("places", ArrayType(IntegerType())).add("windows", ArrayType(LongType())))
-def _windows(texts: pd.Series, marks: pd.Series) -> pd.DataFrame:
-    """Places and hashes of the windows whose smallest hash is among ``marks``."""
+def _lines(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the lines start, and their hashes."""
+    solid = _solid(codes)
+    unspaced = codes >= UNSPACED
+    word = solid.copy()
+    word[1:] &= ~solid[:-1] | unspaced[1:] | unspaced[:-1]
+    within = _since(word) % UNIT
+    starts = np.flatnonzero(solid & (word | (within == 0)))
+    if not len(starts):
+        return starts, starts.astype(np.uint64)
+    units = _mixed(np.add.reduceat(np.where(solid, _mixed(codes + _MIX) * _POWERS[within], np.uint64(0)), starts))
+    # A line starts after a newline and at each chosen unit.
+    cut = np.append(_smallest(units, SHORT), False)
+    cut[np.searchsorted(starts, np.flatnonzero(codes == 10))] = True
+    cut = cut[:-1]
+    cut[0] = True
+    cut |= _since(cut) % LONGEST == 0
+    at = np.flatnonzero(cut)
+    return starts[at], _mixed(np.add.reduceat(units * _POWERS[_since(cut)], at))
+
+
+def chunks(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of a text start, and hashes of their characters; a chunk ends where the next one starts."""
+    codes = _codes(text)
+    starts, lines = _lines(codes)
+    if not len(starts):
+        return starts, starts
+    rolling = _mixed(sum((lines[k:len(lines) - ROLL + k + 1] * _POWERS[k] for k in range(ROLL)), np.uint64(0))) if len(lines) >= ROLL else lines[:0]
+    chosen = np.append(_smallest(rolling, WINDOW), [False] * (len(lines) - len(rolling)))
+    chosen[0] = True
+    starts = starts[chosen]
+    data = memoryview(codes.tobytes())
+    ends = [*starts[1:].tolist(), len(codes)]
+    hashes = [xxhash.xxh3_64_intdigest(data[4 * a:4 * b]) for a, b in zip(starts.tolist(), ends)]
+    return starts, np.array(hashes, np.uint64).view(np.int64)
+
+
+@F.pandas_udf(StructType().add("starts", ArrayType(IntegerType())).add("hashes", ArrayType(LongType())).add("again", BooleanType()))
+def _chunked(texts: pd.Series) -> pd.DataFrame:
+    """Each different chunk of a text at its first place, and whether any stands in it again."""
     rows = []
-    for text, repeated in zip(texts, marks, strict=True):
-        units = _units(text or "")[2]
-        places = np.flatnonzero(np.isin(_smallest(_rolling(units, GRAM)), np.asarray(repeated, np.int64).view(np.uint64)))
-        rows.append((places.astype(np.int32), _rolling(units, WINDOW)[places].view(np.int64)))
-    return pd.DataFrame(rows, columns=["places", "windows"])
+    for text in texts:
+        starts, hashes = chunks(text or "")
+        found, first = np.unique(hashes, return_index=True)
+        rows.append((starts[first].astype(np.int32), found, len(found) < len(hashes)))
+    return pd.DataFrame(rows, columns=["starts", "hashes", "again"])
+
+
+def _equal_stretches(own: np.ndarray, other: np.ndarray, at: int) -> list[tuple[int, int]]:
+    """Where ``other``, laid beside the text from ``at`` on, equals it for long enough."""
+    skipped = max(0, -at)
+    own, other = own[at + skipped:at + len(other)], other[skipped:]
+    ends = np.flatnonzero(own != other[:len(own)])
+    edges = np.concatenate([[-1], ends, [min(len(own), len(other))]])
+    long = np.flatnonzero(np.diff(edges) > STRETCH)
+    return [(int(edges[k]) + 1 + at + skipped, int(edges[k + 1]) + at + skipped) for k in long]
+
+
+def _own_repeats(text: str, codes: np.ndarray) -> list[tuple[int, int]]:
+    """Stretches that stand in the text before, beyond the first passage that holds them."""
+    starts, hashes = chunks(text)
+    found, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+    stretches, done = [], 0
+    for k in np.flatnonzero(first[which] < np.arange(len(which))).tolist():
+        start, origin = int(starts[k]), int(starts[first[which[k]]])
+        if start < done:
+            continue
+        size, rest = STRETCH, len(codes) - start
+        while size < rest and (codes[start:start + size] == codes[origin:origin + size]).all():
+            size *= 2
+        size = min(size, rest)
+        different = np.flatnonzero(codes[start:start + size] != codes[origin:origin + size])
+        end = start + (int(different[0]) if len(different) else size)
+        back = 0
+        while back < min(origin, start - done, AROUND) and codes[start - back - 1] == codes[origin - back - 1]:
+            back += 1
+        start = max(start - back, origin - back + PARAGRAPH)
+        if end - start >= STRETCH:
+            stretches.append((start, end))
+            done = end
+    return stretches
 
 
 def _is_passage(text: str) -> bool:
@@ -108,20 +171,29 @@ def _without_short_ends(text: str, start: int, end: int) -> tuple[int, int]:
     return start, end
 
 
-def without_windows(text: str, places: np.ndarray) -> tuple[str, int]:
-    """The text without the passages that the windows at ``places`` make up, and their number."""
-    starts, word, _ = _units(text)
-    places = np.unique(places)
-    breaks = np.flatnonzero(np.diff(places) > WINDOW) + 1
+def _whole_words(text: str, solid: np.ndarray, start: int, end: int) -> tuple[int, int]:
+    """The part of a stretch that neither begins nor ends inside a word or in white space."""
+    while 0 < start < end and solid[start] and solid[start - 1] and ord(text[start]) < UNSPACED:
+        start += 1
+    while start < end and not solid[start]:
+        start += 1
+    while start < end < len(text) and solid[end] and solid[end - 1] and ord(text[end]) < UNSPACED:
+        end -= 1
+    while start < end and not solid[end - 1]:
+        end -= 1
+    return start, end
+
+
+def without_stretches(text: str, stretches: list[tuple[int, int]]) -> tuple[str, int]:
+    """The text without the passages that the stretches make up, and their number."""
+    solid, joined = _solid(_codes(text)), []
+    for start, end in sorted(_whole_words(text, solid, *s) for s in stretches):
+        if joined and not solid[joined[-1][1]:start].any():
+            joined[-1][1] = max(end, joined[-1][1])
+        else:
+            joined.append([start, end])
     kept, done, removed = [], 0, 0
-    for run in np.split(places, breaks):
-        first, last = int(run[0]), int(run[-1]) + WINDOW
-        while first < last and not word[first]:
-            first += 1
-        while first < last < len(starts) and not word[last]:
-            last -= 1
-        start = int(starts[first]) if first < last else 0
-        end = start + len(text[start:int(starts[last]) if last < len(starts) else len(text)].rstrip()) if first < last else 0
+    for start, end in joined:
         if not _is_passage(text[start:end]):
             continue
         start, end = _without_short_ends(text, start, end)
@@ -133,43 +205,55 @@ def without_windows(text: str, places: np.ndarray) -> tuple[str, int]:
             before = before.rstrip()
         kept.append(before)
         done, removed = end, removed + 1
-    return "".join(kept) + text[done:], removed
+    rest = "".join(kept) + text[done:]
+    return rest if rest.strip() or not removed else "", removed
 
 
 @F.pandas_udf(StructType().add("text", StringType()).add("removed", IntegerType()))
-def _cleaned(texts: pd.Series, places: pd.Series) -> pd.DataFrame:
-    return pd.DataFrame([(t, 0) if p is None else without_windows(t, p) for t, p in zip(texts, places, strict=True)], columns=["text", "removed"])
+def _cleaned(texts: pd.Series, again: pd.Series, places: pd.Series, origins: pd.Series) -> pd.DataFrame:
+    """Texts without the passages that stand in ``origins``, whose characters are laid beside them at ``places``, or twice in them."""
+    rows = []
+    for text, twice, at, others in zip(texts, again, places, origins, strict=True):
+        if text is None or not (twice or at is not None):
+            rows.append((text, 0))
+            continue
+        codes = _codes(text)
+        stretches = [s for k, other in zip(at, others, strict=True) for s in _equal_stretches(codes, _codes(other), int(k))] if at is not None else []
+        rows.append(without_stretches(text, stretches + (_own_repeats(text, codes) if twice else [])))
+    return pd.DataFrame(rows, columns=["text", "removed"])
 
 
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed``, the number of passages taken out.
 
-    A passage is a run of words of at least 200 characters or more than 50 words;
-    white space may differ.  Its first occurrence, that of the smallest key, stays.
-    A single short line before or after a repeated paragraph stays.  Rows equal in
-    key and text count as one document and are treated alike; a null text stays
+    A passage is a run of words of at least 200 characters or more than 50 words, equal
+    in every character.  Its first occurrence, that of the smallest key (null last),
+    stays.  A single short line before or after a repeated paragraph stays.  Rows equal
+    in key and text count as one document and are treated alike; a null text stays
     null; a text of which nothing is left becomes empty.  A column named removed is
-    replaced.
+    replaced; all others may have any name.
     """
     own = [c for c in docs.columns if c != "removed"]
-    marked = docs.select(*own, docs[key].alias("_key"), F.xxhash64(docs[text]).alias("_hash"))
-
-    def of_documents(table: DataFrame) -> DataFrame:
-        """The documents with their row of ``table``, whose key is (_in, _in_hash)."""
-        return marked.join(table, F.col("_key").eqNullSafe(F.col("_in")) & (F.col("_hash") == F.col("_in_hash")), "left")
-
-    same = [F.col("_key").alias("_in"), F.col("_hash").alias("_in_hash")]
-    marks = stored(marked.select("_key", "_hash", _marks(F.col(text)).alias("marks")), "passage_marks").select("_key", "_hash", F.explode("marks").alias("mark"))
-    common = stored(marks.groupBy("mark").count().where("count > 1").select("mark"), "repeated_marks")
-    possible = stored(marks.join(common, "mark").groupBy(*same).agg(F.collect_set("mark").alias("marks")), "possible_repeats")
-
-    hashed = of_documents(possible).where("marks IS NOT NULL").select("_key", "_hash", _windows(F.col(text), F.col("marks")).alias("w"))
-    windows = stored(hashed.select("_key", "_hash", "w.*"), "passage_windows").select("_key", "_hash", F.inline(F.arrays_zip("places", "windows")).alias("place", "window"))
-    first = F.min(F.struct("_key", "_hash", "place")).alias("first")
-    repeated = stored(windows.groupBy("window").agg(F.count("*").alias("times"), first).where("times > 1").select("window", "first"), "repeated_windows")
-
-    # Within one text, a repeat that overlaps the first occurrence is part of it.
-    later = F.expr(f"NOT (_key <=> first._key AND _hash = first._hash) OR place >= first.place + {WINDOW}")
-    repeats = stored(windows.join(repeated, "window").where(later).groupBy(*same).agg(F.collect_set("place").alias("repeats")), "repeats")
-    cleaned = of_documents(repeats).withColumn("_cleaned", _cleaned(F.col(text), F.col("repeats")))
-    return cleaned.withColumn(text, F.col("_cleaned.text")).select(*own, F.col("_cleaned.removed").alias("removed"))
+    rows = docs.select(F.struct(*own).alias("row"), docs[key].alias("key"), docs[text].alias("text"))
+    rows = rows.select("row", "key", "text", F.xxhash64("key", "text").alias("id"))
+
+    chunked = stored(rows.select("id", "key", _chunked("text").alias("c")).select("id", "key", "c.*"), "chunks")
+    placed = chunked.select("id", "key", F.inline(F.arrays_zip(F.col("hashes").alias("chunk"), F.col("starts").alias("start"))))
+    # The document of the smallest key; where no occurrence has a key, the one of the smallest id.
+    first = [F.coalesce(F.min_by("id", "key"), F.min("id")).alias("origin"), F.coalesce(F.min_by("start", "key"), F.min_by("start", "id")).alias("origin_start")]
+    common = stored(placed.groupBy("chunk").agg(F.count("*").alias("times"), *first).where("times > 1").drop("times"), "common_chunks")
+
+    # Chunks of one passage have the same distance from their first occurrences.
+    shift = (F.col("start") - F.col("origin_start")).alias("shift")
+    copies = placed.select("id", "chunk", "start").join(common, "chunk").where("id != origin")
+    passages = stored(copies.groupBy("id", "origin", shift).agg(F.min("origin_start").alias("low"), F.max("origin_start").alias("high")), "common_passages")
+    origins = stored(rows.join(passages.select(F.col("origin").alias("id")).distinct(), "id", "left_semi").select("id", "text").dropDuplicates(["id"]), "origins")
+    begin = F.greatest(F.col("low") - AROUND, F.lit(0))
+    laid = passages.join(origins.withColumnRenamed("id", "origin"), "origin").select(
+        "id", (begin + F.col("shift")).alias("place"), F.substring("text", begin + 1, F.col("high") - begin + AROUND).alias("other"))
+    repeats = stored(laid.groupBy("id").agg(F.collect_list(F.struct("place", "other")).alias("laid")), "repeats")
+    twice = chunked.where("again").select("id").distinct().withColumn("again", F.lit(True))
+    affected = stored(repeats.join(twice, "id", "full").select("id", F.coalesce("again", F.lit(False)).alias("again"), "laid.place", "laid.other"), "affected")
+
+    cleaned = rows.join(affected, "id", "left").select("row", _cleaned("text", F.coalesce("again", F.lit(False)), "place", "other").alias("cleaned"))
+    return cleaned.select(*(F.col("cleaned.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in own), F.col("cleaned.removed").alias("removed"))
