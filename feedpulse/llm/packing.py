@@ -10,6 +10,8 @@ pieces allow.  Spark then numbers the pieces of each length and looks up their p
 from __future__ import annotations
 
 import os
+import re
+import struct
 from functools import lru_cache
 
 import numpy as np
@@ -26,46 +28,50 @@ from feedpulse.llm.tables import stored
 CAPACITY = 2048
 #: Follows each document's tokens.
 END = 0
-#: Words whose tokens a task remembers, and their greatest length; others are tokenized each time.
+#: Pieces of text whose tokens a task remembers, and their greatest length.
 REMEMBERED, LONGEST_REMEMBERED = 1 << 20, 64
-_MARKS = ".,;:!?"
-_END = np.array(END, "<u4").tobytes()
+#: How the tokenizer parts Latin-1 texts in lower case: endings such as 's, runs of letters, single digits, runs of others.
+SPLIT = re.compile(r"[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|'(?:s|t|re|ve|m|ll|d)|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾\t-\r \x85\xa0]+")
+
+
+def split_text(text: str) -> list[str]:
+    """Pieces whose tokens, one after another, are those of the text: its words, or for rare alphabets what white space parts."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return text.replace("\n", " ").replace("\t", " ").split(" ")
+    return SPLIT.findall(text.lower())
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordTokens(dict):
-    """Tokens of words as bytes of little-endian 32-bit numbers, learned as words turn up."""
+    """Tokens of pieces of text as little-endian 32-bit numbers, learned as the pieces turn up."""
 
     def __init__(self, model: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
 
-    def _encoded(self, words: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-
-    def learn(self, words: set[str]) -> None:
-        """Tokenize ``words``; those that differ in case or closing marks only are tokenized once."""
-        if len(self) > REMEMBERED:
-            self.clear()
-        parts = {}
-        for word in words.difference(self):
-            stem = word.rstrip(_MARKS)
-            plain = stem.isascii() and stem[-1:].isalnum()
-            parts[word] = (stem.lower(), word[len(stem):]) if plain else (word, "")
-        new = list({part for pair in parts.values() for part in pair}.difference(self))
-        self.update(zip(new, self._encoded(new), strict=True))
-        for word, (stem, marks) in parts.items():
-            self[word] = self[stem] + self[marks]
-
     def encode(self, texts: list[str]) -> list[bytes]:
         """The tokens of each text and END."""
-        words = [t.replace("\n", " ").replace("\t", " ").split(" ") for t in texts]
-        every = set().union(*words)
-        self.learn({w for w in every if len(w) <= LONGEST_REMEMBERED})
-        long = {w for w in every if len(w) > LONGEST_REMEMBERED}
-        if long:
-            known = dict(zip(long, self._encoded(list(long)), strict=True))
-            return [b"".join([known[w] if w in known else self[w] for w in ws]) + _END for ws in words]
-        return [b"".join(map(self.__getitem__, ws)) + _END for ws in words]
+        if len(self) > REMEMBERED:
+            self.clear()
+        pieces = [split_text(text) for text in texts]
+        new = set().union(*pieces).difference(self)
+        # Small letters need no folding or splitting, so the model itself takes them.
+        plain = [piece for piece in new if piece.isascii() and piece.isalpha() and piece.islower()]
+        for piece in plain:
+            self[piece] = _packed([token.id for token in self.tokenizer.model.tokenize(piece)])
+        rest = list(new.difference(plain))
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self[piece] = _packed(found.ids)
+        encoded = [b"".join(map(self.__getitem__, own)) + _packed([END]) for own in pieces]
+        for piece in new:
+            if len(piece) > LONGEST_REMEMBERED:
+                del self[piece]
+        return encoded
 
 
 @lru_cache(maxsize=1)
