@@ -15,7 +15,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
 
 from feedpulse.llm.tables import stored
 
@@ -107,15 +107,57 @@ def chunks(text: str) -> tuple[np.ndarray, np.ndarray]:
     return starts, np.array(hashes, np.uint64).view(np.int64)
 
 
-@F.pandas_udf(StructType().add("starts", ArrayType(IntegerType())).add("hashes", ArrayType(LongType())).add("again", BooleanType()))
+_INTEGERS = ArrayType(IntegerType())
+
+
+@F.pandas_udf(StructType().add("starts", _INTEGERS).add("hashes", ArrayType(LongType())).add("bounds", _INTEGERS).add("words", _INTEGERS).add("same", _INTEGERS))
 def _chunked(texts: pd.Series) -> pd.DataFrame:
-    """Each different chunk of a text at its first place, and whether any stands in it again."""
+    """Each different chunk of a text at its first place, and the order of all chunks.
+
+    ``bounds`` holds the starts of all chunks and the text's end, ``words`` the words
+    before each, and ``same`` the number of the first equal chunk.
+    """
     rows = []
     for text in texts:
-        starts, hashes = chunks(text or "")
-        found, first = np.unique(hashes, return_index=True)
-        rows.append((starts[first].astype(np.int32), found, len(found) < len(hashes)))
-    return pd.DataFrame(rows, columns=["starts", "hashes", "again"])
+        text = text or ""
+        starts, hashes = chunks(text)
+        found, first, which = np.unique(hashes, return_index=True, return_inverse=True)
+        solid = _solid(_codes(text))
+        begun = np.flatnonzero(solid & ~np.append(False, solid[:-1])) if text else starts
+        bounds = np.append(starts, len(text))
+        rows.append((starts[first].astype(np.int32), found, bounds.astype(np.int32), np.searchsorted(begun, bounds).astype(np.int32), first[which].astype(np.int32)))
+    return pd.DataFrame(rows, columns=["starts", "hashes", "bounds", "words", "same"])
+
+
+def _passages_of(bounds: np.ndarray, words: np.ndarray, same: np.ndarray, starts: np.ndarray, origins: np.ndarray, origin_starts: np.ndarray) -> list[tuple]:
+    """Where a text may share passages with others: (origin, shift, low, high) for common chunks in rows that are long enough with their neighbours.
+
+    Chunks of one passage have the same distance from their first occurrences, the
+    shift; low and high are the first and the last of those.
+    """
+    place = np.searchsorted(bounds, starts)
+    common = np.zeros(len(same) + 2, bool)
+    common[place + 1] = True
+    common[1:-1] = common[same + 1]
+    first, last = np.flatnonzero(common[1:-1] & ~common[:-2]), np.flatnonzero(common[1:-1] & ~common[2:])
+    low, high = np.maximum(first - 1, 0), np.minimum(last + 2, len(same))
+    long = (bounds[high] - bounds[low] >= PARAGRAPH) | (words[high] - words[low] > WORDS)
+    within = np.zeros(len(same), bool)
+    for a, b in zip(first[long].tolist(), last[long].tolist()):
+        within[same[a:b + 1]] = True
+    kept = within[place]
+    if not kept.any():
+        return []
+    origins, origin_starts, shifts = origins[kept], origin_starts[kept], (starts - origin_starts)[kept]
+    order = np.lexsort((origin_starts, shifts, origins))
+    origins, origin_starts, shifts = origins[order], origin_starts[order], shifts[order]
+    new = np.flatnonzero(np.append(True, (np.diff(origins) != 0) | (np.diff(shifts) != 0)))
+    return list(zip(origins[new].tolist(), shifts[new].tolist(), origin_starts[new].tolist(), origin_starts[np.append(new[1:], len(order)) - 1].tolist()))
+
+
+@F.pandas_udf(ArrayType(StructType().add("origin", LongType()).add("shift", IntegerType()).add("low", IntegerType()).add("high", IntegerType())))
+def _passages(*columns: pd.Series) -> pd.Series:
+    return pd.Series([[dict(zip(("origin", "shift", "low", "high"), p)) for p in _passages_of(*row)] for row in zip(*columns, strict=True)])
 
 
 def _equal_stretches(own: np.ndarray, other: np.ndarray, at: int) -> list[tuple[int, int]]:
@@ -234,26 +276,27 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
     replaced; all others may have any name.
     """
     own = [c for c in docs.columns if c != "removed"]
-    rows = docs.select(F.struct(*own).alias("row"), docs[key].alias("key"), docs[text].alias("text"))
-    rows = rows.select("row", "key", "text", F.xxhash64("key", "text").alias("id"))
+    others = F.struct(F.lit(0), *(c for c in own if c != text)).alias("others")
+    rows = docs.select(others, docs[text].alias("text"), docs[key].alias("key")).withColumn("id", F.xxhash64("key", "text"))
 
     chunked = stored(rows.select("id", "key", _chunked("text").alias("c")).select("id", "key", "c.*"), "chunks")
     placed = chunked.select("id", "key", F.inline(F.arrays_zip(F.col("hashes").alias("chunk"), F.col("starts").alias("start"))))
     # The document of the smallest key; where no occurrence has a key, the one of the smallest id.
     first = [F.coalesce(F.min_by("id", "key"), F.min("id")).alias("origin"), F.coalesce(F.min_by("start", "key"), F.min_by("start", "id")).alias("origin_start")]
     common = stored(placed.groupBy("chunk").agg(F.count("*").alias("times"), *first).where("times > 1").drop("times"), "common_chunks")
-
-    # Chunks of one passage have the same distance from their first occurrences.
-    shift = (F.col("start") - F.col("origin_start")).alias("shift")
     copies = placed.select("id", "chunk", "start").join(common, "chunk").where("id != origin")
-    passages = stored(copies.groupBy("id", "origin", shift).agg(F.min("origin_start").alias("low"), F.max("origin_start").alias("high")), "common_passages")
-    origins = stored(rows.join(passages.select(F.col("origin").alias("id")).distinct(), "id", "left_semi").select("id", "text").dropDuplicates(["id"]), "origins")
+    copied = stored(copies.groupBy("id").agg(F.collect_list(F.struct("start", "origin", "origin_start")).alias("c")), "copied_chunks")
+    passages = stored(chunked.select("id", "bounds", "words", "same").dropDuplicates(["id"]).join(copied, "id")
+                      .select("id", F.inline(_passages("bounds", "words", "same", "c.start", "c.origin", "c.origin_start"))), "common_passages")
+
+    ids = stored(passages.select(F.col("origin").alias("id")).distinct(), "origin_ids")
+    origins = stored(rows.join(ids, "id", "left_semi").select(F.col("id").alias("origin"), F.col("text").alias("origin_text")), "origins").dropDuplicates(["origin"])
     begin = F.greatest(F.col("low") - AROUND, F.lit(0))
-    laid = passages.join(origins.withColumnRenamed("id", "origin"), "origin").select(
-        "id", (begin + F.col("shift")).alias("place"), F.substring("text", begin + 1, F.col("high") - begin + AROUND).alias("other"))
-    repeats = stored(laid.groupBy("id").agg(F.collect_list(F.struct("place", "other")).alias("laid")), "repeats")
-    twice = chunked.where("again").select("id").distinct().withColumn("again", F.lit(True))
+    laid = passages.join(origins, "origin").select(
+        "id", (begin + F.col("shift")).alias("place"), F.substring("origin_text", begin + 1, F.col("high") - begin + AROUND).alias("other"))
+    repeats = laid.groupBy("id").agg(F.collect_list(F.struct("place", "other")).alias("laid"))
+    twice = chunked.where(F.size("hashes") < F.size("same")).select("id").distinct().withColumn("again", F.lit(True))
     affected = stored(repeats.join(twice, "id", "full").select("id", F.coalesce("again", F.lit(False)).alias("again"), "laid.place", "laid.other"), "affected")
 
-    cleaned = rows.join(affected, "id", "left").select("row", _cleaned("text", F.coalesce("again", F.lit(False)), "place", "other").alias("cleaned"))
-    return cleaned.select(*(F.col("cleaned.text").alias(c) if c == text else F.col("row")[c].alias(c) for c in own), F.col("cleaned.removed").alias("removed"))
+    cleaned = rows.drop("key").join(affected, "id", "left").select("others", _cleaned("text", F.coalesce("again", F.lit(False)), "place", "other").alias("cleaned"))
+    return cleaned.select(*(F.col("cleaned.text").alias(c) if c == text else F.col("others")[c].alias(c) for c in own), F.col("cleaned.removed").alias("removed"))
