@@ -1,23 +1,24 @@
 """Seeded resampling of experiment units: A/A subsamples and Poisson bootstrap.
 
 Draws are rows keyed by ``replicate``, never a driver-side matrix.  Every
-random number is a hash of (seed, purpose, replicate, arm, user), so a rerun,
-a retried task or a different partitioning gives the same draws.
+random number follows from the seed and what it is drawn for, so a rerun, a
+retried task or a different partitioning gives the same draws.
 
-Units are hash-repartitioned before ``explode`` so that the replicate
-expansion runs in parallel even when the unit table is small; the expansion
-and the per-row draws stay inside one code-generated stage, and partial
-aggregation keeps the shuffle at one row per (replicate, arm) and task.
+Neither procedure makes rows per replicate and user: subsamples draw the numbers
+of their users, and the bootstrap draws once for all users with equal counts.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.stats import hash_uniform, poisson1_from_uniform
+from feedpulse.functions.stats import hash_uniform
 from feedpulse.functions.columns import ratio
 from feedpulse.operators.ranks import prefix_sums
 from feedpulse.operators.significance import welch_test
@@ -33,9 +34,9 @@ _BOOTSTRAP = 2
 _SUBSAMPLE_INDEX = 3
 
 
-def _parallel(df: DataFrame, key: str = "user_id") -> DataFrame:
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, 1)
-    return df.repartition(parts, key)
+def _parallel(pairs: DataFrame) -> DataFrame:
+    """Spread over all cores, as a small table is costly to draw for."""
+    return pairs.repartition(max(pairs.sparkSession.sparkContext.defaultParallelism, 1), "likes", "views")
 
 
 def arm_sizes(units: DataFrame, arms) -> dict:
@@ -114,17 +115,30 @@ def rejection_rate(pvalues: DataFrame, replicates: int, alpha: float = REJECTION
 
 def poisson_bootstrap(units: DataFrame, arms, replicates: int = BOOTSTRAP_REPLICATES,
                       seed: int = 0) -> DataFrame:
-    """Per (replicate, arm): sum(w * likes), sum(w * views) and their ratio, w ~ Poisson(1) per user."""
-    rows = units.where(F.col("exp_group").isin(list(arms))).select("exp_group", "user_id", "likes", "views")
-    expanded = _parallel(rows).select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(replicates))).alias("replicate"))
-    w = poisson1_from_uniform(hash_uniform(F.lit(seed), F.lit(_BOOTSTRAP), "replicate", "exp_group", "user_id"))
-    weighted = expanded.select("replicate", "exp_group", (w * F.col("likes")).alias("lw"),
-                               (w * F.col("views")).alias("vw"))
-    out = weighted.groupBy("replicate", "exp_group").agg(
-        F.sum("lw").cast("long").alias("likes_w"), F.sum("vw").cast("long").alias("views_w"))
-    return out.select(F.col("replicate").cast("int").alias("replicate"), "exp_group", "likes_w", "views_w",
-                      ratio("likes_w", "views_w").alias("ctr"))
+    """Per (replicate, arm): sum(w * likes), sum(w * views) and their ratio, w ~ Poisson(1) per user.
+
+    The weights of m users with equal likes and views add up to a Poisson(m) number,
+    which takes the same time to draw for any m.  So each task draws one number per
+    replicate and distinct pair, from a generator seeded by the pair, and passes on
+    one row per (replicate, arm).
+    """
+    pairs = (units.where(F.col("exp_group").isin(list(arms))).groupBy("exp_group", "likes", "views")
+             .agg(F.count(F.lit(1)).alias("users")))
+
+    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[int, np.ndarray] = {}
+        for batch in batches:
+            for arm, likes, views, users in batch.itertuples(index=False):
+                key = [part % 2**64 for part in (seed, _BOOTSTRAP, arm, likes, views)]
+                weights = np.random.Generator(np.random.Philox(np.random.SeedSequence(key))).poisson(users, replicates)
+                sums.setdefault(arm, np.zeros((2, replicates), np.int64))
+                sums[arm] += np.multiply.outer([likes, views], weights)
+        for arm, (likes, views) in sums.items():
+            yield pd.DataFrame({"replicate": np.arange(1, replicates + 1), "exp_group": arm, "likes_w": likes, "views_w": views})
+
+    drawn = _parallel(pairs).mapInPandas(draw, "replicate int, exp_group int, likes_w bigint, views_w bigint")
+    out = drawn.groupBy("replicate", "exp_group").agg(F.sum("likes_w").alias("likes_w"), F.sum("views_w").alias("views_w"))
+    return out.select("replicate", "exp_group", "likes_w", "views_w", ratio("likes_w", "views_w").alias("ctr"))
 
 
 def bootstrap_difference(boot: DataFrame, a, b, replicates: int) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -76,6 +77,22 @@ def test_poisson_weights_have_unit_mean_and_variance(spark):
     assert mean == pytest.approx(1.0, abs=0.01) and var == pytest.approx(1.0, abs=0.02)
 
 
+def test_bootstrap_keeps_its_error_bounds(spark):
+    """Mean and spread of the replicates against the exact procedure, one weight per user."""
+    replicates, rng = 2000, np.random.default_rng(8)
+    users = rng.integers(0, 6, (1500, 2)) + [0, 1]
+    users = np.vstack([users, np.tile([2, 5], (4000, 1)), [[300, 900]]])  # many equal users, and one very active one
+    units = spark.createDataFrame([(1, k, int(a), int(b)) for k, (a, b) in enumerate(users)], "exp_group int, user_id bigint, likes bigint, views bigint")
+    rows = rs.poisson_bootstrap(units, [1], replicates, seed=3).collect()
+    assert sorted(r.replicate for r in rows) == list(range(1, replicates + 1))
+    found = np.array([r.likes_w / r.views_w for r in rows])
+    weights = rng.poisson(1, (10_000, len(users)))
+    exact = (weights @ users[:, 0]) / (weights @ users[:, 1])
+    assert abs(found.mean() - exact.mean()) < 4 * exact.std() * (1 / replicates + 1 / len(exact)) ** 0.5
+    assert abs(found.std() / exact.std() - 1) < 0.1
+    assert all(r.ctr == r.likes_w / r.views_w for r in rows)
+
+
 def test_aa_rejection_rate_is_near_alpha_under_the_null(spark):
     units = _arms(spark, 10_000)
     replicates = 400
