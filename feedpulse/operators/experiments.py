@@ -2,8 +2,7 @@
 
 ``user_ctr`` reduces the feed log to one row per (arm, user) once; every
 method below is a small plan over that table.  Per-arm scalars (the arm's
-global CTR) are aggregated to one row per arm and joined back, which Spark
-turns into a broadcast join at run time when the per-arm table is small,
+global CTR) are aggregated to one row per arm and broadcast back to the users,
 instead of a window over each whole arm (one task per arm).
 """
 
@@ -130,7 +129,7 @@ def smoothed_ctr_by(units: DataFrame, by, alpha: float = SMOOTHING_ALPHA) -> Dat
     by = list(by)
     g = (units.groupBy(*by, "exp_group")
          .agg(ratio(F.sum("likes"), F.sum("views")).alias("_g")))
-    out = units.join(g, [*by, "exp_group"], "inner")
+    out = units.join(F.broadcast(g), [*by, "exp_group"], "inner")
     smooth = (F.col("likes") + alpha * F.col("_g")) / (F.col("views") + alpha)
     return out.select(*[c for c in units.columns],
                       F.when(F.col("_g").isNotNull(), smooth).alias("smoothed_ctr"))
@@ -152,7 +151,7 @@ def linearize_by_control(units: DataFrame, control_col: str, by) -> DataFrame:
     in_control = F.col("exp_group") == F.col(control_col)
     g = (units.where(in_control).groupBy(*by)
          .agg(ratio(F.sum("likes"), F.sum("views")).alias("_g")))
-    out = units.join(g, by, "left")
+    out = units.join(F.broadcast(g), by, "left")
     return out.select(*units.columns, (F.col("likes") - F.col("_g") * F.col("views")).alias("linearized_likes"))
 
 

@@ -17,8 +17,9 @@ from feedpulse.sources.schemas import FEED_FIELDS, MESSAGE_FIELDS
 FEED_ACTIONS_ALLOWED = ("view", "like")
 
 
-def _split(df: DataFrame, reason: F.Column, fields) -> tuple[DataFrame, DataFrame]:
-    groups = df.groupBy(*fields, reason.alias("reason")).agg(F.count(F.lit(1)).alias("_copies"))
+def split_groups(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Groups of equal rows as (clean rows, quarantined rows with their reason)."""
+    fields = [c for c in groups.columns if c not in ("reason", "_copies")]
     clean = groups.where(F.col("reason").isNull()).select(*fields)
     # Of valid rows, one copy is clean.
     surplus = F.col("_copies") - F.col("reason").isNull().cast("int")
@@ -27,21 +28,21 @@ def _split(df: DataFrame, reason: F.Column, fields) -> tuple[DataFrame, DataFram
     return clean, quarantine.drop("_copy")
 
 
-def validate_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) for the feed log.
+def feed_groups(feed: DataFrame) -> DataFrame:
+    """Equal rows of the feed log as one, with their number and reason.
 
     Reasons: 'null_user' (no user_id), 'bad_action' (action not exactly 'view'
     or 'like'), 'repeat' (all but one copy of rows equal in all ten columns).
     """
     reason = (F.when(F.col("user_id").isNull(), F.lit("null_user"))
               .when(F.col("action").isNull() | ~F.col("action").isin(*FEED_ACTIONS_ALLOWED), F.lit("bad_action")))
-    return _split(feed.select(*FEED_FIELDS), reason, FEED_FIELDS)
+    return feed.groupBy(*FEED_FIELDS, reason.alias("reason")).agg(F.count(F.lit(1)).alias("_copies"))
 
 
-def validate_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean, quarantine) for the message log: 'null_user' if sender or receiver is missing, then 'repeat'."""
+def message_groups(messages: DataFrame) -> DataFrame:
+    """Equal rows of the message log as one: 'null_user' if sender or receiver is missing, then 'repeat'."""
     reason = F.when(F.col("user_id").isNull() | F.col("receiver_id").isNull(), F.lit("null_user"))
-    return _split(messages.select(*MESSAGE_FIELDS), reason, MESSAGE_FIELDS)
+    return messages.groupBy(*MESSAGE_FIELDS, reason.alias("reason")).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:

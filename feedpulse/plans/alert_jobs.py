@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import fmt_fixed2
-from feedpulse.operators import anomaly
+from feedpulse.operators import anomaly, outages
 from feedpulse.plans.defaults import ALERT_NOW
 from feedpulse.session import run_dir, shared_dir
 from feedpulse.sources.tables import read_feed, read_messages
@@ -130,3 +130,8 @@ def anomaly_alert_run(spark: SparkSession, root: str, now=ALERT_NOW, outbox: str
     sent = AlertRun(run.alerts.checkpoint(), run.charts)
     sent.deliver(outbox or run_dir(spark, "anomaly_alert_run"))
     return sent.alerts
+
+
+def log_outages(spark: SparkSession, root: str) -> DataFrame:
+    """Stretches without any row in the feed or the message log, and the rows that were to be expected."""
+    return outages.log_outages({"feed": read_feed(spark, root), "message": read_messages(spark, root)})

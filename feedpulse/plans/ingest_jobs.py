@@ -47,21 +47,23 @@ class Validated:
 
 
 def validate_feed(spark: SparkSession, root: str) -> Validated:
-    return Validated(*validation.validate_feed(read_feed(spark, root)))
+    return Validated(*validation.split_groups(validation.feed_groups(read_feed(spark, root))))
 
 
 def validate_messages(spark: SparkSession, root: str) -> Validated:
-    return Validated(*validation.validate_messages(read_messages(spark, root)))
+    return Validated(*validation.split_groups(validation.message_groups(read_messages(spark, root))))
 
 
 def feed_actions_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Well-formed feed rows, each distinct row once, stored under ``target`` with the quarantine and its daily counts."""
-    return validate_feed(spark, root).stored(target or run_dir(spark, "feed_actions_validation"))
+    groups = stored(validation.feed_groups(read_feed(spark, root)), "feed_groups")
+    return Validated(*validation.split_groups(groups)).stored(target or run_dir(spark, "feed_actions_validation"))
 
 
 def message_actions_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Well-formed message rows, each distinct row once, stored under ``target`` with the quarantine and its daily counts."""
-    return validate_messages(spark, root).stored(target or run_dir(spark, "message_actions_validation"))
+    groups = stored(validation.message_groups(read_messages(spark, root)), "message_groups")
+    return Validated(*validation.split_groups(groups)).stored(target or run_dir(spark, "message_actions_validation"))
 
 
 #: Responses that share a partition of the ledger.
