@@ -10,14 +10,17 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.functions.columns import count_where, days_between, ratio, restrict_days
+from feedpulse.functions.columns import count_where, ratio, restrict_days, utc_date
 from feedpulse.functions.stats import normal_two_sided_p, xxh64_unsigned_bucket
+from feedpulse.operators.profiles import flag, latest_attributes
+from feedpulse.operators.significance import welch_test
 
 SMOOTHING_ALPHA = 5.0
 HASH_BUCKETS = 50
+SEGMENTS = ("gender", "age", "country", "os", "source")
 
 
 def user_ctr(feed: DataFrame, start: dt.date | str, end: dt.date | str, groups=None) -> DataFrame:
@@ -94,36 +97,57 @@ def bucket_ctr(units: DataFrame, buckets: int = HASH_BUCKETS) -> DataFrame:
             .withColumn("bucket_ctr", ratio("likes", "views")))
 
 
-def experiment_units(feed: DataFrame, calendar) -> DataFrame:
-    """Per (experiment_id, exp_group, user): likes, views and CTR for many experiments in one pass.
+def rows_of_experiments(feed: DataFrame, calendar) -> DataFrame:
+    """Feed rows with the ``experiment_id`` of each experiment in whose window and arms they fall.
 
-    ``calendar`` is a list of experiment rows (experiment_id, start_date,
-    end_date, arm_a, arm_b, control_arm).  Each feed row is tagged with the
-    experiments whose window and arms it falls in, so one scan and one shuffle
-    serve every experiment; the time range of all windows is pushed to the scan.
+    ``calendar`` is a list of experiment rows (experiment_id, start_date, end_date,
+    arm_a, arm_b, control_arm).  It is spread into one row per experiment, day and arm
+    and joined by day and arm, so the plan is the same for any number of experiments;
+    the time range of all windows is pushed to the scan.
     """
     calendar = list(calendar)
+    rows = feed.where(F.col("user_id").isNotNull() & F.col("exp_group").isNotNull())
     if not calendar:
-        return (feed.where("false").select(F.lit(0).cast("bigint").alias("experiment_id"), "exp_group", "user_id",
-                                           *(F.lit(0).cast("bigint").alias(c) for c in ("likes", "views")), F.lit(0.0).alias("ctr")))
-    tags = []
-    for e in calendar:
-        arms = {e["arm_a"], e["arm_b"]}
-        if e["control_arm"] is not None:
-            arms.add(e["control_arm"])
-        cond = days_between("time", e["start_date"], e["end_date"]) & F.col("exp_group").isin(sorted(arms))
-        tags.append(F.when(cond, F.lit(int(e["experiment_id"])).cast("long")))
-    first = min(e["start_date"] for e in calendar)
-    last = max(e["end_date"] for e in calendar)
-    rows = restrict_days(feed, first, last).where(F.col("user_id").isNotNull() & F.col("exp_group").isNotNull())
-    tagged = rows.select("exp_group", "user_id", "action",
-                         F.explode(F.array_compact(F.array(*tags))).alias("experiment_id"))
-    return (tagged.groupBy("experiment_id", "exp_group", "user_id")
+        return rows.where("false").withColumn("experiment_id", F.lit(0).cast("bigint"))
+    windows = feed.sparkSession.createDataFrame(
+        [(int(e["experiment_id"]), e["start_date"], e["end_date"], sorted({e[arm] for arm in ("arm_a", "arm_b", "control_arm")} - {None})) for e in calendar],
+        "experiment_id bigint, first date, last date, arms array<int>").where("first <= last")
+    days = windows.select("experiment_id", "arms", F.explode(F.sequence("first", "last")).alias("_day")).select("experiment_id", "_day", F.explode("arms").alias("exp_group"))
+    rows = restrict_days(rows, min(e["start_date"] for e in calendar), max(e["end_date"] for e in calendar))
+    return rows.withColumn("_day", utc_date("time")).join(F.broadcast(days), ["_day", "exp_group"]).drop("_day")
+
+
+def experiment_units(feed: DataFrame, calendar) -> DataFrame:
+    """Per (experiment_id, exp_group, user): likes, views and CTR for many experiments in one pass."""
+    return (rows_of_experiments(feed, calendar).groupBy("experiment_id", "exp_group", "user_id")
             .agg(count_where(F.col("action") == "like").alias("likes"),
                  count_where(F.col("action") == "view").alias("views"))
             .withColumn("ctr", ratio("likes", "views")))
 
 
+def segment_tests(feed: DataFrame, calendar) -> DataFrame:
+    """Welch tests of user CTR between arms a and b in every segment of the audience, with Holm's correction per experiment.
+
+    A user's segments are the latest known gender, age, country, OS and source within
+    the arm and window; unknown is a segment of its own.
+    """
+    calendar = [{**e, "control_arm": None} for e in calendar]
+    users = latest_attributes(rows_of_experiments(feed, calendar), ["experiment_id", "exp_group", "user_id"], SEGMENTS,
+                              {"likes": flag(F.col("action") == "like"), "views": flag(F.col("action") == "view")})
+    arms = feed.sparkSession.createDataFrame([(int(e["experiment_id"]), e["arm_a"]) for e in calendar], "experiment_id bigint, arm_a int")
+    segments = F.array(*(F.struct(F.lit(s).alias("dimension"), F.col(s).cast("string").alias("dimension_value")) for s in SEGMENTS))
+    rows = (users.where("views > 0").join(F.broadcast(arms), "experiment_id")
+            .select("experiment_id", F.when(F.col("exp_group") == F.col("arm_a"), "a").otherwise("b").alias("arm"), ratio("likes", "views").alias("ctr"), F.inline(segments)))
+    tests = welch_test(rows, "ctr", "arm", "a", "b", by=["experiment_id", "dimension", "dimension_value"])
+    # One row per segment, of which an experiment has a few hundred.
+    order = Window.partitionBy("experiment_id").orderBy(F.col("p_value").asc_nulls_last(), "dimension", "dimension_value")
+    left = F.count("p_value").over(Window.partitionBy("experiment_id")) - F.row_number().over(order) + 1
+    adjusted = F.least(F.lit(1.0), F.max("_scaled").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return tests.withColumn("_scaled", left * F.col("p_value")).select(
+        "experiment_id", "dimension", "dimension_value", "n_a", "n_b", "mean_a", "mean_b", "t", "p_value",
+        F.when(F.col("p_value").isNotNull(), adjusted).alias("p_adjusted"))
+
+
 def smoothed_ctr_by(units: DataFrame, by, alpha: float = SMOOTHING_ALPHA) -> DataFrame:
     """Smoothed CTR toward the own arm's CTR within each ``by`` group (e.g. per experiment)."""
     by = list(by)

@@ -276,6 +276,11 @@ def experiment_health_check(spark: SparkSession, root: str) -> DataFrame:
     return ex.split_health(ex.experiment_units(read_feed(spark, root), calendar(spark, root)), read_experiments(spark, root))
 
 
+def experiment_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Click-through tests per audience segment of every experiment, corrected for testing many."""
+    return ex.segment_tests(read_feed(spark, root), calendar(spark, root))
+
+
 @dataclass
 class ABAnalysis:
     """A/B analysis: the test table, plus the bootstrap and histogram side tables on demand."""
