@@ -34,13 +34,21 @@ REMEMBERED, LONGEST_REMEMBERED = 1 << 20, 64
 SPLIT = re.compile(r"[a-zªµºß-öø-ÿ]+|[0-9²³¹¼-¾]|'(?:s|t|re|ve|m|ll|d)|[^a-zªµºß-öø-ÿ0-9²³¹¼-¾\t-\r \x85\xa0]+")
 
 
-def split_text(text: str) -> list[str]:
-    """Pieces whose tokens, one after another, are those of the text: its words, or for rare alphabets what white space parts."""
+def split_text(text: str, special: tuple[str, ...] = ()) -> list[str]:
+    """Pieces whose tokens, one after another, are those of the text.
+
+    These are its words, or for rare alphabets and texts that hold one of the
+    tokenizer's ``special`` strings what white space parts.
+    """
     try:
         text.encode("latin-1")
     except UnicodeEncodeError:
-        return text.replace("\n", " ").replace("\t", " ").split(" ")
-    return SPLIT.findall(text.lower())
+        return _unspaced(text)
+    return _unspaced(text) if any(mark in text for mark in special) else SPLIT.findall(text.lower())
+
+
+def _unspaced(text: str) -> list[str]:
+    return text.replace("\n", " ").replace("\t", " ").split(" ")
 
 
 def _packed(ids: list[int]) -> bytes:
@@ -53,12 +61,13 @@ class WordTokens(dict):
     def __init__(self, model: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(model)
+        self.special = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The tokens of each text and END."""
         if len(self) > REMEMBERED:
             self.clear()
-        pieces = [split_text(text) for text in texts]
+        pieces = [split_text(text, self.special) for text in texts]
         new = set().union(*pieces).difference(self)
         # Small letters need no folding or splitting, so the model itself takes them.
         plain = [piece for piece in new if piece.isascii() and piece.isalpha() and piece.islower()]
