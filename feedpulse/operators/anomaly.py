@@ -27,6 +27,8 @@ ALL_METRICS = FEED_METRICS + MESSAGE_METRICS
 FENCE_WIDTH = 4.0
 HISTORY_ROWS = 7
 SMOOTH_HALF_WIDTH = 3
+#: Columns that tell series apart; the bands of several alert runs also need their time.
+SERIES = ("metric",)
 #: Audience attributes by which an alert is broken down.
 SLICES = ("gender", "age", "country", "os", "source")
 
@@ -107,44 +109,44 @@ def metric_series(feed: DataFrame, messages: DataFrame, now=None, gaps: bool = F
     return fill_gaps(series, start, end - dt.timedelta(seconds=BUCKET_SECONDS))
 
 
-def _order() -> Window:
-    return Window.partitionBy("metric").orderBy("ts")
+def _order(by=SERIES) -> Window:
+    return Window.partitionBy(*by).orderBy("ts")
 
 
-def rolling_quartiles(series: DataFrame, n: int = HISTORY_ROWS) -> DataFrame:
+def rolling_quartiles(series: DataFrame, n: int = HISTORY_ROWS, by=SERIES) -> DataFrame:
     """q25 and q75 of the ``n`` previous rows (linear interpolation); NULL until n exist."""
-    frame = _order().rowsBetween(-n, -1)
+    frame = _order(by).rowsBetween(-n, -1)
     full = F.count("value").over(frame) == n
     return series.select(
-        "metric", "ts", "value",
+        *by, "ts", "value",
         F.when(full, F.percentile("value", 0.25).over(frame)).alias("q25"),
         F.when(full, F.percentile("value", 0.75).over(frame)).alias("q75"))
 
 
-def iqr_fences(series: DataFrame, a: float = FENCE_WIDTH, n: int = HISTORY_ROWS) -> DataFrame:
+def iqr_fences(series: DataFrame, a: float = FENCE_WIDTH, n: int = HISTORY_ROWS, by=SERIES) -> DataFrame:
     """Raw fences: up = q75 + a*iqr, down = q25 - a*iqr (down may be negative)."""
-    q = rolling_quartiles(series, n)
+    q = rolling_quartiles(series, n, by)
     iqr = F.col("q75") - F.col("q25")
-    return q.select("metric", "ts", "value", "q25", "q75", iqr.alias("iqr"),
+    return q.select(*by, "ts", "value", "q25", "q75", iqr.alias("iqr"),
                     (F.col("q75") + a * iqr).alias("up"), (F.col("q25") - a * iqr).alias("down"))
 
 
 def anomaly_bands(series: DataFrame, a: float = FENCE_WIDTH, n: int = HISTORY_ROWS,
-                  causal: bool = False) -> DataFrame:
+                  causal: bool = False, by=SERIES) -> DataFrame:
     """Smoothed bands: mean of the non-null raw fences over nearby rows.
 
     Centred (for charts): rows -3..+3, so a band looks three rows ahead.
     Causal (for backtests and streams): rows -3..0.  Both agree on the last row.
     Also carries ``previous``, the value of the row before.
     """
-    fences = iqr_fences(series, a, n)
+    fences = iqr_fences(series, a, n, by)
     half = SMOOTH_HALF_WIDTH
-    frame = _order().rowsBetween(-half, 0 if causal else half)
+    frame = _order(by).rowsBetween(-half, 0 if causal else half)
     return fences.select(
-        "metric", "ts", "value",
+        *by, "ts", "value",
         F.avg("up").over(frame).alias("up"),
         F.avg("down").over(frame).alias("down"),
-        F.lag("value").over(_order()).alias("previous"))
+        F.lag("value").over(_order(by)).alias("previous"))
 
 
 def breaches(bands: DataFrame) -> DataFrame:
@@ -160,33 +162,33 @@ def ratio_to_previous(series: DataFrame) -> DataFrame:
                          F.when(prev != 0, F.abs(F.col("value") / prev)).alias("ratio"))
 
 
-def check_latest(series: DataFrame, a: float = FENCE_WIDTH, n: int = HISTORY_ROWS) -> DataFrame:
+def check_latest(series: DataFrame, a: float = FENCE_WIDTH, n: int = HISTORY_ROWS, by=SERIES) -> DataFrame:
     """Judge the last row of each metric against its centred band.
 
     One row per metric: ts, value, up, down, is_alert, and the ratio of the
     value to the row before (``ratio_to_previous``).
     """
-    bands = anomaly_bands(series, a, n, causal=False)
-    last = Window.partitionBy("metric").orderBy(F.col("ts").desc())
+    bands = anomaly_bands(series, a, n, causal=False, by=by)
+    last = Window.partitionBy(*by).orderBy(F.col("ts").desc())
     outside = (F.col("value") > F.col("up")) | (F.col("value") < F.col("down"))
     return (bands.withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1)
-            .select("metric", "ts", "value", "up", "down",
+            .select(*by, "ts", "value", "up", "down",
                     F.coalesce(outside, F.lit(False)).alias("is_alert"),
                     F.when(F.col("previous") != 0, F.abs(F.col("value") / F.col("previous")))
                     .alias("ratio_to_previous")))
 
 
-def detect_alerts(series: DataFrame, a: float = FENCE_WIDTH, n: int = HISTORY_ROWS) -> DataFrame:
+def detect_alerts(series: DataFrame, a: float = FENCE_WIDTH, n: int = HISTORY_ROWS, by=SERIES) -> DataFrame:
     """Metrics whose last row breaches its band, with the ratio to the previous row."""
-    return (check_latest(series, a, n).where("is_alert")
-            .select("metric", "ts", "value", "up", "down", "ratio_to_previous"))
+    return (check_latest(series, a, n, by).where("is_alert")
+            .select(*by, "ts", "value", "up", "down", "ratio_to_previous"))
 
 
 def alert_chart(series: DataFrame, alerts: DataFrame, a: float = FENCE_WIDTH,
-                n: int = HISTORY_ROWS) -> DataFrame:
+                n: int = HISTORY_ROWS, by=SERIES) -> DataFrame:
     """Centred-band chart rows of every alerting metric's series."""
-    bands = anomaly_bands(series, a, n, causal=False).select("metric", "ts", "value", "up", "down")
-    return bands.join(alerts.select("metric"), "metric", "left_semi")
+    bands = anomaly_bands(series, a, n, causal=False, by=by).select(*by, "ts", "value", "up", "down")
+    return bands.join(alerts.select(*by), list(by), "left_semi")
 
 
 def slice_changes(log: DataFrame, alerts) -> DataFrame:

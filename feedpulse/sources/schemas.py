@@ -30,6 +30,10 @@ MESSAGE_ACTIONS = T.StructType([
     T.StructField("source", T.StringType()),
 ])
 
+#: Logs that arrive in deliveries also tell when each row came.
+FEED_DELIVERIES, MESSAGE_DELIVERIES = (T.StructType([T.StructField("delivered_at", T.TimestampType(), False), *log.fields])
+                                       for log in (FEED_ACTIONS, MESSAGE_ACTIONS))
+
 TSV_EXTRACTS = T.StructType([
     T.StructField("extract_id", T.LongType(), False),
     T.StructField("line_no", T.IntegerType(), False),

@@ -53,6 +53,12 @@ def read_messages(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "message_actions", schemas.MESSAGE_ACTIONS)
 
 
+def read_deliveries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The feed and the message log of clients that send theirs in deliveries."""
+    return (read_table(spark, root, "feed_deliveries", schemas.FEED_DELIVERIES),
+            read_table(spark, root, "message_deliveries", schemas.MESSAGE_DELIVERIES))
+
+
 def read_tsv_extracts(spark: SparkSession, root: str) -> DataFrame:
     """Raw lines of tab-separated export responses."""
     return read_table(spark, root, "tsv_extracts", schemas.TSV_EXTRACTS)
