@@ -1,11 +1,11 @@
 """Exact rank statistics without a single-task global sort.
 
 A cumulative window with no partition key runs in one task.  Instead, the
-distinct values are split into contiguous value ranges (boundaries from an
-approximate quantile sketch, which only balances the work and never changes
-the result), each range computes its running sums in its own window
-partition, and per-range offsets (one row per range) are added back.  The
-result is exact for any data size and any skew: a value held by a third of
+distinct values are split into contiguous ranges, each range computes its
+running sums in its own window partition, and per-range offsets (one row per
+range) are added back.  The ranges are bounded by a sample of the distinct
+values, so their number follows the data and their size doesn't; the sample
+never changes a result.  Skew does no harm either: a value held by a third of
 all rows is still one row of the distinct-value table.
 """
 
@@ -14,27 +14,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_RANGES = 64
+#: Mean number of distinct values in one range.
+RANGE_VALUES = 100_000
+#: Steps of the search for a value's range, enough for 16 million ranges.
+_STEPS = [1 << k for k in reversed(range(24))]
 
 
-def prefix_sums(values: DataFrame, order_col: str, sum_cols, ranges: int = DEFAULT_RANGES, by=()) -> DataFrame:
+def split_ranges(values: DataFrame, order_col: str, range_values: int = RANGE_VALUES) -> DataFrame:
+    """Add ``_range``, the number of range bounds below ``order_col``.
+
+    Every value whose hash is divisible by ``range_values`` is a bound.
+    """
+    key = F.col(order_col).cast("double")
+    bounds = F.sort_array(F.collect_set(F.when(F.pmod(F.xxhash64(key), F.lit(range_values)) == 0, key)))
+
+    def halve(found, step):
+        return F.when(F.get("_bounds", found + step - 1) < key, found + step).otherwise(found)
+
+    return (values.withColumn("_bounds", values.agg(bounds.alias("b")).scalar())
+            .withColumn("_range", F.aggregate(F.lit(_STEPS), F.lit(0), halve)).drop("_bounds"))
+
+
+def prefix_sums(values: DataFrame, order_col: str, sum_cols, range_values: int = RANGE_VALUES, by=()) -> DataFrame:
     """Add ``<c>_below``: the sum of ``c`` over rows with a smaller ``order_col`` (within ``by``).
 
     ``values`` must hold one row per distinct, non-null ``order_col`` and ``by`` group.
     """
     sum_cols, by = list(sum_cols), list(by)
-    probs = [i / ranges for i in range(1, ranges)]
-    key = F.col(order_col)
-    # Range boundaries come from one quantile-sketch scalar subquery, evaluated
-    # inside the same query.  The range index is the number of distinct
-    # boundaries below the value: its position in the sorted union of both.
-    bounds = values.agg(F.percentile_approx(key.cast("double"), probs, 4 * ranges).alias("b")).scalar()
-    merged = F.sort_array(F.array_union(F.coalesce(bounds, F.array().cast("array<double>")),
-                                        F.array(key.cast("double"))))
-    ranged = values.withColumn("_range", (F.array_position(merged, key.cast("double")) - 1).cast("int"))
+    ranged = split_ranges(values, order_col, range_values)
     totals = ranged.groupBy(*by, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
     before = Window.partitionBy(*by).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    # At most ``ranges`` rows per group: a bounded window and a small broadcast.
+    # One row per range and group, a hundred-thousandth of the values.
     offsets = totals.select(*by, "_range",
                             *[F.coalesce(F.sum(f"_t_{c}").over(before), F.lit(0)).alias(f"_o_{c}")
                               for c in sum_cols])
@@ -52,14 +62,14 @@ def value_counts(df: DataFrame, value_col: str) -> DataFrame:
             .groupBy(F.col(value_col).alias("value")).agg(F.count(F.lit(1)).alias("c")))
 
 
-def exact_quantiles(df: DataFrame, value_col: str, probs, ranges: int = DEFAULT_RANGES) -> DataFrame:
+def exact_quantiles(df: DataFrame, value_col: str, probs, range_values: int = RANGE_VALUES) -> DataFrame:
     """One row with ``q_<i>`` for each probability: linear interpolation at p * (n - 1).
 
     Matches the default of ``numpy.quantile`` and Spark's ``percentile``, but
     never holds all values of the column in one task.
     """
     counts = value_counts(df, value_col)
-    ranked = prefix_sums(counts, "value", ["c"], ranges)
+    ranked = prefix_sums(counts, "value", ["c"], range_values)
     total = counts.agg(F.sum("c").alias("n")).first()["n"] or 0
     if total == 0:
         return df.sparkSession.range(1).select(

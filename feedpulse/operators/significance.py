@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.stats import normal_two_sided_p, student_t_two_sided_p
-from feedpulse.operators.ranks import DEFAULT_RANGES, prefix_sums
+from feedpulse.operators.ranks import RANGE_VALUES, prefix_sums
 
 WELCH_COLUMNS = ["n_a", "n_b", "mean_a", "mean_b", "t", "df", "p_value"]
 
@@ -54,7 +54,7 @@ def welch_test(df: DataFrame, value_col: str, group_col: str, a, b, by=()) -> Da
 
 
 def rank_sums(df: DataFrame, value_col: str, group_col: str, a, b,
-              ranges: int = DEFAULT_RANGES, by=()) -> DataFrame:
+              range_values: int = RANGE_VALUES, by=()) -> DataFrame:
     """Exact pair counts between arms (one row per ``by`` group), from value counts and prefix sums.
 
     Columns: n_a, n_b, u_a (a-values beaten plus half the ties), a_greater,
@@ -68,7 +68,7 @@ def rank_sums(df: DataFrame, value_col: str, group_col: str, a, b,
     counts = rows.groupBy(*by, v.alias("value")).agg(
         F.count(F.when(F.col(group_col) == a, F.lit(1))).alias("c_a"),
         F.count(F.when(F.col(group_col) == b, F.lit(1))).alias("c_b"))
-    ranked = prefix_sums(counts, "value", ["c_b"], ranges, by=by)
+    ranked = prefix_sums(counts, "value", ["c_b"], range_values, by=by)
     ca, cb, below = (F.col("c_a").cast("double"), F.col("c_b").cast("double"),
                      F.col("c_b_below").cast("double"))
     k = ca + cb
@@ -84,14 +84,14 @@ def rank_sums(df: DataFrame, value_col: str, group_col: str, a, b,
 
 
 def mann_whitney(df: DataFrame, value_col: str, group_col: str, a, b,
-                 ranges: int = DEFAULT_RANGES, by=()) -> DataFrame:
+                 range_values: int = RANGE_VALUES, by=()) -> DataFrame:
     """Two-sided Mann-Whitney U test with tie and continuity corrections (normal approximation).
 
     sigma^2 = n_a n_b / 12 * (N + 1 - sum(k^3 - k) / (N (N - 1)));
     z = (|u_a - n_a n_b / 2| - 0.5) / sigma; p = min(1, 2 (1 - Phi(z))).
     """
     by = list(by)
-    r = rank_sums(df, value_col, group_col, a, b, ranges, by)
+    r = rank_sums(df, value_col, group_col, a, b, range_values, by)
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     big_n = na + nb
     var = na * nb / 12.0 * (big_n + 1.0 - F.col("tie_term") / (big_n * (big_n - 1.0)))
@@ -101,10 +101,10 @@ def mann_whitney(df: DataFrame, value_col: str, group_col: str, a, b,
 
 
 def prob_superiority(df: DataFrame, value_col: str, group_col: str, a, b,
-                     ranges: int = DEFAULT_RANGES, by=()) -> DataFrame:
+                     range_values: int = RANGE_VALUES, by=()) -> DataFrame:
     """Exact shares of (a, b) pairs with a > b, a = b and a < b; NULL if an arm is empty."""
     by = list(by)
-    r = rank_sums(df, value_col, group_col, a, b, ranges, by)
+    r = rank_sums(df, value_col, group_col, a, b, range_values, by)
     pairs = F.col("n_a").cast("double") * F.col("n_b")
 
     def share(c):
@@ -115,10 +115,10 @@ def prob_superiority(df: DataFrame, value_col: str, group_col: str, a, b,
 
 
 def rank_tests(df: DataFrame, value_col: str, group_col: str, a, b,
-               ranges: int = DEFAULT_RANGES, by=()) -> DataFrame:
+               range_values: int = RANGE_VALUES, by=()) -> DataFrame:
     """Mann-Whitney U (with p-value) and the superiority shares from one rank pass."""
     by = list(by)
-    r = rank_sums(df, value_col, group_col, a, b, ranges, by)
+    r = rank_sums(df, value_col, group_col, a, b, range_values, by)
     na, nb = F.col("n_a").cast("double"), F.col("n_b").cast("double")
     big_n = na + nb
     var = na * nb / 12.0 * (big_n + 1.0 - F.col("tie_term") / (big_n * (big_n - 1.0)))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from feedpulse.functions.columns import fmt_fixed2
 from feedpulse.operators import anomaly, outages
 from feedpulse.plans.defaults import ALERT_NOW
-from feedpulse.session import run_dir, shared_dir
+from feedpulse.session import run_dir, shared_dir, stored
 from feedpulse.sources.tables import read_feed, read_messages
 
 
@@ -42,6 +42,11 @@ def window_series(spark: SparkSession, root: str, now=ALERT_NOW, fill_gaps: bool
     return anomaly.metric_series(read_feed(spark, root), read_messages(spark, root), now=now, gaps=fill_gaps)
 
 
+def stored_series(spark: SparkSession, root: str, now=ALERT_NOW, fill_gaps: bool = False) -> DataFrame:
+    """``window_series`` computed once, for jobs that judge and chart it: at most 960 rows."""
+    return stored(window_series(spark, root, now, fill_gaps), "alert_series")
+
+
 def rolling_quartiles(spark: SparkSession, root: str) -> DataFrame:
     """Quartiles of the seven previous buckets of each metric, whole log."""
     return anomaly.rolling_quartiles(whole_log_series(spark, root))
@@ -80,13 +85,13 @@ def detect_alerts(spark: SparkSession, root: str, now=ALERT_NOW, fill_gaps: bool
 
 def alert_report(spark: SparkSession, root: str, now=ALERT_NOW) -> DataFrame:
     """Chart rows (centred bands over the window series) of every alerting metric."""
-    series = window_series(spark, root, now)
+    series = stored_series(spark, root, now)
     return anomaly.alert_chart(series, anomaly.detect_alerts(series))
 
 
 def alert_breakdown(spark: SparkSession, root: str, now=ALERT_NOW) -> DataFrame:
     """How each slice of the audience changed in every alerting metric since the bucket before."""
-    series = window_series(spark, root, now)
+    series = stored_series(spark, root, now)
     before = series.withColumn("previous_ts", F.lag("ts").over(Window.partitionBy("metric").orderBy("ts")))
     # At most one row per metric; as literals their times reach the scans of the logs.
     alerts = anomaly.detect_alerts(series).select("metric", "ts").join(before.drop("value"), ["metric", "ts"]).collect()
@@ -118,7 +123,7 @@ class AlertRun:
 
 def alert_run(spark: SparkSession, root: str, now=ALERT_NOW, fill_gaps: bool = False) -> AlertRun:
     """One fifteen-minute alert run: breaching metrics with message text and chart data."""
-    series = window_series(spark, root, now, fill_gaps)
+    series = stored_series(spark, root, now, fill_gaps)
     alerts = anomaly.detect_alerts(series)
     return AlertRun(alert_message(alerts), anomaly.alert_chart(series, alerts))
 

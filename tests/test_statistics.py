@@ -6,6 +6,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import ratio
 from feedpulse.operators import experiments as ex
@@ -65,8 +66,8 @@ def test_rank_tests_match_brute_force_across_ranges(spark, seed):
     a_vals = [rng.randint(0, 12) / 4 for _ in range(60)]
     b_vals = [rng.randint(0, 15) / 4 for _ in range(45)]
     df = _values(spark, a_vals, b_vals)
-    sup = sig.prob_superiority(df, "v", "exp_group", 1, 2, ranges=5).first()
-    mw = sig.mann_whitney(df, "v", "exp_group", 1, 2, ranges=5).first()
+    sup = sig.prob_superiority(df, "v", "exp_group", 1, 2, range_values=3).first()
+    mw = sig.mann_whitney(df, "v", "exp_group", 1, 2, range_values=3).first()
     gt, eq, lt = _brute_pairs(a_vals, b_vals)
     u, p = _brute_mann_whitney(a_vals, b_vals)
     assert (sup.p_a_greater, sup.p_tie, sup.p_b_greater) == pytest.approx((gt, eq, lt))
@@ -92,7 +93,7 @@ def test_exact_quantiles_match_numpy(spark):
     rng = np.random.default_rng(7)
     values = np.round(rng.exponential(2.0, 501), 1)
     df = spark.createDataFrame([(float(v),) for v in values], "v double")
-    q = ranks.exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0], ranges=6).first()
+    q = ranks.exact_quantiles(df, "v", [0.0, 0.25, 0.5, 0.75, 1.0], range_values=4).first()
     assert [q[f"q_{i}"] for i in range(5)] == pytest.approx(list(np.quantile(values, [0, .25, .5, .75, 1])))
 
 
@@ -144,3 +145,13 @@ def test_bucket_hash_matches_reference_xxh64(spark):
     from feedpulse.functions.stats import xxh64_unsigned_bucket
     got = {r.user_id: r.b for r in df.select("user_id", xxh64_unsigned_bucket("user_id", 50).alias("b")).collect()}
     assert got == {i: xxhash.xxh64(struct.pack("<q", i), seed=0).intdigest() % 50 for i in ids}
+
+
+def test_the_number_of_ranges_follows_the_distinct_values(spark):
+    def spread(n):
+        split = ranks.split_ranges(spark.range(n).selectExpr("id * 0.5 AS v"), "v", range_values=500)
+        return split.groupBy("_range").agg(F.min("v").alias("lo"), F.max("v").alias("hi"), F.count("*").alias("n")).orderBy("_range").collect()
+
+    few, many = spread(2_000), spread(100_000)
+    assert len(few) < 20 and 130 < len(many) < 280
+    assert all(a.hi < b.lo for a, b in zip(many, many[1:])) and max(r.n for r in many) < 500 * 15
