@@ -19,7 +19,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.tables import stored
+from feedpulse.llm.tables import any_columns, stored
 
 #: Shared words that make a hit; an item with fewer words must occur whole.
 SPAN = 13
@@ -147,6 +147,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id
         ((n_hit > 0) & (n_hit * ONE_WORD_IN >= F.col("n_words"))).alias("contaminated"))
 
 
+@any_columns
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of ``docs`` that are not contaminated, with their columns as they came."""
     bad = stored(find_contamination(docs, benchmark, key, text).where("contaminated")

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from feedpulse.llm.components import connected_components
 from feedpulse.llm.simhash import simhash
-from feedpulse.llm.tables import stored
+from feedpulse.llm.tables import any_columns, stored
 
 #: Largest number of differing bits between linked fingerprints.
 MAX_BITS = 3
@@ -68,6 +68,7 @@ def fingerprint_documents(docs: DataFrame, key: str = "doc_id", text: str = "tex
     return printed.join(components, "fingerprint").select(F.col("_key").alias(key), "fingerprint", "component_id")
 
 
+@any_columns
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """One row of each group of near duplicates: that of the smallest key, and of rows with equal keys the first."""
     numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered_documents")

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import pandas as pd
@@ -37,8 +38,9 @@ _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
 #: Words that hold a digit: the possible instances.
 _CANDIDATE = re.compile(r"(?<!\S)[^\s0-9]*+[0-9]\S*")
-#: Characters read before an instance to find its two context words.
-CONTEXT_CHARS = 80
+_WORD = re.compile(r"\S+")
+#: Of a context word longer than this, its last characters stand for it.
+LONGEST_WORD = 80
 
 
 def emails(text: str) -> Iterator[tuple[int, int]]:
@@ -79,8 +81,17 @@ def _digits(text: str) -> str:
 
 def mentions(text: str, known: list[tuple[str, int, int]]) -> list[tuple[int, int, str, str, bool]]:
     """Seeds and other words with digits: start, end, instance, context, whether it is a seed."""
+    words: list[tuple[int, int]] = []
+
     def context(start: int) -> str:
-        return " ".join(text[max(0, start - CONTEXT_CHARS):start].lower().split()[-2:])
+        near = text[max(0, start - LONGEST_WORD):start].lower().split()
+        if len(near) > 2 or start <= LONGEST_WORD:
+            return " ".join(near[-2:])
+        # Long words or wide gaps: look the words up, however far off they are.
+        if not words:
+            words.extend(m.span() for m in _WORD.finditer(text))
+        last = bisect_left(words, (start,))
+        return " ".join(text[max(s, min(e, start) - LONGEST_WORD):min(e, start)].lower() for s, e in words[max(0, last - 2):last])
 
     taken = sorted((s, e) for _, s, e in known)
     found = [(s, e, text[s:e], context(s), True) for s, e in taken]

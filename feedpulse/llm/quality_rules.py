@@ -3,19 +3,20 @@
 Each rule is a condition under which a document is rejected.  The rules' running
 time and rejection rate are estimated on a bounded random sample; the cascade
 then tries the rules with the most rejections per second first, and a rejected
-document never reaches the later, dearer ones.  The order changes the cost and
-the rule named as the reason, never the set of kept documents.
+document never reaches the later, dearer ones.  The order changes the cost,
+never the set of kept documents or the rule named as a reason.
 """
 
 from __future__ import annotations
 
 import time
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.tables import stored
+from feedpulse.llm.tables import any_columns, stored
 
 #: Rows of the sample on which cost and selectivity are estimated.
 SAMPLE_ROWS = 1000
@@ -100,13 +101,14 @@ def cascade_order(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str =
     return sorted(rules, key=lambda rule: -gain[rule.name])
 
 
-def first_failed(rules: list[Rule], measured: bool = False) -> Column:
+def first_failed(rules: Sequence[Rule], measured: bool = False) -> Column:
     """Name of the first rule that rejects the document, or null; later rules are then not evaluated."""
     return F.expr("CASE " + " ".join(f"WHEN {_condition(r, measured)} THEN '{r.name}'" for r in rules) + " END")
 
 
+@any_columns
 def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text", measures: bool = False) -> DataFrame:
-    """``docs`` with ``rejected_by``: the rule that rejects the document, null for kept ones.
+    """``docs`` with ``rejected_by``: the first of ``rules`` that rejects the document, null for kept ones.
 
     With ``measures``, all measures are added too, which gives up the savings of
     the short circuit.  A null text counts as an empty one and so has no words;
@@ -116,11 +118,13 @@ def judge(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text",
     if not rules:
         raise ValueError("at least one rule is needed")
     order = cascade_order(docs, rules, text)
-    if measures:
-        return with_measures(docs, text).withColumn("rejected_by", first_failed(order, measured=True))
-    return _with_words(docs, text).withColumn("rejected_by", first_failed(order)).drop(_TEXT, _WORDS, _BITS)
+    judged = with_measures(docs, text) if measures else _with_words(docs, text)
+    # The measured order differs from run to run; only documents that it rejects are judged again for a reason that doesn't.
+    reason = F.when(first_failed(order, measures).isNotNull(), first_failed(rules, measures))
+    return judged.withColumn("rejected_by", reason).drop(_TEXT, _WORDS, _BITS)
 
 
+@any_columns
 def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = RULES, text: str = "text") -> DataFrame:
     """The documents that no rule rejects, with their columns as they came."""
     verdict = "_quality_rejected_by"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from feedpulse.llm.spans import regex_spans
+from feedpulse.llm.tables import any_columns
 from feedpulse.session import run_dir
 
 
@@ -83,6 +84,7 @@ def update_ledger(docs: DataFrame, ledger: str, rules: tuple[SecretRule, ...] =
     return docs.sparkSession.read.parquet(path).count()
 
 
+@any_columns
 def find_secrets(docs: DataFrame, ledger: str | None = None, rules: tuple[SecretRule, ...] = RULES, text: str = "text") -> DataFrame:
     """``docs`` with ``secrets``: the findings of ``rules`` in the row's text by start, then by the rules' order.
 

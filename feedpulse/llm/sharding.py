@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedpulse.llm.tables import stored
+from feedpulse.llm.tables import any_columns, stored
 
 #: Multiplier of the published jump hash's 64-bit linear congruential generator.
 JUMP_MULTIPLIER = 2862933555777941757
@@ -41,6 +41,7 @@ def jump_shard(key: Column, shards: int) -> Column:
     return F.aggregate(F.sequence(F.lit(1), F.lit(min(shards, MOST_JUMPS))), start, jump)["shard"].cast("int")
 
 
+@any_columns
 def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
     """``docs`` with ``shard`` and ``slot``, the row's place in its shard from 0 on without gaps.
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedpulse.llm.tables import stored
+from feedpulse.llm.tables import any_columns, stored
 
 #: Default flattening of the source shares: a source with share p weighs p ** FLATTEN.
 FLATTEN = 0.7
@@ -57,6 +57,7 @@ def _numbered(docs: DataFrame) -> DataFrame:
         equal.select(*own, "_row_hash", F.explode(F.expr("sequence(0L, _times - 1)")).alias("_number")))
 
 
+@any_columns
 def mix_sources(docs: DataFrame, weights: DataFrame | None = None, key: str = "doc_id", source: str = "source",
                 rows: int | None = None, seed: int = 0) -> DataFrame:
     """``docs`` repeated to the target weights and shuffled globally, with ``copy`` counting a row's repetitions from 0.
@@ -68,12 +69,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, key: str = "d
     """
     own = [c for c in docs.columns if c != "copy"]
     rates = repetition_rates(docs, flattened_weights(docs, source) if weights is None else weights, source, rows)
-    thresholds = stored(with_thresholds(rates.where("rate > 0")), "source_thresholds").select(F.col("source").alias("_source"), "cdf")
+    thresholds = stored(with_thresholds(rates.where("rate > 0")), "source_thresholds").select(F.col("source").alias("_source"), F.col("cdf").alias("_cdf"))
     # 53 hashed bits make a uniform value in [0, 1).
     identity = [F.col(key), F.col("_row_hash"), F.col("_number")]
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit("repeat"), *identity), 11) * F.lit(2.0**-53)
     drawn = _numbered(docs.select(*own)).select("*", uniform.alias("_uniform")).join(thresholds, F.col(source).eqNullSafe(F.col("_source")))
-    times = F.size(F.filter("cdf", lambda c: c <= F.col("_uniform")))
+    times = F.size(F.filter("_cdf", lambda c: c <= F.col("_uniform")))
     copies = drawn.select(*own, "_row_hash", "_number", times.alias("_times")).where("_times > 0").select(
         *own, "_row_hash", "_number", F.explode(F.expr("sequence(0, _times - 1)")).alias("copy"))
     order = F.xxhash64(F.lit(seed), F.lit("shuffle"), *identity, F.col("copy"))

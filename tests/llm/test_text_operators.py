@@ -40,7 +40,8 @@ def test_quality_measures_and_verdicts(spark):
     for row in judged:
         found = measures(row.text)
         assert tuple(row[k] for k in quality_rules.MEASURES) == found
-        assert (row.rejected_by is None) == (found[0] >= 50 and 2 * found[4] <= found[0] and 10 * found[2] <= found[0])
+        failed = {"few_words": found[0] < 50, "repeated_phrases": 2 * found[4] > found[0], "symbols": 10 * found[2] > found[0]}
+        assert row.rejected_by == next((name for name, fails in failed.items() if fails), None)
     kept = quality_rules.keep_good(docs)
     assert kept.columns == docs.columns
     assert [r.doc_id for r in kept.collect()] == [7]
@@ -81,6 +82,14 @@ def test_known_personal_data():
             assert not list(personal_data.emails(made_up))
 
 
+def test_context_words_may_be_long_and_far_off():
+    # Made-up texts: a long word, a wide gap, both words far off, and a word glued to the instance.
+    for before, context in ((f"call {'x' * 100} ", f"call {'x' * 80}"), ("one two" + " " * 90, "one two"), (f"Our{' ' * 99}id{' ' * 99}", "our id"),
+                            ("a b c:", "b c:"), (" " * 200, ""), ("é" * 70 + " no ", "é" * 70 + " no")):
+        text = before + "Q7-Z9 end"
+        assert [m[3] for m in personal_data.mentions(text, [])] == ([context] if before != "a b c:" else ["a b"])
+
+
 def test_contexts_discover_unseen_identifiers(spark):
     # Invented customers; the last identifier has no known form.
     texts = [(k, f"Please call customer contact {k}{k}@mail.example today") for k in range(10, 40)]
