@@ -3,8 +3,9 @@
 Each log is read as a file stream with its declared schema and its own
 event-time watermark (7 hours allowed lateness), in a query of its own, so a
 quiet log never holds back the other's buckets.  Distinct users per bucket are exact
-and keep bounded state: a first windowed aggregation reduces events to one row
-per (bucket, log, user), a second counts those rows per (bucket, log).  In
+and keep compact state: a first windowed aggregation collects the users of each bucket
+in a fixed number of sets, a second adds up their sizes.  So the number of state rows
+follows the open buckets, and a user costs eight bytes in one of them.  In
 append mode each bucket is emitted once, after the watermark passes its end.
 Each emitted bucket carries its number of rows.  Rows of the log that a closed
 bucket lacks came too late; they are counted by comparing the two.
@@ -27,6 +28,8 @@ LATENESS = "7 hours"
 BUCKET = "15 minutes"
 #: Most input of one micro-batch, which bounds its state; files are read in the order in which they were written.
 BATCH_BYTES = 16 * 2**30
+#: Sets that share the users of one bucket.  Checkpoints depend on it.
+USER_SETS = 16
 
 
 def file_stream(spark: SparkSession, schema, path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
@@ -59,10 +62,11 @@ def bucket_stream(spark: SparkSession, log: str, path: str, lateness: str = LATE
     Each log runs as its own query, so its buckets close by its own watermark.
     """
     events = log_events(spark, log, path, lateness, batch_bytes)
-    per_user = events.groupBy(F.window("time", BUCKET), "user_id").agg(
+    per_set = events.groupBy(F.window("time", BUCKET), F.pmod(F.xxhash64("user_id"), F.lit(USER_SETS)).alias("user_set")).agg(
+        F.size(F.collect_set("user_id")).alias("users"),
         F.sum("is_view").alias("views"), F.sum("is_like").alias("likes"), F.count(F.lit(1)).alias("rows"))
-    per_bucket = per_user.groupBy(F.window(F.window_time("window"), BUCKET).alias("bucket")).agg(
-        F.count(F.lit(1)).alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"),
+    per_bucket = per_set.groupBy(F.window(F.window_time("window"), BUCKET).alias("bucket")).agg(
+        F.sum("users").alias("users"), F.sum("views").alias("views"), F.sum("likes").alias("likes"),
         F.sum("rows").alias("rows"))
 
     def metric(name, col):

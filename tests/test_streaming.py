@@ -240,3 +240,22 @@ def test_late_deliveries_match_reference(spark, root, duck):
     found = late_rows.stream_late_rows(spark, root)
     assert found.count() > 0
     assert_same_rows(found, duck.sql(reference_sql("stream_late_rows")))
+
+
+def test_state_does_not_grow_by_a_row_per_user(spark, tmp_path):
+    """Made-up views of 3,000 users, two each, in one bucket that stays open until a later view closes it."""
+    feed, checkpoint = str(tmp_path / "feed"), str(tmp_path / "checkpoint")
+    kinds = {f.name: f.dataType for f in stream_buckets.FEED_ACTIONS}
+
+    def arrive(rows, hour):
+        given = {"time": F.lit(dt.datetime(2025, 3, 1, hour, tzinfo=dt.timezone.utc)), "user_id": F.col("id") % 3000, "action": F.lit("view")}
+        spark.range(rows).select(*(given.get(c, F.lit(None)).cast(kinds[c]).alias(c) for c in kinds)).coalesce(1).write.mode("append").parquet(feed)
+        query = (stream_buckets.bucket_stream(spark, "feed", feed).writeStream.option("checkpointLocation", checkpoint)
+                 .trigger(availableNow=True).start(str(tmp_path / "buckets"), "parquet"))
+        query.awaitTermination()
+        return sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"])
+
+    assert 0 < arrive(6000, 1) <= stream_buckets.USER_SETS
+    arrive(1, 12)
+    found = {r.metric: (r.value, r.rows) for r in spark.read.parquet(str(tmp_path / "buckets")).collect()}
+    assert found == {"feed_users": (3000, 6000), "views": (6000, 6000), "likes": (0, 6000)}
