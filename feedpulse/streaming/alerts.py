@@ -57,13 +57,17 @@ def judge(history: DataFrame, new: DataFrame) -> DataFrame:
     return anomaly.breaches(fresh)
 
 
-def alert_batch_handler(target: str, log: str):
+def alert_batch_handler(target: str, log: str, session: SparkSession | None = None):
     """A ``foreachBatch`` function storing one log's buckets and alerts of each batch idempotently.
 
     Besides the buckets and alerts, every batch writes the last rows each metric
     needs for scoring (its "tail") under ``tail/batch_id=<id>``, so the next batch
     reads one small table instead of the whole history.  Batch ids are
     consecutive; if the previous tail is missing, the stored buckets are used.
+
+    Only the buckets are written in the stream's own session, which runs without
+    adaptive execution and so gives every shuffle all its partitions.  The few rows
+    of closed buckets are judged in ``session``.
     """
     buckets_path = os.path.join(target, "buckets", f"log={log}")
     alerts_path = os.path.join(target, "alerts", f"log={log}")
@@ -80,18 +84,16 @@ def alert_batch_handler(target: str, log: str):
             return history_tail(_read(spark, buckets_path, stored_schema), batch_id)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        new = batch.select("metric", "ts", "value").persist()
-        try:
-            new.write.mode("overwrite").parquet(os.path.join(buckets_path, f"batch_id={batch_id}"))
-            history = previous_tail(spark, batch_id)
-            judge(history, new).write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
-            latest = Window.partitionBy("metric").orderBy(F.col("ts").desc())
-            tail = (history.unionByName(new).withColumn("_rn", F.row_number().over(latest))
-                    .where(F.col("_rn") <= HISTORY_NEEDED).drop("_rn"))
-            tail.write.mode("overwrite").parquet(os.path.join(tail_path, f"batch_id={batch_id}"))
-        finally:
-            new.unpersist()
+        spark = session or batch.sparkSession
+        closed = os.path.join(buckets_path, f"batch_id={batch_id}")
+        batch.select("metric", "ts", "value").write.mode("overwrite").parquet(closed)
+        new = spark.read.schema(tail_schema).parquet(closed)
+        history = previous_tail(spark, batch_id)
+        judge(history, new).write.mode("overwrite").parquet(os.path.join(alerts_path, f"batch_id={batch_id}"))
+        latest = Window.partitionBy("metric").orderBy(F.col("ts").desc())
+        tail = (history.unionByName(new).withColumn("_rn", F.row_number().over(latest))
+                .where(F.col("_rn") <= HISTORY_NEEDED).drop("_rn"))
+        tail.write.mode("overwrite").parquet(os.path.join(tail_path, f"batch_id={batch_id}"))
 
     return handle
 
@@ -104,7 +106,7 @@ def run_alert_stream(spark: SparkSession, feed_path: str, messages_path: str, ta
     queries = []
     for log, path in zip(LOGS, (feed_path, messages_path)):
         writer = (bucket_stream(spark, log, path, lateness, batch_bytes).writeStream.outputMode("append")
-                  .foreachBatch(alert_batch_handler(target, log))
+                  .foreachBatch(alert_batch_handler(target, log, spark))
                   .option("checkpointLocation", os.path.join(target, "checkpoints", f"alerts_{log}")))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         queries.append(writer.start())

@@ -170,6 +170,9 @@ def test_stream_alerts_equal_backtest_over_emitted_buckets_after_restart(spark,
     expected = anomaly.breaches(anomaly.anomaly_bands(emitted, causal=True))
     assert alerts.count() > 0
     assert alerts.exceptAll(expected).count() == 0 and expected.exceptAll(alerts).count() == 0
+    # The few rows kept for the next batch are not spread over all shuffle partitions.
+    for _, _, files in os.walk(os.path.join(target, "tail")):
+        assert sum(f.endswith(".parquet") for f in files) <= 1
 
 
 def test_replayed_batch_changes_nothing(spark, logs):
