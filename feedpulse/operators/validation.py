@@ -4,25 +4,41 @@ Each row gets the first reason that applies.  Exact repeats (at-least-once
 delivery) are found by grouping on all columns, so a group of copies is one
 aggregate row however many copies it has; the surplus copies are re-expanded
 only for the quarantine table.
+
+Hardly any row of a log has a copy, so grouping within the scan's tasks would hold
+whole files in memory and save nothing.  Rows are dealt out first, to a number of
+partitions that follows the size of the log.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import utc_date
 from feedpulse.sources.schemas import FEED_FIELDS, MESSAGE_FIELDS
 
 FEED_ACTIONS_ALLOWED = ("view", "like")
+#: Partitions for grouping per partition of the scan.
+SPREAD = 16
+
+
+def _equal_rows(log: DataFrame, fields: list[str], reason: Column) -> DataFrame:
+    """Equal rows as one, with their reason and number."""
+    dealt = log.select(*fields).repartition(SPREAD * log.rdd.getNumPartitions(), *fields)
+    return dealt.groupBy(*fields).agg(F.count(F.lit(1)).alias("_copies")).select(*fields, reason.alias("reason"), "_copies")
+
+
+def _surplus() -> Column:
+    """Rejected rows of a group: of valid rows, one copy is clean."""
+    return F.col("_copies") - F.col("reason").isNull().cast("int")
 
 
 def split_groups(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Groups of equal rows as (clean rows, quarantined rows with their reason)."""
     fields = [c for c in groups.columns if c not in ("reason", "_copies")]
     clean = groups.where(F.col("reason").isNull()).select(*fields)
-    # Of valid rows, one copy is clean.
-    surplus = F.col("_copies") - F.col("reason").isNull().cast("int")
+    surplus = _surplus()
     quarantine = groups.where(surplus > 0).select(
         *fields, F.coalesce("reason", F.lit("repeat")).alias("reason"), F.explode(F.sequence(F.lit(1).cast("long"), surplus)).alias("_copy"))
     return clean, quarantine.drop("_copy")
@@ -36,16 +52,23 @@ def feed_groups(feed: DataFrame) -> DataFrame:
     """
     reason = (F.when(F.col("user_id").isNull(), F.lit("null_user"))
               .when(F.col("action").isNull() | ~F.col("action").isin(*FEED_ACTIONS_ALLOWED), F.lit("bad_action")))
-    return feed.groupBy(*FEED_FIELDS, reason.alias("reason")).agg(F.count(F.lit(1)).alias("_copies"))
+    return _equal_rows(feed, FEED_FIELDS, reason)
 
 
 def message_groups(messages: DataFrame) -> DataFrame:
     """Equal rows of the message log as one: 'null_user' if sender or receiver is missing, then 'repeat'."""
     reason = F.when(F.col("user_id").isNull() | F.col("receiver_id").isNull(), F.lit("null_user"))
-    return messages.groupBy(*MESSAGE_FIELDS, reason.alias("reason")).agg(F.count(F.lit(1)).alias("_copies"))
+    return _equal_rows(messages, MESSAGE_FIELDS, reason)
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:
     """Rejected rows per UTC day and reason."""
     return (quarantine.groupBy(utc_date("time").alias("event_date"), "reason")
             .agg(F.count(F.lit(1)).alias("rows")))
+
+
+def group_reason_counts(groups: DataFrame) -> DataFrame:
+    """Rejected rows per UTC day and reason, from groups of equal rows; no copy is expanded."""
+    return (groups.withColumn("_surplus", _surplus()).where(F.col("_surplus") > 0)
+            .groupBy(utc_date("time").alias("event_date"), F.coalesce("reason", F.lit("repeat")).alias("reason"))
+            .agg(F.sum("_surplus").alias("rows")))

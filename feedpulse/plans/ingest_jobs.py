@@ -138,12 +138,12 @@ def tsv_extract_load(spark: SparkSession, root: str, target: str | None = None)
 
 def feed_validation_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Rejected feed rows per UTC day and reason."""
-    return validate_feed(spark, root).reason_counts
+    return validation.group_reason_counts(validation.feed_groups(read_feed(spark, root)))
 
 
 def message_validation_reasons(spark: SparkSession, root: str) -> DataFrame:
     """Rejected message rows per UTC day and reason."""
-    return validate_messages(spark, root).reason_counts
+    return validation.group_reason_counts(validation.message_groups(read_messages(spark, root)))
 
 
 def tsv_extract_quarantine(spark: SparkSession, root: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from feedpulse.operators import validation
 from feedpulse.plans import cube_jobs, experiment_jobs, ingest_jobs
 from feedpulse.sources.schemas import DAILY_CUBE, FEED_ACTIONS, MESSAGE_ACTIONS
 from tests.test_repairs import CALENDAR, _experiment_root
@@ -30,6 +31,16 @@ def test_rejected_feed_rows_per_day_and_reason(spark, tmp_path):
         (FIRST, "repeat"): 2, (FIRST, "null_user"): 2, (SECOND, "bad_action"): 2}
 
 
+def test_partitions_for_grouping_follow_the_size_of_the_log(spark):
+    # One made-up row in three copies.
+    one = spark.createDataFrame([(_noon(FIRST), 1, 1, "view", *PROFILE, 1)], FEED_ACTIONS)
+    log = one.union(one).union(one)
+    scanned = log.rdd.getNumPartitions()
+    groups = validation.feed_groups(log)
+    assert groups.rdd.getNumPartitions() == validation.SPREAD * scanned > 8
+    assert [r["_copies"] for r in groups.collect()] == [3]
+
+
 def test_rejected_messages_per_day_and_reason(spark, tmp_path):
     # Made-up rows: two copies of one, one without a sender, one without a receiver.
     rows = [(_noon(FIRST), 1, 2, *PROFILE)] * 2 + [(_noon(FIRST), None, 2, *PROFILE), (_noon(SECOND), 1, None, *PROFILE)]
