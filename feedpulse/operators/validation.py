@@ -7,7 +7,8 @@ only for the quarantine table.
 
 Hardly any row of a log has a copy, so grouping within the scan's tasks would hold
 whole files in memory and save nothing.  Rows are dealt out first, to a number of
-partitions that follows the size of the log.
+partitions that follows the size of the log.  Where the distinct rows are stored by day,
+they are dealt out by time, so that each task writes the files of few days.
 """
 
 from __future__ import annotations
@@ -29,19 +30,45 @@ def _equal_rows(log: DataFrame, fields: list[str], reason: Column) -> DataFrame:
     return dealt.groupBy(*fields).agg(F.count(F.lit(1)).alias("_copies")).select(*fields, reason.alias("reason"), "_copies")
 
 
+def _distinct_rows(log: DataFrame, fields: list[str], reason: Column) -> DataFrame:
+    """Equal rows without a reason as one, with ``copies``, their number."""
+    valid = log.select(*fields).where(reason.isNull())
+    dealt = valid.repartitionByRange(SPREAD * log.rdd.getNumPartitions(), "time", "user_id")
+    return dealt.groupBy(*fields).agg(F.count(F.lit(1)).alias("copies"))
+
+
 def _surplus() -> Column:
     """Rejected rows of a group: of valid rows, one copy is clean."""
     return F.col("_copies") - F.col("reason").isNull().cast("int")
 
 
-def split_groups(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Groups of equal rows as (clean rows, quarantined rows with their reason)."""
-    fields = [c for c in groups.columns if c not in ("reason", "_copies")]
-    clean = groups.where(F.col("reason").isNull()).select(*fields)
-    surplus = _surplus()
-    quarantine = groups.where(surplus > 0).select(
-        *fields, F.coalesce("reason", F.lit("repeat")).alias("reason"), F.explode(F.sequence(F.lit(1).cast("long"), surplus)).alias("_copy"))
-    return clean, quarantine.drop("_copy")
+def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The feed log as (distinct clean rows with ``copies``, rows rejected for another reason than 'repeat')."""
+    return _distinct_rows(feed, FEED_FIELDS, _feed_reason()), _rejected(feed, FEED_FIELDS, _feed_reason())
+
+
+def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The message log, split like the feed log by :func:`split_feed`."""
+    return _distinct_rows(messages, MESSAGE_FIELDS, _message_reason()), _rejected(messages, MESSAGE_FIELDS, _message_reason())
+
+
+def _rejected(log: DataFrame, fields: list[str], reason: Column) -> DataFrame:
+    return log.select(*fields, reason.alias("reason")).where(F.col("reason").isNotNull())
+
+
+def repeats(clean: DataFrame) -> DataFrame:
+    """All but one copy of each clean row, with the reason 'repeat'."""
+    surplus = F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies") - 1)).alias("_copy")
+    return clean.where("copies > 1").withColumn("reason", F.lit("repeat")).select("*", surplus).drop("copies", "_copy")
+
+
+def _feed_reason() -> Column:
+    return (F.when(F.col("user_id").isNull(), F.lit("null_user"))
+            .when(F.col("action").isNull() | ~F.col("action").isin(*FEED_ACTIONS_ALLOWED), F.lit("bad_action")))
+
+
+def _message_reason() -> Column:
+    return F.when(F.col("user_id").isNull() | F.col("receiver_id").isNull(), F.lit("null_user"))
 
 
 def feed_groups(feed: DataFrame) -> DataFrame:
@@ -50,15 +77,12 @@ def feed_groups(feed: DataFrame) -> DataFrame:
     Reasons: 'null_user' (no user_id), 'bad_action' (action not exactly 'view'
     or 'like'), 'repeat' (all but one copy of rows equal in all ten columns).
     """
-    reason = (F.when(F.col("user_id").isNull(), F.lit("null_user"))
-              .when(F.col("action").isNull() | ~F.col("action").isin(*FEED_ACTIONS_ALLOWED), F.lit("bad_action")))
-    return _equal_rows(feed, FEED_FIELDS, reason)
+    return _equal_rows(feed, FEED_FIELDS, _feed_reason())
 
 
 def message_groups(messages: DataFrame) -> DataFrame:
     """Equal rows of the message log as one: 'null_user' if sender or receiver is missing, then 'repeat'."""
-    reason = F.when(F.col("user_id").isNull() | F.col("receiver_id").isNull(), F.lit("null_user"))
-    return _equal_rows(messages, MESSAGE_FIELDS, reason)
+    return _equal_rows(messages, MESSAGE_FIELDS, _message_reason())
 
 
 def reason_counts(quarantine: DataFrame) -> DataFrame:

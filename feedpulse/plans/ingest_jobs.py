@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from feedpulse.functions.columns import utc_date
@@ -23,47 +23,53 @@ from feedpulse.sources.tsv import parse_extracts, split_typed, typed_lines
 
 @dataclass
 class Validated:
-    """Clean rows, quarantined rows with a reason, and per-day reason counts."""
+    """Distinct clean rows with ``copies``, their number in the log, and rows rejected for another reason than being a repeat."""
     clean: DataFrame
-    quarantine: DataFrame
+    rejected: DataFrame
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """Every row of the log that is not kept, with its reason."""
+        return self.rejected.unionByName(validation.repeats(self.clean))
 
     @property
     def reason_counts(self) -> DataFrame:
         return validation.reason_counts(self.quarantine)
 
-    def write(self, target: str) -> None:
-        """Store clean rows by UTC date, the quarantine and the reason counts under ``target``."""
-        (self.clean.withColumn("event_date", utc_date("time")).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date")
-         .parquet(os.path.join(target, "clean")))
-        self.quarantine.write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
-        stored = self.quarantine.sparkSession.read.parquet(os.path.join(target, "quarantine"))
-        validation.reason_counts(stored).write.mode("overwrite").parquet(os.path.join(target, "reason_counts"))
+    def write(self, target: str) -> DataFrame:
+        """Store clean rows by UTC date, the quarantine and the reason counts under ``target``; returns the clean rows as stored.
 
-    def stored(self, target: str) -> DataFrame:
-        """Write everything under ``target`` and return the clean rows as stored."""
-        self.write(target)
-        return self.clean.sparkSession.read.parquet(os.path.join(target, "clean")).select(*self.clean.columns)
+        Rows are grouped once: the repeats are taken from the clean rows of the days just stored.
+        """
+        spark, clean, written = self.clean.sparkSession, os.path.join(target, "clean"), Observation()
+        dated = self.clean.withColumn("event_date", utc_date("time"))
+        (dated.observe(written, F.collect_set("event_date").alias("days")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("event_date").parquet(clean))
+        # A log without clean rows leaves no files to read a schema from.
+        kept = spark.read.schema(dated.schema).parquet(clean)
+        new = kept.where(F.col("event_date").isin(written.get["days"])).drop("event_date")
+        Validated(new, self.rejected).quarantine.write.mode("overwrite").parquet(os.path.join(target, "quarantine"))
+        stored = spark.read.parquet(os.path.join(target, "quarantine"))
+        validation.reason_counts(stored).write.mode("overwrite").parquet(os.path.join(target, "reason_counts"))
+        return kept.drop("event_date", "copies")
 
 
 def validate_feed(spark: SparkSession, root: str) -> Validated:
-    return Validated(*validation.split_groups(validation.feed_groups(read_feed(spark, root))))
+    return Validated(*validation.split_feed(read_feed(spark, root)))
 
 
 def validate_messages(spark: SparkSession, root: str) -> Validated:
-    return Validated(*validation.split_groups(validation.message_groups(read_messages(spark, root))))
+    return Validated(*validation.split_messages(read_messages(spark, root)))
 
 
 def feed_actions_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Well-formed feed rows, each distinct row once, stored under ``target`` with the quarantine and its daily counts."""
-    groups = stored(validation.feed_groups(read_feed(spark, root)), "feed_groups")
-    return Validated(*validation.split_groups(groups)).stored(target or run_dir(spark, "feed_actions_validation"))
+    return validate_feed(spark, root).write(target or run_dir(spark, "feed_actions_validation"))
 
 
 def message_actions_validation(spark: SparkSession, root: str, target: str | None = None) -> DataFrame:
     """Well-formed message rows, each distinct row once, stored under ``target`` with the quarantine and its daily counts."""
-    groups = stored(validation.message_groups(read_messages(spark, root)), "message_groups")
-    return Validated(*validation.split_groups(groups)).stored(target or run_dir(spark, "message_actions_validation"))
+    return validate_messages(spark, root).write(target or run_dir(spark, "message_actions_validation"))
 
 
 #: Responses that share a partition of the ledger.

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from feedpulse.operators import validation
 from feedpulse.plans import cube_jobs, experiment_jobs, ingest_jobs
+from feedpulse.session import shared_dir
 from feedpulse.sources.schemas import DAILY_CUBE, FEED_ACTIONS, MESSAGE_ACTIONS
 from tests.test_repairs import CALENDAR, _experiment_root
 
@@ -41,6 +43,22 @@ def test_partitions_for_grouping_follow_the_size_of_the_log(spark):
     assert [r["_copies"] for r in groups.collect()] == [3]
 
 
+def test_a_validated_log_is_stored_once(spark, tmp_path):
+    """Made-up rows: a first log with a repeat on one day, then one with two on the next, then one without any clean row."""
+    target, jobs = str(tmp_path / "target"), Path(shared_dir(spark), "feedpulse")
+    others = set(jobs.glob("*/*"))
+    row = lambda day, user: (_noon(day), user, 1, "view", *PROFILE, 1)
+    logs = [([row(FIRST, 1)] * 2, {(FIRST, "repeat"): 1}, 1), ([row(SECOND, 1)] * 3 + [row(SECOND, 2)], {(SECOND, "repeat"): 2}, 3),
+            ([row(SECOND, None)], {(SECOND, "null_user"): 1}, 3)]
+    for k, (rows, counts, kept) in enumerate(logs):
+        root = str(tmp_path / str(k))
+        spark.createDataFrame(rows, FEED_ACTIONS).write.parquet(f"{root}/feed_actions.parquet")
+        clean = ingest_jobs.feed_actions_validation(spark, root, target)
+        assert clean.columns == FEED_ACTIONS.fieldNames() and clean.count() == clean.distinct().count() == kept
+        assert _counts(spark.read.parquet(f"{target}/reason_counts")) == counts
+    assert set(jobs.glob("*/*")) == others
+
+
 def test_rejected_messages_per_day_and_reason(spark, tmp_path):
     # Made-up rows: two copies of one, one without a sender, one without a receiver.
     rows = [(_noon(FIRST), 1, 2, *PROFILE)] * 2 + [(_noon(FIRST), None, 2, *PROFILE), (_noon(SECOND), 1, None, *PROFILE)]
