@@ -4,10 +4,15 @@ A change is an observation whose value differs from the one before it.  Changes
 found hour by hour first, then day by day, then over all days, each step reading only
 what the one before has kept.  So an account that acts round the clock is spread over
 its hours, and a day once reduced to its changes is never read again.
+
+All attributes of a moment stay in one row, null where they have not changed, until the
+history is written out: most moments move between tasks once for all attributes.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,38 +23,33 @@ HOUR = 3600
 
 
 def observations(feed: DataFrame, messages: DataFrame) -> DataFrame:
-    """One row per user and time of either log, with the largest value of each attribute; age 0 is unknown."""
+    """One row per user, ``hour`` and time of either log, with the largest value of each attribute; age 0 is unknown."""
     columns = ["user_id", "time", *DIMENSIONS]
     rows = feed.select(columns).unionByName(messages.select(columns)).where(F.col("user_id").isNotNull())
     known = {d: F.col(d) for d in DIMENSIONS} | {"age": F.when(F.col("age") != 0, F.col("age"))}
-    # Rows equal in all columns are merged by hash first, as the largest string needs a sort.
-    distinct = rows.select("user_id", "time", *(c.alias(d) for d, c in known.items())).distinct()
-    return distinct.groupBy("user_id", "time").agg(*(F.max(d).alias(d) for d in DIMENSIONS))
+    # Dealt out by hour, the rows need no other exchange or sort for the changes within it.
+    dealt = rows.select("user_id", floor_to_seconds("time", HOUR).alias("hour"), "time", *(c.alias(d) for d, c in known.items())).repartition("user_id", "hour")
+    return dealt.groupBy("user_id", "hour", "time").agg(*(F.max(d).alias(d) for d in DIMENSIONS))
 
 
-def _differs(value: Column, previous: Column) -> Column:
-    return value.isNotNull() & ~value.eqNullSafe(previous)
+def _changes(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows in which an attribute differs from its last known value among those of equal ``keys``; the other attributes are null."""
+    before = Window.partitionBy(*keys).orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    last = rows.select("*", *(F.last(d, ignorenulls=True).over(before).alias(f"_{d}") for d in DIMENSIONS))
+    changed = {d: F.col(d).isNotNull() & ~F.col(d).eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS}
+    return last.where(reduce(Column.__or__, changed.values())).select(
+        *(F.when(changed[c], F.col(c)).alias(c) if c in changed else c for c in rows.columns))
 
 
 def daily_changes(seen: DataFrame) -> DataFrame:
-    """The changes within each UTC day, its first value included: event_date, user_id, dimension, dimension_value, valid_from."""
-    before = (Window.partitionBy("user_id", "_hour").orderBy("time").rowsBetween(Window.unboundedPreceding, -1))
-    hourly = seen.withColumn("_hour", floor_to_seconds("time", HOUR)).select(
-        "user_id", F.col("time").alias("valid_from"),
-        F.array(*(F.when(_differs(F.col(d), F.last(d, ignorenulls=True).over(before)),
-                         F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value"))) for d in DIMENSIONS)).alias("changed"))
-    rows = hourly.select("user_id", "valid_from", F.explode(F.array_compact("changed")).alias("c")).select(
-        utc_date("valid_from").alias("event_date"), "user_id", "c.*", "valid_from")
-    return _changes(rows, ["event_date", "user_id", "dimension"])
-
-
-def _changes(rows: DataFrame, keys: list[str]) -> DataFrame:
-    previous = F.lag("dimension_value").over(Window.partitionBy(*keys).orderBy("valid_from"))
-    return rows.withColumn("_previous", previous).where(_differs(F.col("dimension_value"), F.col("_previous"))).drop("_previous")
+    """The changes within each UTC day, its first values included: event_date, user_id, valid_from and the changed attributes."""
+    hourly = _changes(seen.withColumnRenamed("time", "valid_from"), ["user_id", "hour"]).drop("hour")
+    return _changes(hourly.withColumn("event_date", utc_date("valid_from")), ["event_date", "user_id"])
 
 
 def profile_history(changes: DataFrame) -> DataFrame:
     """From when until when each value held, from the daily changes of all days; valid_to is null for the last value."""
-    runs = _changes(changes, ["user_id", "dimension"])
+    values = F.array(*(F.struct(F.lit(d).alias("dimension"), F.col(d).cast("string").alias("dimension_value")) for d in DIMENSIONS))
+    runs = _changes(changes, ["user_id"]).select("user_id", "valid_from", F.inline(values)).where("dimension_value is not null")
     following = F.lead("valid_from").over(Window.partitionBy("user_id", "dimension").orderBy("valid_from"))
     return runs.select("user_id", "dimension", "dimension_value", "valid_from", following.alias("valid_to"))

@@ -14,12 +14,12 @@ from feedpulse.operators import activity
 from feedpulse.operators import profile_history as history
 from feedpulse.operators.profiles import dated_attributes, merge_dated
 from feedpulse.session import run_dir
-from feedpulse.sources.schemas import MESSAGE_ACTIONS
+from feedpulse.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 from feedpulse.sources.tables import read_feed, read_messages
 from feedpulse.sources.versions import VersionedTable
 
-CHANGES = (T.StructType().add("event_date", T.DateType()).add("user_id", T.LongType()).add("dimension", T.StringType())
-           .add("dimension_value", T.StringType()).add("valid_from", T.TimestampType()))
+CHANGES = T.StructType([T.StructField("event_date", T.DateType()), T.StructField("user_id", T.LongType()), T.StructField("valid_from", T.TimestampType()),
+                        *(FEED_ACTIONS[d] for d in history.DIMENSIONS)])
 
 SENDERS = T.StructType([T.StructField("user_id", T.LongType()), *(MESSAGE_ACTIONS[a] for a in activity.PROFILE_ATTRS),
                         *(T.StructField(f"{a}_time", T.TimestampType()) for a in activity.PROFILE_ATTRS), T.StructField("part", T.IntegerType())])

@@ -8,6 +8,7 @@ from feedpulse.plans import activity_jobs, profile_jobs
 from feedpulse.plans.reference import reference_sql
 from feedpulse.sources.schemas import FEED_ACTIONS, MESSAGE_ACTIONS
 from feedpulse.sources.tables import read_messages, table_path
+from feedpulse.sources.versions import VersionedTable
 from tests.conftest import data_root
 from tests.frames import assert_same_rows
 
@@ -45,6 +46,17 @@ def test_days_merged_in_any_order_and_again(spark, tmp_path):
         assert utc(found) == expected
 
 
+def test_a_moment_is_stored_once_for_all_attributes(spark, tmp_path):
+    """Made-up rows of one user: all attributes are first seen at once, seen again, and then one of them changes."""
+    feed = [(dt.datetime(2025, 3, 1, hour, tzinfo=dt.timezone.utc), 7, None, "view", 1, 30, "X", os, "ads", 1) for hour, os in [(1, "iOS"), (2, "iOS"), (3, "Android")]]
+    source, store = str(tmp_path / "logs"), str(tmp_path / "changes")
+    spark.createDataFrame(feed, FEED_ACTIONS).write.parquet(table_path(source, "feed_actions"))
+    spark.createDataFrame([], MESSAGE_ACTIONS).write.parquet(table_path(source, "message_actions"))
+    assert profile_jobs.merge_profile_days(spark, source, store).count() == 6
+    stored = VersionedTable(spark, store, profile_jobs.CHANGES, "event_date").read().orderBy("valid_from").collect()
+    assert [(r.gender, r.age, r.country, r.os, r.source) for r in stored] == [(1, 30, "X", "iOS", "ads"), (None, None, None, "Android", None)]
+
+
 def test_a_day_needs_only_its_rows_and_the_stored_profiles(spark, tmp_path):
     source, store, day = data_root("sf0.001"), str(tmp_path / "senders"), "2025-03-28"
     messages = read_messages(spark, source)
