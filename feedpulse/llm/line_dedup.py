@@ -10,12 +10,14 @@ the whole shared passage.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
-import xxhash
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, IntegerType, LongType, StringType, StructType
 
 from feedpulse.llm.tables import stored
 
@@ -23,16 +25,18 @@ from feedpulse.llm.tables import stored
 PARAGRAPH, WORDS = 200, 50
 #: Shorter equal stretches are no part of a passage.
 STRETCH = 40
-#: Of so many units in a row, the one with the smallest hash starts a line; a line has at most LONGEST units.
+#: Of so many units in a row, the one with the smallest hash starts a line; a line has at most LONGEST units, a power of two.
 SHORT, LONGEST = 8, 32
 #: Lines under the rolling hash, and rolling hashes among which the smallest starts a chunk.
 ROLL, WINDOW = 2, 3
-#: Longer words are cut into units of so many characters.
+#: Longer words are cut into units of so many characters, a power of two.
 UNIT = 8
 #: From this code point on, scripts without spaces: each character is a unit.
 UNSPACED = 0x2E80
 #: Characters around a common chunk in which the ends of the passage are looked for.
 AROUND = 600
+#: Texts are cut together up to about so many characters, as many small arrays take longer than a few larger ones.
+TOGETHER = 2**16
 
 _MIX, _BASE = np.uint64(0x9E3779B97F4A7C15), 0xD6E8FEB86659FD93
 _POWERS = np.array([pow(_BASE, k + 1, 2**64) for k in range(max(UNIT, LONGEST))], np.uint64)
@@ -43,6 +47,10 @@ def _mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(29))
 
 
+#: Hashes of the characters below UNSPACED, in any place.
+_CHARACTERS = _mixed(np.arange(UNSPACED, dtype=np.uint64) + _MIX)
+
+
 def _codes(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
 
@@ -53,89 +61,175 @@ def _solid(codes: np.ndarray) -> np.ndarray:
 
 def _since(marks: np.ndarray) -> np.ndarray:
     """For every place, its distance from the last mark."""
-    places = np.arange(len(marks))
-    return places - np.maximum.accumulate(np.where(marks, places, 0))
+    places = np.arange(len(marks), dtype=np.int32)
+    return places - np.maximum.accumulate(places * marks)
+
+
+#: Those hashes for each place in a unit; white space counts for nothing.
+_IN_UNITS = np.where(_solid(np.arange(UNSPACED)), _CHARACTERS * _POWERS[:UNIT, None], np.uint64(0)).ravel()
+#: Factors for the places in a chunk, and their inverses modulo 2**64.
+_PLACES, _BACK = (np.multiply.accumulate(np.full(2 * TOGETHER, b, np.uint64)) for b in (_BASE, pow(_BASE, -1, 2**64)))
 
 
-def _smallest(values: np.ndarray, window: int) -> np.ndarray:
-    """Whether each value is the smallest of some window that holds it; at least one in every window is."""
+def _smallest(values: np.ndarray, window: int, firsts: np.ndarray, reach: int) -> np.ndarray:
+    """Whether each value is the smallest of some window that holds it; at least one in every window is.
+
+    A window depends on ``reach`` places; it counts only if no text starts after the
+    first of them.  ``firsts`` are the places where texts start.
+    """
     if len(values) < window:
         return np.zeros(len(values), bool)
     least = values[:len(values) - window + 1].copy()
     for k in range(1, window):
         np.minimum(least, values[k:len(least) + k], out=least)
+    across = (firsts[:, None] - np.arange(1, reach)).ravel()
+    least[across[(across >= 0) & (across < len(least))]] = 0
     reached = np.zeros(len(values), np.uint64)
     for k in range(window):
         np.maximum(reached[k:len(least) + k], least, out=reached[k:len(least) + k])
     return reached == values
 
 
-def _lines(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _firsts(places: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Which of ``places`` are the first in their texts, which start at ``begins``."""
+    return np.unique(np.searchsorted(places, begins[begins <= places[-1]]))
+
+
+def _sums(values: np.ndarray) -> np.ndarray:
+    """The sums of the values before each place and of all; several times faster for short ranges than np.add.reduceat."""
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values, out=sums[1:])
+    return sums
+
+
+def _lines(codes: np.ndarray, solid: np.ndarray, begun: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the lines start, and their hashes."""
-    solid = _solid(codes)
-    unspaced = codes >= UNSPACED
-    word = solid.copy()
-    word[1:] &= ~solid[:-1] | unspaced[1:] | unspaced[:-1]
-    within = _since(word) % UNIT
-    starts = np.flatnonzero(solid & (word | (within == 0)))
+    spaced = codes.max(initial=0) < UNSPACED
+    word = begun
+    if not spaced:
+        unspaced, word = codes >= UNSPACED, begun.copy()
+        word[1:] |= solid[1:] & (unspaced[1:] | unspaced[:-1])
+    within = _since(word) & (UNIT - 1)
+    starts = np.flatnonzero(solid & (within == 0))
     if not len(starts):
         return starts, starts.astype(np.uint64)
-    units = _mixed(np.add.reduceat(np.where(solid, _mixed(codes + _MIX) * _POWERS[within], np.uint64(0)), starts))
+    hashed = _IN_UNITS.take(within * np.int32(UNSPACED) + codes.view(np.int32)) if spaced else np.where(solid, _mixed(codes + _MIX) * _POWERS[within], np.uint64(0))
+    units = _mixed(np.diff(_sums(hashed)[np.append(starts, len(codes))]))
     # A line starts after a newline and at each chosen unit.
-    cut = np.append(_smallest(units, SHORT), False)
+    cut = np.append(_smallest(units, SHORT, _firsts(starts, begins), SHORT), False)
     cut[np.searchsorted(starts, np.flatnonzero(codes == 10))] = True
     cut = cut[:-1]
     cut[0] = True
-    cut |= _since(cut) % LONGEST == 0
+    cut |= _since(cut) & (LONGEST - 1) == 0
     at = np.flatnonzero(cut)
     return starts[at], _mixed(np.add.reduceat(units * _POWERS[_since(cut)], at))
 
 
-def chunks(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Where the chunks of a text start, and hashes of their characters; a chunk ends where the next one starts."""
-    codes = _codes(text)
-    starts, lines = _lines(codes)
+def _hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the characters between starts and ends, white space included."""
+    places, back = _PLACES, _BACK
+    if len(codes) > len(places):
+        places, back = (np.multiply.accumulate(np.full(len(codes), p[0], np.uint64)) for p in (places, back))
+    characters = _CHARACTERS.take(codes) if codes.max(initial=0) < UNSPACED else _mixed(codes + _MIX)
+    sums = _sums(characters * places[:len(codes)])
+    return _mixed((sums[ends] - sums[starts]) * back[starts]).view(np.int64)
+
+
+def _cut(texts: list[str]) -> tuple[np.ndarray, ...]:
+    """The chunks of some texts: the number of the text, the start in it, the hash, and the words that begin in the chunk."""
+    # The newline between two texts keeps their words and lines apart.
+    codes = _codes("\n".join(texts))
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    begins = np.cumsum(sizes + 1) - sizes - 1
+    solid = _solid(codes)
+    begun = solid.copy()
+    begun[1:] &= ~solid[:-1]
+    starts, lines = _lines(codes, solid, begun, begins)
     if not len(starts):
-        return starts, starts
+        return starts, starts, starts, starts
+    firsts = _firsts(starts, begins)
     rolling = _mixed(sum((lines[k:len(lines) - ROLL + k + 1] * _POWERS[k] for k in range(ROLL)), np.uint64(0))) if len(lines) >= ROLL else lines[:0]
-    chosen = np.append(_smallest(rolling, WINDOW), [False] * (len(lines) - len(rolling)))
-    chosen[0] = True
+    chosen = np.append(_smallest(rolling, WINDOW, firsts, WINDOW + ROLL - 1), [False] * (len(lines) - len(rolling)))
+    chosen[firsts] = True
     starts = starts[chosen]
-    data = memoryview(codes.tobytes())
-    ends = [*starts[1:].tolist(), len(codes)]
-    hashes = [xxhash.xxh3_64_intdigest(data[4 * a:4 * b]) for a, b in zip(starts.tolist(), ends)]
-    return starts, np.array(hashes, np.uint64).view(np.int64)
+    owners = np.searchsorted(begins, starts, "right") - 1
+    ends = np.minimum(np.append(starts[1:], len(codes)), (begins + sizes)[owners])
+    begun = np.flatnonzero(begun)
+    words = np.diff(np.searchsorted(begun, starts), append=len(begun))
+    return owners, starts - begins[owners], _hashes(codes, starts, ends), words
+
+
+def chunks(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Where the chunks of a text start, and hashes of their characters; a chunk ends where the next one starts."""
+    return _cut([text])[1:3]
+
+
+def _together(texts: list[str]) -> Iterator[list[str]]:
+    """The texts in groups of about TOGETHER characters; a longer text is in a group of its own."""
+    group, size = [], 0
+    for text in texts:
+        if group and size + len(text) > TOGETHER:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    if group:
+        yield group
 
 
 _INTEGERS = ArrayType(IntegerType())
 
 
-@F.pandas_udf(StructType().add("starts", _INTEGERS).add("hashes", ArrayType(LongType())).add("bounds", _INTEGERS).add("words", _INTEGERS).add("same", _INTEGERS))
-def _chunked(texts: pd.Series) -> pd.DataFrame:
+_CHUNKS = StructType().add("starts", _INTEGERS).add("hashes", ArrayType(LongType())).add("bounds", _INTEGERS).add("words", BinaryType()).add("same", _INTEGERS).add("again", BooleanType())
+
+
+def _lists(values: np.ndarray, counts: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(counts)), pa.int32()), pa.array(values))
+
+
+@F.arrow_udf(_CHUNKS)
+def _chunked(texts: pa.Array) -> pa.Array:
     """Each different chunk of a text at its first place, and the order of all chunks.
 
     ``bounds`` holds the starts of all chunks and the text's end, ``words`` the words
-    before each, and ``same`` the number of the first equal chunk.
+    that begin in each, at most 255, ``again`` whether a chunk repeats, and only then
+    ``same`` the number of the first equal chunk.
     """
-    rows = []
-    for text in texts:
-        text = text or ""
-        starts, hashes = chunks(text)
-        found, first, which = np.unique(hashes, return_index=True, return_inverse=True)
-        solid = _solid(_codes(text))
-        begun = np.flatnonzero(solid & ~np.append(False, solid[:-1])) if text else starts
-        bounds = np.append(starts, len(text))
-        rows.append((starts[first].astype(np.int32), found, bounds.astype(np.int32), np.searchsorted(begun, bounds).astype(np.int32), first[which].astype(np.int32)))
-    return pd.DataFrame(rows, columns=["starts", "hashes", "bounds", "words", "same"])
-
-
-def _passages_of(bounds: np.ndarray, words: np.ndarray, same: np.ndarray, starts: np.ndarray, origins: np.ndarray, origin_starts: np.ndarray) -> list[tuple]:
-    """Where a text may share passages with others: (origin, shift, low, high) for common chunks in rows that are long enough with their neighbours.
+    texts = [t or "" for t in texts.to_pylist()]
+    parts, before = [], 0
+    for group in _together(texts):
+        owners, *rest = _cut(group)
+        parts.append((owners + before, *rest))
+        before += len(group)
+    owners, starts, hashes, words = (np.concatenate(p) for p in zip(*parts)) if parts else [np.zeros(0, np.int64)] * 4
+    order = np.lexsort((hashes, owners))
+    new = np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(owners[order]) != 0))[:len(order)]
+    same = np.empty(len(order), np.int64)
+    same[order] = order[new][np.cumsum(new) - 1]
+    first = same == np.arange(len(same))
+    counts, different = (np.bincount(o, minlength=len(texts)) for o in (owners, owners[first]))
+    again = different < counts
+    bounds = np.empty(len(starts) + len(texts), np.int32)
+    bounds[np.arange(len(starts)) + owners] = starts
+    bounds[np.cumsum(counts + 1) - 1] = [len(t) for t in texts]
+    same = (same - (np.cumsum(counts) - counts)[owners])[again[owners]].astype(np.int32)
+    ends = np.append(0, np.cumsum(counts)).astype(np.int32)
+    words = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends), pa.py_buffer(np.minimum(words, 255).astype(np.uint8))])
+    columns = [_lists(starts[first].astype(np.int32), different), _lists(hashes[first], different), _lists(bounds, counts + 1), words, _lists(same, counts * again), pa.array(again)]
+    return pa.StructArray.from_arrays(columns, _CHUNKS.names)
+
+
+def _passages_of(bounds: np.ndarray, words: bytes, same: np.ndarray, starts: np.ndarray, origins: np.ndarray, origin_starts: np.ndarray) -> list[tuple]:
+    """Where a text may share passages with others: (origin, low, high, parts) for common chunks in rows that are long enough with their neighbours.
 
     Chunks of one passage have the same distance from their first occurrences, the
-    shift; low and high are the first and the last of those.
+    shift.  ``parts`` holds shift, start and end in the origin of each passage with
+    AROUND characters before its first chunk and after the start of its last one;
+    parts that overlap are between the same low and high, so that they are read once.
     """
     place = np.searchsorted(bounds, starts)
+    words = np.append(0, np.cumsum(np.frombuffer(words, np.uint8), dtype=np.int64))
+    same = same if len(same) else np.arange(len(words) - 1)
     common = np.zeros(len(same) + 2, bool)
     common[place + 1] = True
     common[1:-1] = common[same + 1]
@@ -152,12 +246,20 @@ def _passages_of(bounds: np.ndarray, words: np.ndarray, same: np.ndarray, starts
     order = np.lexsort((origin_starts, shifts, origins))
     origins, origin_starts, shifts = origins[order], origin_starts[order], shifts[order]
     new = np.flatnonzero(np.append(True, (np.diff(origins) != 0) | (np.diff(shifts) != 0)))
-    return list(zip(origins[new].tolist(), shifts[new].tolist(), origin_starts[new].tolist(), origin_starts[np.append(new[1:], len(order)) - 1].tolist()))
+    lows, highs = np.maximum(origin_starts[new] - AROUND, 0), origin_starts[np.append(new[1:], len(order)) - 1] + AROUND
+    found = []
+    for origin, low, high, shift in sorted(zip(origins[new].tolist(), lows.tolist(), highs.tolist(), shifts[new].tolist())):
+        if found and found[-1][0] == origin and low <= found[-1][2]:
+            found[-1][2] = max(high, found[-1][2])
+        else:
+            found.append([origin, low, high, []])
+        found[-1][3].extend((shift, low, high))
+    return found
 
 
-@F.pandas_udf(ArrayType(StructType().add("origin", LongType()).add("shift", IntegerType()).add("low", IntegerType()).add("high", IntegerType())))
+@F.pandas_udf(ArrayType(StructType().add("origin", LongType()).add("low", IntegerType()).add("high", IntegerType()).add("parts", _INTEGERS)))
 def _passages(*columns: pd.Series) -> pd.Series:
-    return pd.Series([[dict(zip(("origin", "shift", "low", "high"), p)) for p in _passages_of(*row)] for row in zip(*columns, strict=True)])
+    return pd.Series([[dict(zip(("origin", "low", "high", "parts"), p)) for p in _passages_of(*row)] for row in zip(*columns, strict=True)])
 
 
 def _equal_stretches(own: np.ndarray, other: np.ndarray, at: int) -> list[tuple[int, int]]:
@@ -252,19 +354,28 @@ def without_stretches(text: str, stretches: list[tuple[int, int]]) -> tuple[str,
 
 
 @F.pandas_udf(StructType().add("text", StringType()).add("removed", IntegerType()))
-def _cleaned(texts: pd.Series, again: pd.Series, places: pd.Series, origins: pd.Series) -> pd.DataFrame:
-    """Texts without the passages that stand in ``origins``, whose characters are laid beside them at ``places``, or twice in them."""
+def _cleaned(texts: pd.Series, again: pd.Series, lows: pd.Series, parts: pd.Series, origins: pd.Series) -> pd.DataFrame:
+    """Texts without the passages that stand in ``origins``, whose ``parts`` are laid beside them character by character, or twice in them."""
     rows = []
-    for text, twice, at, others in zip(texts, again, places, origins, strict=True):
-        if text is None or not (twice or at is not None):
+    for text, twice, *laid in zip(texts, again, lows, parts, origins, strict=True):
+        if text is None or not (twice or laid[0] is not None):
             rows.append((text, 0))
             continue
-        codes = _codes(text)
-        stretches = [s for k, other in zip(at, others, strict=True) for s in _equal_stretches(codes, _codes(other), int(k))] if at is not None else []
+        codes, stretches = _codes(text), []
+        for low, places, other in zip(*laid, strict=True) if laid[0] is not None else ():
+            other = _codes(other)
+            for shift, start, end in np.reshape(places, (-1, 3)).tolist():
+                stretches += _equal_stretches(codes, other[start - low:end - low], start + shift)
         rows.append(without_stretches(text, stretches + (_own_repeats(text, codes) if twice else [])))
     return pd.DataFrame(rows, columns=["text", "removed"])
 
 
+def _one_of_each(df: DataFrame) -> DataFrame:
+    """One row of each id; rows of one id are equal."""
+    before = F.lag("id").over(Window.partitionBy("id").orderBy("id"))
+    return df.withColumn("before", before).where("before IS NULL").drop("before")
+
+
 def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with repeated passages taken out of ``text``, and ``removed``, the number of passages taken out.
 
@@ -281,22 +392,21 @@ def remove_repeated_passages(docs: DataFrame, key: str = "doc_id", text: str = "
 
     chunked = stored(rows.select("id", "key", _chunked("text").alias("c")).select("id", "key", "c.*"), "chunks")
     placed = chunked.select("id", "key", F.inline(F.arrays_zip(F.col("hashes").alias("chunk"), F.col("starts").alias("start"))))
-    # The document of the smallest key; where no occurrence has a key, the one of the smallest id.
-    first = [F.coalesce(F.min_by("id", "key"), F.min("id")).alias("origin"), F.coalesce(F.min_by("start", "key"), F.min_by("start", "id")).alias("origin_start")]
-    common = stored(placed.groupBy("chunk").agg(F.count("*").alias("times"), *first).where("times > 1").drop("times"), "common_chunks")
-    copies = placed.select("id", "chunk", "start").join(common, "chunk").where("id != origin")
-    copied = stored(copies.groupBy("id").agg(F.collect_list(F.struct("start", "origin", "origin_start")).alias("c")), "copied_chunks")
-    passages = stored(chunked.select("id", "bounds", "words", "same").dropDuplicates(["id"]).join(copied, "id")
+    earlier = Window.partitionBy("chunk").orderBy(F.col("key").asc_nulls_last(), "id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    copies = placed.select("id", "start", F.first("id").over(earlier).alias("origin"), F.first("start").over(earlier).alias("origin_start")).where("id != origin")
+    copied = copies.groupBy("id").agg(F.collect_list(F.struct("start", "origin", "origin_start")).alias("c"))
+    passages = stored(_one_of_each(chunked.select("id", "bounds", "words", "same")).join(copied, "id")
                       .select("id", F.inline(_passages("bounds", "words", "same", "c.start", "c.origin", "c.origin_start"))), "common_passages")
 
-    ids = stored(passages.select(F.col("origin").alias("id")).distinct(), "origin_ids")
-    origins = stored(rows.join(ids, "id", "left_semi").select(F.col("id").alias("origin"), F.col("text").alias("origin_text")), "origins").dropDuplicates(["origin"])
-    begin = F.greatest(F.col("low") - AROUND, F.lit(0))
-    laid = passages.join(origins, "origin").select(
-        "id", (begin + F.col("shift")).alias("place"), F.substring("origin_text", begin + 1, F.col("high") - begin + AROUND).alias("other"))
-    repeats = laid.groupBy("id").agg(F.collect_list(F.struct("place", "other")).alias("laid"))
-    twice = chunked.where(F.size("hashes") < F.size("same")).select("id").distinct().withColumn("again", F.lit(True))
-    affected = stored(repeats.join(twice, "id", "full").select("id", F.coalesce("again", F.lit(False)).alias("again"), "laid.place", "laid.other"), "affected")
-
-    cleaned = rows.drop("key").join(affected, "id", "left").select("others", _cleaned("text", F.coalesce("again", F.lit(False)), "place", "other").alias("cleaned"))
-    return cleaned.select(*(F.col("cleaned.text").alias(c) if c == text else F.col("others")[c].alias(c) for c in own), F.col("cleaned.removed").alias("removed"))
+    # Both joins with the texts need the same two columns by the same key, so that Spark moves the texts once for both.
+    texts = rows.select("id", "text")
+    laid = passages.withColumnRenamed("id", "copy").join(texts, F.col("origin") == F.col("id")).select(
+        F.col("copy").alias("id"), F.struct("low", "parts", F.substring("text", F.col("low") + 1, F.col("high") - F.col("low")).alias("other")).alias("laid"))
+    repeats = laid.groupBy("id").agg(F.collect_set("laid").alias("laid"))
+    twice = chunked.where("again").select("id").distinct().withColumn("again", F.lit(True))
+    # All joins come before the comparison in Python, behind which Spark would move the texts once more.
+    joined = rows.select("id", "others").join(_one_of_each(texts), "id").join(repeats, "id", "left").join(twice, "id", "left")
+    found = F.col("laid").isNotNull() | F.col("again").isNotNull()
+    cleaned = joined.select("others", "text", found.alias("found"), _cleaned(F.when(found, F.col("text")), F.coalesce("again", F.lit(False)), "laid.low", "laid.parts", "laid.other").alias("cleaned"))
+    return cleaned.select(*(F.when(F.col("found"), F.col("cleaned.text")).otherwise(F.col("text")).alias(c) if c == text else F.col("others")[c].alias(c) for c in own),
+                          F.col("cleaned.removed").alias("removed"))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 from feedpulse.llm import line_dedup
 
 COLUMNS = "doc_id bigint, text string, removed string, id int, key string, row int, chunk int, place int"
@@ -67,3 +69,31 @@ def test_twice_in_one_text(spark):
     passage, own = prose(draw, 80), [prose(draw, 30) for _ in range(3)]
     row, = cleaned(spark, [(1, f"{own[0]}\n{passage}\n{own[1]}\n{passage}\n{own[2]}")])
     assert row.text == f"{own[0]}\n{passage}\n{own[1]}\n{own[2]}" and row.removed == 1
+
+
+def test_texts_move_once(spark):
+    draw = random.Random(6)
+    passage = prose(draw, 80, 0)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = line_dedup.remove_repeated_passages(table(spark, [(1, f"one {passage}"), (2, f"two {passage}")]))
+        assert {r.doc_id: r.text for r in found.collect()} == {1: f"one {passage}", 2: "two"}
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ReusedExchange" in plan.split("Initial Plan")[0]
+
+
+def test_overlapping_parts_of_a_text_are_read_once(spark):
+    draw = random.Random(7)
+    words = prose(draw, 900, 0).split()
+    # A made-up near copy: a word more after every 150 shifts all that follows.
+    near = " ".join(w + " new" * (k % 150 == 149) for k, w in enumerate(words))
+    (starts, hashes), (own, copied) = (line_dedup.chunks(t) for t in (" ".join(words), near))
+    first = {h: s for h, s in zip(hashes.tolist(), starts.tolist())}
+    common = [(s, first[h]) for s, h in zip(own.tolist(), copied.tolist()) if h in first]
+    bounds, counts = np.append(own, len(near)), bytes([9] * len(own))
+    places = [np.array(c) for c in zip(*common)]
+    found = line_dedup._passages_of(bounds, counts, np.array([]), places[0], np.full(len(common), 5), places[1])
+    assert len(found) == 1 and len(found[0][3]) == 3 * 6
